@@ -1,0 +1,97 @@
+"""Shared storage: working folders, intermediate tables and small documents on any Hadoop file system."""
+
+import json
+import tempfile
+import uuid
+from typing import Any
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
+def shared_root(spark: SparkSession) -> str:
+    """The folder that every executor can reach, which a cluster names in `spark.checkpoint.dir`."""
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if root:
+        return root.rstrip("/")
+    if not is_local(spark):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="birthlake-"))
+    return context.getCheckpointDir()
+
+
+def working_folder(spark: SparkSession, purpose: str) -> str:
+    """The name of a new folder under the shared root."""
+    return f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once into a table on shared storage, which cuts lineage and outlives any executor.
+
+    Unlike a checkpoint, a Parquet table can be read by column and tells the planner its true size.
+    The table's folder is new, and is removed when the application ends.
+    """
+    spark = rows.sparkSession
+    folder = working_folder(spark, "intermediate")
+    rows.write.parquet(folder)
+    file_system, own_folder = _resolve(spark, folder)
+    file_system.deleteOnExit(own_folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+def _resolve(spark: SparkSession, path: str):
+    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """`path` made absolute, with its file system's scheme."""
+    file_system, hadoop_path = _resolve(spark, path)
+    return file_system.makeQualified(hadoop_path).toString()
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at `path`."""
+    file_system, hadoop_path = _resolve(spark, path)
+    return file_system.exists(hadoop_path)
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents unless they exist."""
+    file_system, hadoop_path = _resolve(spark, path)
+    file_system.mkdirs(hadoop_path)
+
+
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of everything in a folder."""
+    file_system, hadoop_path = _resolve(spark, path)
+    return file_system.getContentSummary(hadoop_path).getLength()
+
+
+def child_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names directly inside `folder`; none if it does not exist."""
+    file_system, hadoop_path = _resolve(spark, folder)
+    if not file_system.exists(hadoop_path):
+        return []
+    return [status.getPath().getName() for status in file_system.listStatus(hadoop_path)]
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write one small UTF-8 file, replacing its earlier content."""
+    file_system, hadoop_path = _resolve(spark, path)
+    stream = file_system.create(hadoop_path, True)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+
+
+def write_json(spark: SparkSession, path: str, document: Any, indent: int | None = None) -> None:
+    """Write one small JSON document, with dates and times in ISO 8601."""
+    text = json.dumps(document, ensure_ascii=False, indent=indent, default=lambda moment: moment.isoformat())
+    write_text(spark, path, text + "\n")
