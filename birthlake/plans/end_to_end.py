@@ -11,13 +11,10 @@ from birthlake.plans.harmonize import HarmonizeJob, ProcessedFolder, RawInputs
 from birthlake.plans.load import YearReport
 from birthlake.plans.warehouse import Warehouse
 from birthlake.registry import STUDY_YEARS, YearRange
-from birthlake.schemas import FACT_KEY
+from birthlake.schemas import ARCHIVE_AWARE_KEY
 from birthlake.sources.municipalities import stored_list
 from birthlake.sources.storage import exists, write_json
 
-# A year may have many archives, and each numbers its rows from 1.
-ARCHIVE_AWARE_KEY = (*FACT_KEY, "source_zip")
-
 
 def run_all_stages(
     inputs: RawInputs,
@@ -37,12 +34,7 @@ def run_all_stages(
     run, _ = side_by_side(spark, lambda: _harmonize_unless_done(inputs, processed, years, run_id), warehouse.create)
 
     staged = to_staging_types(narrow(processed.read()))
-    side_by_side(
-        spark,
-        lambda: warehouse.store_municipalities(stored_list(spark, processed.municipalities)),
-        lambda: warehouse.merge_facilities(staged),
-        warehouse.store_categories,
-    )
+    warehouse.update_dimensions(stored_list(spark, processed.municipalities), staged)
     load = warehouse.loader(years=years, key=ARCHIVE_AWARE_KEY)
     reports = load.run(staged)
 

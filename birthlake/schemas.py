@@ -32,9 +32,12 @@ RECORD_KEY = ("source_zip", "source_row_number")
 # One record as one run saw it. Staged rows that agree on these are copies of each other.
 STAGED_KEY = ("run_id", *RECORD_KEY)
 
-# The fact table's key. It suits one archive per year; with more, add `source_zip`.
+# The fact table's key where a year has one archive.
 FACT_KEY = ("ano", "run_id", "source_row_number")
 
+# Its key where a year has several, as each archive numbers its rows from 1.
+ARCHIVE_AWARE_KEY = (*FACT_KEY, "source_zip")
+
 # The columns that harmonizing appends to the cleaned fields.
 DERIVED = _table(
     transform_version=_TEXT,

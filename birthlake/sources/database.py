@@ -97,20 +97,21 @@ class ExternalFactTable:
             connection.close()
 
 
-def configured_table(spark: SparkSession) -> ExternalFactTable:
+def configured_table(spark: SparkSession, key: tuple[str, ...] = FACT_KEY, or_embedded: bool = False) -> ExternalFactTable:
     """The table that the session's settings name, with its password taken from the environment.
 
-    A local session without a URL gets a new embedded Derby database, which only this process can see.
+    With `or_embedded`, a local session that names no database gets a new embedded Derby one to try things on.
+    Only this process can see it.
     """
-    url = spark.conf.get(URL_SETTING, None) or _embedded_url(spark)
+    url = spark.conf.get(URL_SETTING, None) or (or_embedded and is_local(spark) and _embedded_url(spark))
+    if not url:
+        raise ValueError(f"set {URL_SETTING} to a database that all executors can reach")
     login = {"user": spark.conf.get(USER_SETTING, None), "password": os.environ.get(PASSWORD_VARIABLE)}
     options = {name: value for name, value in login.items() if value}
-    return ExternalFactTable(spark, url, spark.conf.get(TABLE_SETTING, DEFAULT_TABLE), options)
+    return ExternalFactTable(spark, url, spark.conf.get(TABLE_SETTING, DEFAULT_TABLE), options, key)
 
 
 def _embedded_url(spark: SparkSession) -> str:
-    if not is_local(spark):
-        raise RuntimeError(f"set {URL_SETTING} to a database that all executors can reach")
     folder = qualified(spark, working_folder(spark, "database"))
     make_folder(spark, folder)
     location = urlsplit(folder).path

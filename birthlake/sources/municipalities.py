@@ -66,8 +66,11 @@ def from_flat_file(lines: DataFrame) -> DataFrame:
 
 
 def stored_list(spark: SparkSession, path: str) -> DataFrame:
-    """The current edition of the list stored at `path`."""
-    return RevisedTable(spark, path, MUNICIPALITY_LIST).newest()
+    """The current edition of the list stored at `path`. Fails if there is none."""
+    store = RevisedTable(spark, path, MUNICIPALITY_LIST)
+    if not store.revisions():
+        raise FileNotFoundError(f"there is neither a good municipality fetch nor a stored list at {path}")
+    return store.newest()
 
 
 def refresh_list(
@@ -84,11 +87,9 @@ def refresh_list(
     good_fetch = None if payloads is None else _last_fetch(flatten_payloads(payloads))
     if good_fetch is not None and (stored_fetch is None or good_fetch > stored_fetch):
         store.add(flatten_payloads(payloads.where(F.col("fetch_id") == good_fetch)))
-    elif not is_stored:
-        if initial is None:
-            raise FileNotFoundError(f"there is neither a good municipality fetch nor a stored list at {path}")
+    elif not is_stored and initial is not None:
         store.add(initial)
-    return store.newest()
+    return stored_list(spark, path)
 
 
 def _last_fetch(places: DataFrame) -> int | None:
