@@ -5,6 +5,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from birthlake.functions.text import equals_ignoring_case
 from birthlake.registry import CODEBOOK, GESTATION_BAND_STARTS, SEX_SPELLINGS, UNMAPPED_LABEL
 
 
@@ -25,7 +26,7 @@ def recode_sex(code: Column) -> Column:
     """A valid sex code, translated from a letter or word of any case where needed, otherwise null."""
     recoded = restrict_domain(code, CODEBOOK["sexo"])
     for sex, spellings in SEX_SPELLINGS.items():
-        recoded = recoded.when(F.upper(code).isin(*spellings), sex)
+        recoded = recoded.when(equals_ignoring_case(code, spellings), sex)
     return recoded
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, StringType
 
-from birthlake.functions.text import digits_only, matches_format
+from birthlake.functions.text import digits_only, empty_to_null, matches_format
 from birthlake.registry import PLACEHOLDER_FACILITIES
 
 
@@ -26,7 +26,8 @@ def facility_code(value: Column) -> Column:
 
 def bounded_int(value: Column, low: int, high: int, data_type: str = "int") -> Column:
     """The number that the digits spell, or null outside the inclusive bounds."""
-    number = digits_only(value).try_cast(data_type)
+    # A failed cast throws internally, which is slow, so values without digits are not offered to it.
+    number = empty_to_null(digits_only(value)).try_cast(data_type)
     return F.when(number.between(low, high), number)
 
 

@@ -1,6 +1,7 @@
 """Cleaning of raw text values."""
 
-from collections.abc import Sequence
+import re
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -31,9 +32,9 @@ def is_blank(value: Column) -> Column:
 
 
 def clean_text(value: Column, markers: Sequence[str] = MISSING_MARKERS) -> Column:
-    """`value` stripped, or null if it is empty or one of the upper-case missing-value `markers`."""
+    """`value` stripped, or null if it is empty or one of the missing-value `markers` in any case."""
     stripped = strip(value)
-    cleaned = F.when((value != "") & ~F.upper(stripped).isin("", *markers), stripped)
+    cleaned = F.when((value != "") & ~equals_ignoring_case(stripped, ["", *markers]), stripped)
     if any(marker[:1].isdigit() for marker in markers):
         return cleaned
     # Nearly all values are plain numbers. They skip the trimming and case folding, which cost twice the rest.
@@ -53,3 +54,8 @@ def digits_only(value: Column) -> Column:
 def matches_format(value: Column, pattern: str) -> Column:
     """Whether the whole of `value` matches `pattern`. Unlike with `$`, a trailing line break fails."""
     return value.rlike(rf"\A(?:{pattern})\z")
+
+
+def equals_ignoring_case(value: Column, words: Iterable[str]) -> Column:
+    """Whether `value` is one of `words` in any case. The first use of `upper` stalls an executor for seconds."""
+    return matches_format(value, "(?iu)" + "|".join(map(re.escape, words)))

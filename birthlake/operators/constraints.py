@@ -101,8 +101,8 @@ def breaks_any(rules: Sequence[Rule]) -> Column:
 
 def failed_rules(rules: Sequence[Rule]) -> Column:
     """The sorted names of the columns whose rules a row breaks."""
-    names = F.array(*[F.when(rule.is_broken(), rule.column) for rule in sorted(rules)])
-    return F.when(breaks_any(rules), F.array_distinct(F.array_compact(names))).otherwise(F.array())
+    names = ", ".join(f"if(({rule.predicate}) IS FALSE, '{rule.column}', '')" for rule in sorted(rules))
+    return F.array_distinct(F.array_remove(F.expr(f"array({names})"), ""))
 
 
 def count_violations(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:

@@ -8,9 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from birthlake.functions.text import clean_text, quoted
 from birthlake.operators.graphs import connected_components
-from birthlake.operators.harmonize import clean_fields
+from birthlake.operators.harmonize import clean_fields, cleaned_values
 from birthlake.operators.lookup import Lookup
 from birthlake.registry import RAW_FIELDS
 from birthlake.schemas import RECORD_KEY
@@ -33,8 +32,7 @@ def exact_duplicates(records: DataFrame, fields: Sequence[str] = COMPARED_FIELDS
 
     Only a 32-byte digest of each record is shuffled, not its fields.
     """
-    cleaned = F.transform(F.array(*map(quoted, fields)), lambda value: clean_text(value))
-    digests = materialize(records.select(*RECORD_KEY, _digest(cleaned).alias("group")))
+    digests = materialize(records.select(*RECORD_KEY, _digest(cleaned_values(fields)).alias("group")))
     members = _with_group_summary(digests, min_size=2).withColumnRenamed("size", "group_size")
     return members.selectExpr(
         *RECORD_KEY,
@@ -68,9 +66,9 @@ def linked_clusters(records: DataFrame, small_block: int = SMALL_BLOCK) -> DataF
     return clusters.unionByName(_cluster_within_rows(blocked)).withColumnRenamed("size", "cluster_size")
 
 
-def _digest(cleaned_values: Column) -> Column:
+def _digest(values: Column) -> Column:
     """The SHA-256 digest of an array of text, encoded so that different arrays never share a text."""
-    return F.unhex(F.sha2(F.to_json(cleaned_values), 256))
+    return F.unhex(F.sha2(F.to_json(values), 256))
 
 
 def _with_group_summary(records: DataFrame, min_size: int = 1) -> DataFrame:

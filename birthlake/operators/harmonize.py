@@ -20,7 +20,7 @@ from birthlake.registry import (
     TRANSFORM_VERSION,
     Measure,
 )
-from birthlake.schemas import DERIVED
+from birthlake.schemas import DERIVED, RECORD_KEY
 
 # The raw fields that the derived columns are made from.
 KEY_FIELDS = ("dtnasc", *MEASURES, *LABELLED_FIELDS, *MUNICIPALITY_FIELDS, "codestab")
@@ -38,25 +38,37 @@ class CleaningRules:
 STANDARD_RULES = CleaningRules()
 
 
-def clean_fields(records: DataFrame, fields: Sequence[str], markers: Sequence[str] = MISSING_MARKERS) -> DataFrame:
-    """Strip the named fields and turn their missing-value markers into nulls. Other columns stay as they are.
+def cleaned_values(fields: Sequence[str], markers: Sequence[str] = MISSING_MARKERS) -> Column:
+    """The named fields as one array, stripped and with their missing-value markers as nulls.
 
-    The rule is stated once, over an array of the fields. Repeated for 68 columns it generates more code than
+    Stating the rule once over an array keeps the plan small. Repeated for 68 columns it generates more code than
     the JVM will compile and runs several times slower. Spark cannot prune the array, so name only what you need.
     """
-    if not fields:
-        return records
-    values = F.expr(f"array({', '.join(map(quoted, fields))})")
-    slot = {name: f"_cleaned[{index}]" for index, name in enumerate(fields)}
-    cleaned = records.withColumn("_cleaned", F.transform(values, lambda value: clean_text(value, markers)))
-    return cleaned.selectExpr(*[f"{slot.get(name, quoted(name))} AS {quoted(name)}" for name in records.columns])
+    values = F.expr(f"CAST(array({', '.join(map(quoted, fields))}) AS array<string>)")
+    return F.transform(values, lambda value: clean_text(value, markers))
+
+
+def _slots(fields: Sequence[str]) -> dict[str, str]:
+    """For each field, SQL that takes it out of the array column `_cleaned` under its own name."""
+    return {name: f"get(_cleaned, {index}) AS {quoted(name)}" for index, name in enumerate(fields)}
+
+
+def clean_fields(records: DataFrame, fields: Sequence[str], markers: Sequence[str] = MISSING_MARKERS) -> DataFrame:
+    """Clean the named fields in place. Other columns stay as they are."""
+    slots = _slots(fields)
+    cleaned = records.withColumn("_cleaned", cleaned_values(fields, markers))
+    return cleaned.selectExpr(*[slots.get(name, quoted(name)) for name in records.columns])
+
+
+def standard_municipalities() -> dict[str, Column]:
+    """The six-digit codes of the place of birth and of the residence."""
+    return {f"{name}_std": municipality_code(F.col(name)) for name in MUNICIPALITY_FIELDS}
 
 
-def standard_codes() -> dict[str, Column]:
-    """Six-digit municipality codes, the seven-digit facility code, and whether the latter was well formed."""
-    codes = {f"{name}_std": municipality_code(F.col(name)) for name in MUNICIPALITY_FIELDS}
+def standard_facility() -> dict[str, Column]:
+    """The seven-digit facility code, and whether it was well formed."""
     facility = facility_code(F.col("codestab"))
-    return {**codes, "codestab_std": facility, "codestab_valid": facility.isNotNull().cast("smallint")}
+    return {"codestab_std": facility, "codestab_valid": facility.isNotNull().cast("smallint")}
 
 
 def parsed_birth_date() -> dict[str, Column]:
@@ -82,7 +94,8 @@ def place_lookup(municipalities: DataFrame) -> Lookup:
 
 
 def with_geography(records: DataFrame, places: Lookup) -> DataFrame:
-    """Add state and name for the place of birth and the residence. An unknown code stays, without either."""
+    """Add code, state and name for the place of birth and the residence. An unknown code has neither of the two."""
+    records = records.withColumns(standard_municipalities())
     for role in MUNICIPALITY_FIELDS:
         records = places.attach(records, f"{role}_std", **{f"{role}_uf": "uf", f"{role}_nome": "municipio_nome"})
     return records
@@ -101,26 +114,21 @@ def harmonize(
     null only in its derived column, so the field still shows what was sent. `missing_count` covers all of
     `fields`, including those that the record's own file lacked.
     """
-    absent = {name: F.lit(None).cast("string") for name in KEY_FIELDS if name not in fields}
-    cleaned = clean_fields(records, fields, rules.markers).withColumns(absent)
-    derived = cleaned.withColumns(
+    slots = _slots(fields)
+    # The fields pass through the joins packed in their array. Unpacked, they would make the fused join stage
+    # too large for the JVM to compile.
+    packed = records.select(*RECORD_KEY, "ano", cleaned_values(fields, rules.markers).alias("_cleaned"))
+    keyed = packed.selectExpr("*", *[slots.get(name, f"string(NULL) AS {name}") for name in KEY_FIELDS])
+    derived = with_geography(keyed, places).withColumns(
         {
             "transform_version": F.lit(TRANSFORM_VERSION),
             "run_id": F.lit(run_id),
             "year": F.col("ano"),
-            **standard_codes(),
+            **standard_facility(),
             **parsed_birth_date(),
             **parsed_measures(rules),
             **labels(rules),
-            "missing_count": F.expr(_count_nulls(fields)).cast("smallint"),
+            "missing_count": F.size(F.filter("_cleaned", F.isnull)).cast("smallint"),
         }
     )
-    return with_geography(derived, places).selectExpr(*map(quoted, fields), *DERIVED.names)
-
-
-def _count_nulls(fields: Sequence[str]) -> str:
-    """SQL for the number of null `fields`, summed in halves so that a wide layout is not a deep expression."""
-    if len(fields) < 2:
-        return f"int({quoted(fields[0])} IS NULL)" if fields else "0"
-    middle = len(fields) // 2
-    return f"({_count_nulls(fields[:middle])} + {_count_nulls(fields[middle:])})"
+    return derived.selectExpr(*slots.values(), *DERIVED.names)

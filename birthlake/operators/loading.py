@@ -10,6 +10,7 @@ from birthlake.operators.constraints import FACT_RULES, failed_rules
 from birthlake.operators.lookup import Lookup
 from birthlake.registry import CODEBOOK, STUDY_YEARS, YearRange
 from birthlake.schemas import FACT_KEY, STAGED_KEY
+from birthlake.sources.storage import materialize
 
 
 def foreign_keys(municipalities: DataFrame, facilities: DataFrame) -> dict[str, Lookup]:
@@ -42,7 +43,7 @@ def explain_load(
 ) -> DataFrame:
     """A dry run: for each distinct prepared row, its `copies`, the `outcome` of loading it and the rules it breaks."""
     checked = prepared.withColumn("failed_rules", failed_rules(FACT_RULES))
-    records = checked.groupBy(*STAGED_KEY, "ano", "failed_rules").agg(F.count("*").alias("copies"))
+    records = materialize(checked.groupBy(*STAGED_KEY, "ano", "failed_rules").agg(F.count("*").alias("copies")))
     is_valid = F.size("failed_rules") == 0
 
     contenders = records.select(*key, F.when(is_valid, F.col("source_zip")).alias("archive"))

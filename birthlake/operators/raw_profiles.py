@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from birthlake.functions.parsing import day_month_year, facility_code, municipality_code
 from birthlake.functions.text import clean_text, is_blank, quoted
-from birthlake.operators.harmonize import KEY_FIELDS, clean_fields, parsed_birth_date, parsed_measures, standard_codes
+from birthlake.operators.harmonize import KEY_FIELDS, clean_fields, parsed_birth_date, parsed_measures, standard_facility, standard_municipalities
 from birthlake.operators.lookup import Lookup
 from birthlake.operators.tally import tally
 from birthlake.registry import CODEBOOK, LABELLED_FIELDS, MEASURES, MUNICIPALITY_FIELDS, RAW_FIELDS
@@ -83,7 +83,7 @@ def parsing_losses(harmonized: DataFrame) -> DataFrame:
 
 def unusable_values(records: DataFrame) -> DataFrame:
     """The cleaned values that parse to nothing or have no label, with how often and in which years they occur."""
-    derived = {**parsed_birth_date(), **parsed_measures(), **standard_codes()}
+    derived = {**parsed_birth_date(), **parsed_measures(), **standard_municipalities(), **standard_facility()}
     targets: Mapping[str, str] = {**PARSED_FIELDS, **{name: f"{name}_std" for name in (*MUNICIPALITY_FIELDS, "codestab")}}
     is_rejected = {name: derived[target].isNull() for name, target in targets.items()}
     is_rejected.update({name: ~F.col(name).isin(*CODEBOOK[name]) for name in LABELLED_FIELDS})

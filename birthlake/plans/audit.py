@@ -15,7 +15,7 @@ from birthlake.registry import YearRange
 from birthlake.sources.archives import check_integrity, inspect_archives, scan_records
 from birthlake.sources.downloads import select_archives
 from birthlake.sources.manifests import manifest_entries, unreadable
-from birthlake.sources.storage import write_json
+from birthlake.sources.storage import store_table, write_json
 
 REPORT_FILE = "report.json"
 
@@ -115,8 +115,7 @@ def _check_archives(archives: DataFrame, report_dir: str) -> dict:
 
 
 def _store(details: DataFrame, path: str) -> DataFrame:
-    details.write.mode("overwrite").json(path, ignoreNullFields=False)
-    return details.sparkSession.read.schema(details.schema).json(path)
+    return store_table(details, path, "json", ignoreNullFields=False)
 
 
 def _as_dicts(summary: DataFrame) -> list[dict]:

@@ -20,7 +20,7 @@ from birthlake.sources.csv_files import write_csv
 from birthlake.sources.downloads import read_folder, select_archives
 from birthlake.sources.municipalities import read_payload_files, refresh_list
 from birthlake.sources.run_log import RunLog, RunSummary
-from birthlake.sources.storage import exists, materialize, write_json
+from birthlake.sources.storage import exists, materialize, replace_output, write_json
 
 log = logging.getLogger(__name__)
 
@@ -97,7 +97,7 @@ class HarmonizeJob:
 
         records = scan_records(archives, header, self.max_rows_per_file)
         table = harmonize(records, places, run_id, field_names(header), self.rules)
-        table.write.mode("overwrite" if self.overwrite else "errorifexists").parquet(output.table)
+        replace_output(table, output.table)
         written, *_ = side_by_side(
             spark,
             lambda: _count_written(output),
@@ -155,7 +155,7 @@ def _count_written(output: ProcessedFolder) -> Row:
 
 def _write_skipped(layouts: DataFrame, output: ProcessedFolder) -> None:
     skipped = layouts.where(F.col("problem").isNotNull()).select("path", "ano", "problem")
-    skipped.write.mode("overwrite").json(output.skipped_archives)
+    replace_output(skipped, output.skipped_archives, "json")
 
 
 def _write_dictionary(header: Sequence[str], output: ProcessedFolder) -> None:

@@ -12,6 +12,7 @@ from birthlake.operators.staging import cast_failures, narrow, to_staging_types
 from birthlake.plans.concurrency import side_by_side
 from birthlake.schemas import BIRTHS, all_text
 from birthlake.sources.csv_files import read_csv, read_csv_as_text, write_csv
+from birthlake.sources.storage import replace_output, store_table
 
 log = logging.getLogger(__name__)
 
@@ -38,10 +39,9 @@ def read_staging_csv(spark: SparkSession, path: str) -> DataFrame:
 def load_staging_table(spark: SparkSession, staging_csv: str, path: str, failures_path: str) -> DataFrame:
     """Store a staging CSV as a typed table and return it. Values that did not convert are listed apart."""
     text = read_staging_csv(spark, staging_csv)
-    typed = to_staging_types(text)
-    side_by_side(
+    typed, _ = side_by_side(
         spark,
-        lambda: typed.write.mode("overwrite").parquet(path),
-        lambda: cast_failures(text).write.mode("overwrite").parquet(failures_path),
+        lambda: store_table(to_staging_types(text), path),
+        lambda: replace_output(cast_failures(text), failures_path),
     )
-    return spark.read.schema(typed.schema).parquet(path)
+    return typed

@@ -10,7 +10,8 @@ from birthlake.operators.harmonize import (
     labels,
     parsed_birth_date,
     parsed_measures,
-    standard_codes,
+    standard_facility,
+    standard_municipalities,
     with_geography,
 )
 from birthlake.plans.staging import load_staging_table, read_staging_csv, write_harmonized_csv, write_staging_csv
@@ -28,7 +29,7 @@ def normalize_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def standardize_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's municipality codes in six digits and its facility code in seven, with a validity flag."""
-    codes = standard_codes()
+    codes = {**standard_municipalities(), **standard_facility()}
     return read_table(spark, data_dir, "raw_births").withColumns(codes).select(*RECORD_KEY, *codes)
 
 
@@ -58,9 +59,9 @@ def category_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enrich_geography(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's place of birth and residence, as code, state and name."""
-    coded = read_table(spark, data_dir, "raw_births").withColumns(standard_codes())
+    records = read_table(spark, data_dir, "raw_births")
     columns = [f"{role}_{part}" for role in MUNICIPALITY_FIELDS for part in ("std", "uf", "nome")]
-    return with_geography(coded, inputs.places(spark, data_dir)).select(*RECORD_KEY, *columns)
+    return with_geography(records, inputs.places(spark, data_dir)).select(*RECORD_KEY, *columns)
 
 
 def harmonize_records(spark: SparkSession, data_dir: str) -> DataFrame:

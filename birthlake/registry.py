@@ -27,7 +27,7 @@ RAW_FIELDS = tuple(
     """.split()
 )
 
-# Texts that senders write for "no value", compared after trimming and upper-casing.
+# Texts that senders write for "no value", compared after trimming and in any case.
 MISSING_MARKERS = ("", "NA", "N/A", "NULL", "NONE", "IGN", "IGNORADO", "SEM INFORMACAO", "SEM INFORMAÇÃO", ".")
 
 # The registry's official labels for its coded variables.

@@ -5,10 +5,14 @@ never an error.
 """
 
 import io
+import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from typing import BinaryIO
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -32,9 +36,9 @@ _LINEAGE = "source_zip string, source_row_number bigint, ano smallint"
 def inspect_archives(archives: DataFrame) -> DataFrame:
     """One row per archive: its CSV member, delimiter, header and record count, or the `problem` with it."""
 
-    def inspect(content: bytes) -> Iterator[dict]:
+    def inspect(archive: BinaryIO) -> Iterator[dict]:
         try:
-            member = open_member(io.BytesIO(content))
+            member = open_member(archive)
             yield {
                 "member_name": member.name,
                 "delimiter": member.delimiter,
@@ -50,9 +54,9 @@ def inspect_archives(archives: DataFrame) -> DataFrame:
 def check_integrity(archives: DataFrame) -> DataFrame:
     """One row per archive: whether every member, CSV or not, unpacks to its stored checksum."""
 
-    def check(content: bytes) -> Iterator[dict]:
+    def check(archive: BinaryIO) -> Iterator[dict]:
         try:
-            bad_member = first_bad_member(io.BytesIO(content))
+            bad_member = first_bad_member(archive)
             yield {"status": "ok" if bad_member is None else "corrupted", "bad_member": bad_member}
         except DAMAGE:
             yield {"status": "corrupted"}
@@ -124,9 +128,9 @@ def scan_records(
     """
     wanted = [name.upper() for name in header]
 
-    def cut(content: bytes) -> Iterator[dict]:
+    def cut(archive: BinaryIO) -> Iterator[dict]:
         try:
-            member = open_member(io.BytesIO(content), block_bytes, verify=True)
+            member = open_member(archive, block_bytes, verify=True)
         except DAMAGE:
             return
         place = {name: position for position, name in enumerate(member.header)}
@@ -170,21 +174,50 @@ def _parse_blocks(blocks: list[dict]) -> list[pa.Array]:
     return columns
 
 
-def _map_archives(archives: DataFrame, describe: Callable[[bytes], Iterator[dict]], ddl: str) -> DataFrame:
-    """The rows that `describe` yields for each archive's bytes, after the archive's `path` and `ano`."""
+def _map_archives(archives: DataFrame, describe: Callable[[BinaryIO], Iterator[dict]], ddl: str) -> DataFrame:
+    """The rows that `describe` yields for each opened archive, after its `path` and `ano`."""
     schema = StructType.fromDDL(ddl)
     arrow_schema = to_arrow_schema(schema)
 
+    def described(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+        for archive in _rows(batches):
+            with _StoredFile(archive["location"]) if archive["location"] else io.BytesIO(archive["content"]) as opened:
+                for row in describe(opened):
+                    yield {"path": archive["path"], "ano": archive["ano"], **row}
+
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (
-            {"path": archive["path"], "ano": archive["ano"], **row}
-            for archive in _rows(batches)
-            for row in describe(archive["content"])
-        )
-        for group in _groups_of_bounded_size(rows):
+        for group in _groups_of_bounded_size(described(batches)):
             yield pa.RecordBatch.from_pylist(group, arrow_schema)
 
-    return archives.select("path", "ano", "content").mapInArrow(run, schema)
+    return archives.select("path", "ano", "content", "location").mapInArrow(run, schema)
+
+
+class StorageError(Exception):
+    """Reading a file failed. Unlike damage to its content this fails the task, which Spark then retries."""
+
+
+class _StoredFile(io.RawIOBase):
+    """Random access to a file on shared storage."""
+
+    def __init__(self, location: str):
+        file_system, path = FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", location), safe="/:@"))
+        self._file = file_system.open_input_file(path)
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        try:
+            return self._file.seek(offset, whence)
+        except pa.ArrowInvalid as error:
+            # `zipfile` probes before the start of short files, and expects the error that a local file gives.
+            raise OSError(str(error)) from error
+
+    def read(self, size: int = -1) -> bytes:
+        try:
+            return self._file.read(None if size < 0 else size)
+        except OSError as error:
+            raise StorageError(str(error)) from error
 
 
 def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:

@@ -1,4 +1,4 @@
-"""The download folder as a table of files: `path`, `size_bytes` and `content`."""
+"""The download folder as a table of files: `path`, `size_bytes`, and either `content` or a `location` to read."""
 
 import re
 from urllib.parse import unquote, urlsplit
@@ -19,12 +19,16 @@ RAW_PREFIX = "data/raw/"
 ARCHIVE_NAME_SETTING = "spark.birthlake.archiveName"
 DEFAULT_ARCHIVE_NAME = "BIRTHS_*_csv.zip"
 
+# A larger file does not travel inside a row, which could not exceed 2 GB anyway. Tasks read it in place.
+INLINE_LIMIT_SETTING = "spark.birthlake.inlineFileLimitBytes"
+DEFAULT_INLINE_LIMIT = 256 << 20
+
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def from_file_table(table: DataFrame) -> DataFrame:
     """The files of a batch or streaming table that holds each one's `path` and `content`."""
-    return table.select("path", F.octet_length("content").cast("bigint").alias("size_bytes"), "content")
+    return table.selectExpr("path", "bigint(octet_length(content)) AS size_bytes", "content", "string(NULL) AS location")
 
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,7 +40,7 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     # Spark lists a file of zero bytes but gives it no row, and an audit must tell empty from missing.
     locations = literal_table(spark, [(unquote(uri),) for uri in listed.inputFiles()], all_text(["path"]))
     empty = locations.select(_logical_path(spark, folder)).join(filled.select("path"), "path", "left_anti")
-    return filled.unionByName(empty.withColumns({"size_bytes": F.lit(0), "content": F.lit(b"")}))
+    return filled.unionByName(from_file_table(empty.withColumn("content", F.lit(b""))))
 
 
 def stream_folder(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
@@ -47,7 +51,12 @@ def stream_folder(spark: SparkSession, folder: str, files_per_batch: int = 1000)
 
 
 def _from_binary_files(listed: DataFrame, folder: str) -> DataFrame:
-    return listed.select(_logical_path(listed.sparkSession, folder), F.col("length").alias("size_bytes"), "content")
+    spark = listed.sparkSession
+    is_small = F.col("length") <= int(spark.conf.get(INLINE_LIMIT_SETTING, str(DEFAULT_INLINE_LIMIT)))
+    described = [_logical_path(spark, folder), F.col("length").alias("size_bytes")]
+    small = listed.where(is_small).select(*described, "content")
+    large = listed.where(~is_small).select(*described, F.col("path").alias("location"))
+    return small.unionByName(large, allowMissingColumns=True)
 
 
 def _logical_path(spark: SparkSession, folder: str) -> Column:

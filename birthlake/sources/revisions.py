@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from birthlake.operators.ranking import first_per_key
-from birthlake.sources.storage import child_names, write_text
+from birthlake.sources.storage import child_names, replace_output, write_text
 from birthlake.sources.tables import literal_table
 
 
@@ -19,6 +19,7 @@ class RevisedTable:
     spark: SparkSession
     path: str
     schema: StructType
+    carry_over_every: int = 50
 
     def revisions(self) -> list[int]:
         """The complete revisions, oldest first."""
@@ -28,7 +29,7 @@ class RevisedTable:
         """Store `rows` as the next revision, or as the given one when a stream replays a batch."""
         if revision is None:
             revision = max(self.revisions(), default=-1) + 1
-        rows.selectExpr(*self.schema.names).write.mode("overwrite").parquet(f"{self.path}/revision={revision}")
+        replace_output(rows.selectExpr(*self.schema.names), f"{self.path}/revision={revision}")
         write_text(self.spark, f"{self.path}/_complete/{revision}", "")
 
     def history(self) -> DataFrame:
@@ -39,9 +40,20 @@ class RevisedTable:
         """The last revision alone: the current state of a table whose revisions are whole editions."""
         return self._read(self.revisions()[-1:]).drop("revision")
 
+    def upsert(self, changed: DataFrame, key: Sequence[str], revision: int) -> None:
+        """Store the new rows of some keys. Now and then all other keys are carried along, which keeps reads short."""
+        if revision % self.carry_over_every == 0:
+            earlier = self._read(self._since_carry_over([number for number in self.revisions() if number < revision]))
+            changed = _newest_rows(earlier.unionByName(changed.withColumn("revision", F.lit(revision))), key)
+        self.add(changed, revision)
+
     def merged(self, key: Sequence[str]) -> DataFrame:
-        """Each key's newest row: the current state of a table whose revisions hold only changed rows."""
-        return first_per_key(self.history(), key, [F.desc("revision")]).drop("revision")
+        """Each key's newest row: the current state of a table that is written by `upsert`."""
+        return _newest_rows(self._read(self._since_carry_over(self.revisions())), key)
+
+    def _since_carry_over(self, revisions: list[int]) -> list[int]:
+        whole = max((number for number in revisions if number % self.carry_over_every == 0), default=0)
+        return [number for number in revisions if number >= whole]
 
     def _read(self, revisions: Sequence[int]) -> DataFrame:
         schema = StructType([*self.schema, StructField("revision", LongType())])
@@ -49,3 +61,7 @@ class RevisedTable:
             return literal_table(self.spark, [], schema)
         folders = [f"{self.path}/revision={revision}" for revision in revisions]
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+
+
+def _newest_rows(history: DataFrame, key: Sequence[str]) -> DataFrame:
+    return first_per_key(history, key, [F.desc("revision")]).drop("revision")

@@ -1,12 +1,16 @@
 """Shared storage: working folders, intermediate tables and small documents on any Hadoop file system."""
 
 import json
+import re
 import tempfile
 import uuid
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+# The names that Spark's writers leave in an output folder.
+_WRITTEN_BY_SPARK = re.compile(r"part-.*|ano=.*|_SUCCESS|_temporary|\.spark-staging-.*|\..*\.crc")
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole application runs on this machine."""
@@ -44,6 +48,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def replace_output(rows: DataFrame, path: str, file_format: str = "parquet", **options: Any) -> None:
+    """Write `rows` in place of a job's earlier output. This is the only place where the library overwrites a table.
+
+    A path that holds anything but a Spark writer's files is refused, so a mistyped one costs nobody their data.
+    """
+    if foreign := [name for name in child_names(rows.sparkSession, path) if not _WRITTEN_BY_SPARK.fullmatch(name)]:
+        raise FileExistsError(f"{path} is not an earlier output, as it holds {foreign[0]}; choose another path")
+    rows.write.save(path, file_format, "overwrite", **options)
+
+
+def store_table(rows: DataFrame, path: str, file_format: str = "parquet", **options: Any) -> DataFrame:
+    """`replace_output`, returning the rows as stored."""
+    replace_output(rows, path, file_format, **options)
+    return rows.sparkSession.read.load(path, file_format, rows.schema)
+
+
 def _resolve(spark: SparkSession, path: str):
     hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path

@@ -4,13 +4,14 @@ from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from birthlake.sources.storage import exists, stored_bytes
 
-# A scan cannot be split finer than its row groups, which are rarely smaller than this.
-_ROW_GROUP_BYTES = 16 << 20
+# Parquet's usual row group, the smallest part of a file that a task can read.
+_ROW_GROUP_BYTES = 128 << 20
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -21,15 +22,16 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str, spread_by: Sequence[str] = ()) -> DataFrame:
     """Read an input table.
 
-    Callers with heavy work per row name evenly distributed columns in `spread_by`. A table too small to give
-    every core a row group is then repartitioned by them; a larger one is never shuffled.
+    Callers with heavy work per row name evenly distributed columns in `spread_by`. A table whose few row groups
+    would leave most cores idle is then repartitioned by them; any other is not shuffled.
     """
     path = table_path(data_dir, name)
     table = spark.read.parquet(path)
     cores = spark.sparkContext.defaultParallelism
-    if spread_by and stored_bytes(spark, path) < cores * _ROW_GROUP_BYTES:
-        return table.repartition(cores, *spread_by)
-    return table
+    if not spread_by or stored_bytes(spark, path) >= cores * _ROW_GROUP_BYTES:
+        return table
+    busy_tasks = table.select(F.spark_partition_id()).distinct().count()
+    return table.repartition(cores, *spread_by) if 2 * busy_tasks < cores else table
 
 
 def literal_table(spark: SparkSession, rows: Sequence[tuple], schema: StructType) -> DataFrame:

@@ -1,8 +1,9 @@
 """Running totals that are kept current as records arrive."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -30,12 +31,15 @@ class Monitor:
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Start updating the stored table, or resume where the last query stopped."""
-        return start(self.totals, self._table().add, f"{self.folder}/progress", every, self.large_state)
+        return start(self.totals, self._store, f"{self.folder}/progress", every, self.large_state)
 
     def current(self) -> DataFrame:
         """The totals as of the last stored batch."""
         return self._table().merged(self.key)
 
+    def _store(self, changed: DataFrame, batch_id: int) -> None:
+        self._table().upsert(changed, self.key, batch_id)
+
     def _table(self) -> RevisedTable:
         return RevisedTable(self.totals.sparkSession, f"{self.folder}/totals", self.totals.schema)
 
@@ -47,7 +51,9 @@ def indicator_monitor(staged: DataFrame, folder: str) -> Monitor:
     watermark, so the state holds one key per dated birth.
     """
     births = staged.select(*STAGED_KEY, "dtnasc_iso", "codmunres_uf", "semagestac", "peso_int")
-    distinct = births.where(F.col("dtnasc_iso").isNotNull()).dropDuplicates(list(STAGED_KEY))
+    dated = births.where(F.col("dtnasc_iso").isNotNull())
+    # A stream's `dropDuplicates` has no map-side step, so all copies of one row would go to a single task.
+    distinct = dated.mapInArrow(_drop_nearby_copies, dated.schema).dropDuplicates(list(STAGED_KEY))
     rates = with_rates(monthly_counts(distinct, ["codmunres_uf"]))
     key = ("mes_ref", "codmunres_uf")
     return Monitor(rates.select(*key, *[name for name in rates.columns if name not in key]), key, folder, large_state=True)
@@ -56,3 +62,8 @@ def indicator_monitor(staged: DataFrame, folder: str) -> Monitor:
 def quality_monitor(records: DataFrame, places: Lookup, folder: str) -> Monitor:
     """Counts of records and of unusable facilities, dates and residences per archive, from a stream of raw records."""
     return Monitor(archive_counters(records, places), ("source_zip",), folder)
+
+
+def _drop_nearby_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()

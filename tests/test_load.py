@@ -62,8 +62,10 @@ def test_rows_without_a_required_value_are_all_quarantined_once(spark, load):
     staged = births(spark, [birth(None, peso_int=1000), birth(None, peso_int=2000), birth(1, missing_count=None)])
     load.run(staged)
     load.run(staged)
-    reasons = sorted(row.failed_rules for row in load.quarantined().collect())
-    assert reasons == [["missing_count"], ["source_row_number"], ["source_row_number"]]
+    assert_same_rows(
+        load.quarantined().select("peso_int", "failed_rules").collect(),
+        [(1000, ["source_row_number"]), (2000, ["source_row_number"]), (None, ["missing_count"])],
+    )
     assert load.target.read().count() == 0
 
 

@@ -11,16 +11,24 @@ from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from birthlake.queries import inputs
 from birthlake.registry import STUDY_YEARS, YearRange
 from birthlake.schemas import all_text
-from birthlake.sources.archives import field_names, scan_records
+from birthlake.sources.archives import check_integrity, field_names, inspect_archives, scan_records
 from birthlake.sources.csv_files import read_csv_as_text, write_csv
 from birthlake.sources.database import PASSWORD_VARIABLE, URL_SETTING, ExternalFactTable, configured_table
-from birthlake.sources.downloads import ARCHIVE_NAME_SETTING, list_archives, read_folder, select_archives
+from birthlake.sources.downloads import (
+    ARCHIVE_NAME_SETTING,
+    INLINE_LIMIT_SETTING,
+    list_archives,
+    read_folder,
+    select_archives,
+)
 from birthlake.sources.municipalities import read_payload_files, refresh_list
 from birthlake.sources.revisions import RevisedTable
-from birthlake.sources.storage import materialize
+from birthlake.sources.storage import materialize, store_table
 from birthlake.sources.zipped_csv import DAMAGE, first_bad_member, open_member, parse_records
+from tests.awkward_tables import raw_files
 from tests.support import archive_path, assert_same_rows, birth, births, file_table, plan_of, zipped
 
 
@@ -117,6 +125,34 @@ def test_an_unfinished_revision_is_invisible_and_replaced(spark, tmp_path):
     assert_same_rows(table.merged(["key"]).collect(), [("a", "1"), ("b", "2")])
 
 
+def test_upserts_carry_old_keys_forward_so_that_reads_stay_short(spark, tmp_path):
+    table = RevisedTable(spark, str(tmp_path), all_text(["key", "value"]), carry_over_every=2)
+    for revision, key in [(0, "a"), (1, "b"), (2, "a"), (2, "a"), (3, "c")]:
+        table.upsert(spark.createDataFrame([(key, str(revision))], table.schema), ["key"], revision)
+    assert_same_rows(table.merged(["key"]).collect(), [("a", "2"), ("b", "1"), ("c", "3")])
+    assert {file.split("/")[-2] for file in table.merged(["key"]).inputFiles()} == {"revision=2", "revision=3"}
+
+
+def test_only_an_earlier_output_can_be_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    for path in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError):
+            store_table(spark.range(1), str(path))
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+    assert [store_table(spark.range(size), str(tmp_path / "out")).count() for size in (3, 2)] == [3, 2]
+
+
+def test_large_archives_are_read_in_place_with_the_same_findings(spark, awkward, tmp_path, configure):
+    for path, content in raw_files().items():
+        (tmp_path / "a b%" / path).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "a b%" / path).write_bytes(content)
+    configure({INLINE_LIMIT_SETTING: "0", "spark.sql.sources.binaryFile.maxLength": "0"})
+    in_place = select_archives(read_folder(spark, f"{tmp_path}/a b%/data/raw"))
+    inline = select_archives(inputs.files(spark, awkward.path))
+    for scan in (inspect_archives, check_integrity, lambda archives: scan_records(archives, ["PESO", "A"])):
+        assert_same_rows(scan(in_place).collect(), scan(inline).collect())
+
+
 def test_the_municipality_list_survives_bad_and_stale_fetches(spark, tmp_path):
     def refresh(*fetches, initial=None):
         payloads = spark.createDataFrame(fetches, "fetch_id bigint, body binary")
