@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from birthlake.registry import LOW_WEIGHT
 from birthlake.schemas import FACT_KEY
-from birthlake.sources.storage import materialize
+from birthlake.storage import materialize
 
 PREDICTORS = ("semagestac", "idademae_int", "consprenat_int", "is_female")
 

@@ -116,11 +116,12 @@ def count_violations(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 def list_violations(rows: DataFrame, rules: Sequence[Rule], *identity: Column) -> DataFrame:
     """One row per row and rule that it breaks: the `identity` columns, `column_name` and `problem`."""
-    findings = [
-        F.when(rule.is_broken(), F.struct(F.lit(rule.column).alias("column_name"), F.lit(rule.problem).alias("problem")))
-        for rule in rules
-    ]
-    return rows.where(breaks_any(rules)).select(*identity, F.inline(F.array_compact(F.array(*findings))))
+
+    def finding(rule: Rule) -> Column:
+        described = F.struct(F.lit(rule.column).alias("column_name"), F.lit(rule.problem).alias("problem"))
+        return F.when(rule.is_broken(), described)
+
+    return rows.where(breaks_any(rules)).select(*identity, F.inline(F.array_compact(F.array(*map(finding, rules)))))
 
 
 def key_violations(rows: DataFrame, key: Sequence[str], *details: Column) -> DataFrame:

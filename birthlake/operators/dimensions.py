@@ -28,9 +28,9 @@ def new_facilities(staged: DataFrame, known: DataFrame) -> DataFrame:
     codes = staged.select(F.col("codestab_std").alias("cod_estabelecimento")).distinct()
     well_formed = codes.where(matches_format(F.col("cod_estabelecimento"), "[0-9]{7}"))
     # As an anti join, Spark would move this step below `distinct` and shuffle every birth by its facility.
-    unknown = well_formed.join(known.select("cod_estabelecimento", F.lit(True).alias("known")), "cod_estabelecimento", "left")
-    flag = F.lit(1).cast("smallint").alias("cod_estabelecimento_valid")
-    return unknown.where(F.col("known").isNull()).select("cod_estabelecimento", flag)
+    listed = known.select("cod_estabelecimento", F.lit(True).alias("is_known"))
+    unknown = well_formed.join(listed, "cod_estabelecimento", "left").where(F.col("is_known").isNull())
+    return unknown.select("cod_estabelecimento", F.lit(1).cast("smallint").alias("cod_estabelecimento_valid"))
 
 
 def category_dimension(spark: SparkSession) -> DataFrame:
@@ -45,6 +45,6 @@ def category_dimension(spark: SparkSession) -> DataFrame:
 
 def category_usage(categories: DataFrame, births: DataFrame) -> DataFrame:
     """The category dimension with `nascidos`, the number of births that carry each code."""
-    codes = births.select(*[F.col(variable).alias(variable.upper()) for variable in CODEBOOK])
-    usage = codes.unpivot([], None, "variavel", "codigo").groupBy("variavel", "codigo").agg(F.count("*").alias("nascidos"))
+    codes = births.unpivot([], [F.col(name).alias(name.upper()) for name in CODEBOOK], "variavel", "codigo")
+    usage = codes.groupBy("variavel", "codigo").agg(F.count("*").alias("nascidos"))
     return categories.join(usage, ["variavel", "codigo"], "left").fillna({"nascidos": 0})

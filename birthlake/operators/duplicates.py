@@ -13,7 +13,7 @@ from birthlake.operators.harmonize import clean_fields, cleaned_values
 from birthlake.operators.lookup import Lookup
 from birthlake.registry import RAW_FIELDS
 from birthlake.schemas import RECORD_KEY
-from birthlake.sources.storage import materialize
+from birthlake.storage import materialize
 
 # The sender's line counter differs between copies.
 COMPARED_FIELDS = tuple(name for name in RAW_FIELDS if name != "contador")
@@ -111,6 +111,6 @@ def _cluster_within_rows(entries: DataFrame) -> DataFrame:
 def _cluster_as_graph(entries: DataFrame) -> DataFrame:
     """Cluster blocks of any size. Times and weights are the nodes, and each entry is an edge between its two."""
     time, weight = (F.concat(F.hex("block"), F.lit(name), F.col(name)) for name in ("horanasc", "peso"))
-    edges = entries.select(*RECORD_KEY, F.coalesce(time, weight).alias("node"), F.coalesce(weight, time).alias("neighbour"))
+    edges = entries.withColumns({"node": F.coalesce(time, weight), "neighbour": F.coalesce(weight, time)})
     components = Lookup.measured(connected_components(edges), "node")
     return _with_group_summary(components.attach(edges, "node", group="component"))

@@ -61,7 +61,9 @@ def describe_measures(births: DataFrame, fields: Sequence[str] = NUMERIC_COLUMNS
     Births are reduced to a histogram first, so the median sorts distinct values rather than births.
     """
     values = births.unpivot("ano", [F.col(name).cast("int").alias(name) for name in fields], "field", "value")
-    histogram = values.groupBy("ano", "field", "value").agg(F.count("*").alias("rows"), F.count("value").alias("weight"))
+    histogram = values.groupBy("ano", "field", "value").agg(
+        F.count("*").alias("rows"), F.count("value").alias("weight")
+    )
 
     group = Window.partitionBy("ano", "field")
     value, weight, size = F.col("value").cast("double"), F.col("weight"), F.col("size")

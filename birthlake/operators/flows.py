@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from birthlake.operators.graphs import count_hops, find_cycles
 from birthlake.operators.lookup import Lookup
-from birthlake.sources.storage import materialize
+from birthlake.storage import materialize
 
 
 def _count_flows(births: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -43,7 +43,8 @@ def main_destinations(births: DataFrame) -> DataFrame:
     ends = F.expr("stack(2, codmunres_std, codmunnasc_std, nascidos, codmunnasc_std, codmunnasc_std, 0L)")
     flows = _count_flows(births).select(ends.alias("node", "target", "births"))
     return flows.groupBy("node").agg(
-        F.sum("births").alias("resident_births"), F.min_by("target", F.struct(-F.col("births"), "target")).alias("target")
+        F.sum("births").alias("resident_births"),
+        F.min_by("target", F.struct(-F.col("births"), "target")).alias("target"),
     )
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from birthlake.operators.lookup import Lookup
-from birthlake.sources.storage import materialize
+from birthlake.storage import materialize
 
 
 def find_cycles(pointers: DataFrame) -> DataFrame:
@@ -34,8 +34,8 @@ def count_hops(pointers: DataFrame, goals: DataFrame) -> DataFrame:
     Every path must reach a goal.
     """
     marked = Lookup.growing(goals.distinct(), "node").attach(pointers, "node", goal="node")
-    under_way = F.col("goal").isNull()
-    walks = materialize(marked.select("node", F.coalesce("goal", "target").alias("target"), under_way.cast("int").alias("hops")))
+    first_hop = F.col("goal").isNull().cast("int").alias("hops")
+    walks = materialize(marked.select("node", F.coalesce("goal", "target").alias("target"), first_hop))
     while True:
         ahead = Lookup.growing(walks, "node").attach(walks, "target", target="target", further="hops")
         walks = materialize(ahead.withColumn("hops", F.col("hops") + F.col("further")))

@@ -10,7 +10,7 @@ from birthlake.operators.constraints import FACT_RULES, failed_rules
 from birthlake.operators.lookup import Lookup
 from birthlake.registry import CODEBOOK, STUDY_YEARS, YearRange
 from birthlake.schemas import FACT_KEY, STAGED_KEY
-from birthlake.sources.storage import materialize
+from birthlake.storage import materialize
 
 
 def foreign_keys(municipalities: DataFrame, facilities: DataFrame) -> dict[str, Lookup]:

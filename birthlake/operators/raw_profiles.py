@@ -1,13 +1,20 @@
 """Profiles of raw records: what is missing, what the parsers lose and which values dominate."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from birthlake.functions.parsing import day_month_year, facility_code, municipality_code
 from birthlake.functions.text import clean_text, is_blank, quoted
-from birthlake.operators.harmonize import KEY_FIELDS, clean_fields, parsed_birth_date, parsed_measures, standard_facility, standard_municipalities
+from birthlake.operators.harmonize import (
+    KEY_FIELDS,
+    clean_fields,
+    parsed_birth_date,
+    parsed_measures,
+    standard_facility,
+    standard_municipalities,
+)
 from birthlake.operators.lookup import Lookup
 from birthlake.operators.tally import tally
 from birthlake.registry import CODEBOOK, LABELLED_FIELDS, MEASURES, MUNICIPALITY_FIELDS, RAW_FIELDS
@@ -84,7 +91,7 @@ def parsing_losses(harmonized: DataFrame) -> DataFrame:
 def unusable_values(records: DataFrame) -> DataFrame:
     """The cleaned values that parse to nothing or have no label, with how often and in which years they occur."""
     derived = {**parsed_birth_date(), **parsed_measures(), **standard_municipalities(), **standard_facility()}
-    targets: Mapping[str, str] = {**PARSED_FIELDS, **{name: f"{name}_std" for name in (*MUNICIPALITY_FIELDS, "codestab")}}
+    targets = {**PARSED_FIELDS, **{name: f"{name}_std" for name in (*MUNICIPALITY_FIELDS, "codestab")}}
     is_rejected = {name: derived[target].isNull() for name, target in targets.items()}
     is_rejected.update({name: ~F.col(name).isin(*CODEBOOK[name]) for name in LABELLED_FIELDS})
 
@@ -114,28 +121,28 @@ def distinct_estimates(records: DataFrame, fields: Sequence[str] = RAW_FIELDS) -
     The sketches stand side by side under one key per year. With a key per field Spark would exceed its limit
     for object aggregates and sort every value.
     """
-    lines = [
-        {
-            "field": name,
-            "filled_count": F.count(quoted(name)),
-            "distinct_estimate": F.expr(f"hll_sketch_estimate(hll_sketch_agg({quoted(name)}, {_DISTINCT_SKETCH_BITS}))"),
-        }
-        for name in fields
-    ]
-    return tally(clean_fields(records, fields), lines, by=["ano"])
+
+    def line(name: str) -> dict[str, Column | str]:
+        estimate = F.hll_sketch_estimate(F.hll_sketch_agg(quoted(name), _DISTINCT_SKETCH_BITS))
+        return {"field": name, "filled_count": F.count(quoted(name)), "distinct_estimate": estimate}
+
+    return tally(clean_fields(records, fields), map(line, fields), by=["ano"])
 
 
 def dominant_values(records: DataFrame, fields: Sequence[str] = RAW_FIELDS, share: float = 0.0075) -> DataFrame:
     """The cleaned values estimated to fill at least `share` of a field's rows, from one pass of bounded sketches."""
-    sketches = [
-        {"field": name, "sketch": F.expr(f"approx_top_k_accumulate({quoted(name)}, {_TRACKED_VALUES})"), "rows": F.count("*")}
-        for name in fields
-    ]
+
+    def line(name: str) -> dict[str, Column | str]:
+        sketch = F.expr(f"approx_top_k_accumulate({quoted(name)}, {_TRACKED_VALUES})")
+        return {"field": name, "sketch": sketch, "rows": F.count("*")}
+
     cleaned = clean_fields(records, fields).withColumn("_group", F.pmod(F.spark_partition_id(), F.lit(_MERGE_GROUPS)))
-    leaders = f"approx_top_k_estimate(approx_top_k_combine(sketch, {_TRACKED_VALUES}), {_TRACKED_VALUES})"
-    merged = tally(cleaned, sketches, by=["_group"]).groupBy("field").agg(F.expr(leaders).alias("leaders"), F.sum("rows").alias("rows"))
+    sketches = tally(cleaned, map(line, fields), by=["_group"])
+    leaders = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {_TRACKED_VALUES}), {_TRACKED_VALUES})")
     return (
-        merged.select("field", "rows", F.inline("leaders").alias("raw_value", "count_estimate"))
+        sketches.groupBy("field")
+        .agg(leaders.alias("leaders"), F.sum("rows").alias("rows"))
+        .select("field", "rows", F.inline("leaders").alias("raw_value", "count_estimate"))
         .where(F.col("raw_value").isNotNull() & (F.col("count_estimate") >= F.col("rows") * share))
         .drop("rows")
     )

@@ -59,7 +59,8 @@ def reconcile_years(layouts: DataFrame, harmonized: DataFrame) -> DataFrame:
         F.count("problem").alias("unusable_archives"),
         F.sum("record_count").alias("raw_rows"),
     )
-    written = harmonized.groupBy(F.col("year").try_cast("smallint").alias("ano")).agg(F.count("*").alias("harmonized_rows"))
+    year = F.col("year").try_cast("smallint").alias("ano")
+    written = harmonized.groupBy(year).agg(F.count("*").alias("harmonized_rows"))
     sides = raw.unionByName(written, allowMissingColumns=True)
     sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counters]
     years = sides.rollup("ano").agg((F.grouping("ano") == 1).alias("is_total"), *sums)

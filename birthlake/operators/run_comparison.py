@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from birthlake.operators.lookup import Lookup
 from birthlake.schemas import RECORD_KEY, STAGED_KEY
-from birthlake.sources.storage import materialize
+from birthlake.storage import materialize
 
 
 def latest_run_pairs(staged: DataFrame) -> DataFrame:

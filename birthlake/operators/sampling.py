@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from birthlake.operators.lookup import Lookup
-from birthlake.sources.storage import materialize
+from birthlake.storage import materialize
 
 # Each stratum's lottery tickets are counted in 2 ** BUCKET_BITS ranges.
 BUCKET_BITS = 12

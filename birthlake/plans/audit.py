@@ -4,7 +4,6 @@ from datetime import UTC, datetime
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from birthlake.operators.harmonize import KEY_FIELDS
 from birthlake.operators.raw_profiles import missing_by_layer, parsing_losses
@@ -15,7 +14,7 @@ from birthlake.registry import YearRange
 from birthlake.sources.archives import check_integrity, inspect_archives, scan_records
 from birthlake.sources.downloads import select_archives
 from birthlake.sources.manifests import manifest_entries, unreadable
-from birthlake.sources.storage import store_table, write_json
+from birthlake.storage import store_table, write_json
 
 REPORT_FILE = "report.json"
 

@@ -13,7 +13,7 @@ from birthlake.plans.warehouse import Warehouse
 from birthlake.registry import STUDY_YEARS, YearRange
 from birthlake.schemas import ARCHIVE_AWARE_KEY
 from birthlake.sources.municipalities import stored_list
-from birthlake.sources.storage import exists, write_json
+from birthlake.storage import exists, write_json
 
 
 def run_all_stages(

@@ -20,10 +20,13 @@ from birthlake.sources.csv_files import write_csv
 from birthlake.sources.downloads import read_folder, select_archives
 from birthlake.sources.municipalities import read_payload_files, refresh_list
 from birthlake.sources.run_log import RunLog, RunSummary
-from birthlake.sources.storage import exists, materialize, replace_output, write_json
+from birthlake.storage import exists, materialize, replace_output, write_json
 
 log = logging.getLogger(__name__)
 
+# With fewer records per core than this, sizing tasks by their few bytes would leave cores idle.
+_SMALL_TASK_ROWS = 100_000
+
 
 class UnusableArchiveError(ValueError):
     """A strict run met archives that it cannot read."""
@@ -95,7 +98,9 @@ class HarmonizeJob:
         archives = select_archives(inputs.files, self.years)
         (layouts, found, header), places = side_by_side(spark, lambda: self._inspect(archives), refresh_places)
 
-        records = scan_records(archives, header, self.max_rows_per_file)
+        cores = spark.sparkContext.defaultParallelism
+        tasks = cores if found.records < cores * _SMALL_TASK_ROWS else None
+        records = scan_records(archives, header, self.max_rows_per_file, tasks=tasks)
         table = harmonize(records, places, run_id, field_names(header), self.rules)
         replace_output(table, output.table)
         written, *_ = side_by_side(
@@ -136,7 +141,9 @@ class HarmonizeJob:
         """The archives' layouts, their totals and the header to scan with. Fails if the run must not go on."""
         layouts = materialize(inspect_archives(archives))
         records = F.least(F.coalesce("record_count", F.lit(0)), F.lit(self.max_rows_per_file))
-        totals = layouts.agg(F.count("*").alias("archives"), F.count("problem").alias("unusable"), F.sum(records).alias("records"))
+        totals = layouts.agg(
+            F.count("*").alias("archives"), F.count("problem").alias("unusable"), F.sum(records).alias("records")
+        )
         found, header = side_by_side(layouts.sparkSession, totals.first, lambda: self.header or resolve_header(layouts))
         if not found.archives:
             raise FileNotFoundError(f"no archives for {self.years}")

@@ -8,7 +8,7 @@ from birthlake.operators.indicators import COUNTS, TOTAL, monthly_counts, summed
 from birthlake.registry import YearRange
 from birthlake.sources.fact_table import FactTable
 from birthlake.sources.revisions import RevisedTable
-from birthlake.sources.storage import materialize
+from birthlake.storage import materialize
 
 _CHANGES = StructType(
     [
@@ -54,7 +54,8 @@ class MonthlyTable:
         """Counts and rates per month, with what has changed after revision `since`: by default, the last refresh."""
         is_recent = F.col("revision") > (self.revision() - 1 if since is None else since)
         added = F.sum(F.when(is_recent, F.col(TOTAL)).otherwise(0)).alias("added_births")
-        months = self.ledger.history().groupBy("mes_ref").agg(*summed_counts(), added, F.bool_or(is_recent).alias("touched"))
+        touched = F.bool_or(is_recent).alias("touched")
+        months = self.ledger.history().groupBy("mes_ref").agg(*summed_counts(), added, touched)
         change = F.when(F.col("added_births") == F.col(TOTAL), "new").when(F.col("touched"), "updated")
         rates = with_rates(months.where(F.col(TOTAL) > 0))
         figures = [name for name in rates.columns if name not in ("added_births", "touched")]

@@ -12,7 +12,7 @@ from birthlake.operators.staging import cast_failures, narrow, to_staging_types
 from birthlake.plans.concurrency import side_by_side
 from birthlake.schemas import BIRTHS, all_text
 from birthlake.sources.csv_files import read_csv, read_csv_as_text, write_csv
-from birthlake.sources.storage import replace_output, store_table
+from birthlake.storage import replace_output, store_table
 
 log = logging.getLogger(__name__)
 

@@ -10,8 +10,8 @@ from birthlake.plans.warehouse import Warehouse
 from birthlake.queries import inputs
 from birthlake.registry import LOW_WEIGHT, PRETERM, YearRange
 from birthlake.schemas import FACT_KEY
-from birthlake.sources.storage import working_folder
 from birthlake.sources.tables import read_table, table_path
+from birthlake.storage import working_folder
 
 
 def _births(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,8 +18,8 @@ from birthlake.plans.staging import load_staging_table, read_staging_csv, write_
 from birthlake.queries import inputs
 from birthlake.registry import LABELLED_FIELDS, MUNICIPALITY_FIELDS, RAW_FIELDS
 from birthlake.schemas import RECORD_KEY
-from birthlake.sources.storage import working_folder
 from birthlake.sources.tables import read_table
+from birthlake.storage import working_folder
 
 
 def normalize_nulls(spark: SparkSession, data_dir: str) -> DataFrame:

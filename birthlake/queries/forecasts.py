@@ -10,8 +10,8 @@ from birthlake.models.lstm import Lstm
 from birthlake.models.sarima import Sarima, search_orders, summarize_fits
 from birthlake.operators import series
 from birthlake.plans.study import forecast_areas, run_comparison
-from birthlake.sources.storage import working_folder
 from birthlake.sources.tables import read_table
+from birthlake.storage import working_folder
 
 log = logging.getLogger(__name__)
 

@@ -13,8 +13,8 @@ from birthlake.schemas import DERIVED
 from birthlake.sources.archives import inspect_archives, scan_records, union_of_headers
 from birthlake.sources.downloads import list_archives, select_archives
 from birthlake.sources.municipalities import flatten_payloads, refresh_list
-from birthlake.sources.storage import working_folder
 from birthlake.sources.tables import read_table
+from birthlake.storage import working_folder
 
 
 def file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,8 +13,8 @@ from birthlake.schemas import RECORD_KEY
 from birthlake.sources.downloads import from_file_table
 from birthlake.sources.fact_table import FactTable
 from birthlake.sources.municipalities import from_flat_file
-from birthlake.sources.storage import working_folder
 from birthlake.sources.tables import read_table, table_path
+from birthlake.storage import materialize, working_folder
 
 
 def files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,8 +24,8 @@ def files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_inputs(spark: SparkSession, data_dir: str) -> RawInputs:
     """Everything that a harmonizing run reads."""
-    payloads = read_table(spark, data_dir, "municipality_payloads")
-    return RawInputs(table_path(data_dir, "raw_files"), files(spark, data_dir), payloads, cached_places(spark, data_dir))
+    location, payloads = table_path(data_dir, "raw_files"), read_table(spark, data_dir, "municipality_payloads")
+    return RawInputs(location, files(spark, data_dir), payloads, cached_places(spark, data_dir))
 
 
 def spread_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,8 +56,10 @@ def dimension_keys(spark: SparkSession, data_dir: str) -> dict[str, Lookup]:
 def fact_load(spark: SparkSession, data_dir: str) -> FactLoad:
     """A load into a working copy of the fact table. The data folder itself is never written to."""
     folder = working_folder(spark, "load")
-    target = FactTable(spark, f"{folder}/fact")
-    _, dimensions = side_by_side(
-        spark, lambda: target.replace(read_table(spark, data_dir, "fact_births")), lambda: dimension_keys(spark, data_dir)
-    )
+    target, stored = FactTable(spark, f"{folder}/fact"), read_table(spark, data_dir, "fact_births")
+
+    def stored_keys() -> dict[str, Lookup]:
+        return foreign_keys(materialize(municipalities(spark, data_dir)), read_table(spark, data_dir, "facilities"))
+
+    _, dimensions = side_by_side(spark, lambda: target.replace(stored), stored_keys)
     return FactLoad(target, dimensions, f"{folder}/quarantine")

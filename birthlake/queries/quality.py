@@ -16,8 +16,8 @@ from birthlake.schemas import FACT_KEY
 from birthlake.sources.archives import check_integrity, inspect_archives
 from birthlake.sources.downloads import select_archives
 from birthlake.sources.manifests import manifest_entries, unreadable
-from birthlake.sources.storage import working_folder
 from birthlake.sources.tables import read_table
+from birthlake.storage import working_folder
 
 log = logging.getLogger(__name__)
 
@@ -51,7 +51,8 @@ def manifest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_rows_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Harmonize the study years, then compare records and written rows per year. The total has a null year."""
     raw, processed = _harmonized(spark, data_dir)
-    return reconciliation.reconcile_years(inspect_archives(select_archives(raw.files)), processed.read()).drop("is_total")
+    layouts = inspect_archives(select_archives(raw.files))
+    return reconciliation.reconcile_years(layouts, processed.read()).drop("is_total")
 
 
 def integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,7 +132,8 @@ def check_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The municipality and facility codes in staging that their dimensions lack."""
-    return constraints.orphan_codes(read_table(spark, data_dir, "staged_births"), inputs.dimension_keys(spark, data_dir))
+    staged = read_table(spark, data_dir, "staged_births")
+    return constraints.orphan_codes(staged, inputs.dimension_keys(spark, data_dir))
 
 
 def compare_runs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from birthlake.queries import inputs
 from birthlake.schemas import DERIVED, FACT_KEY
 from birthlake.sources.downloads import from_file_table
-from birthlake.sources.storage import working_folder
 from birthlake.sources.tables import read_table
+from birthlake.storage import working_folder
 from birthlake.streaming.archive_ingest import ArchiveIngest
 from birthlake.streaming.fact_load import start_fact_load
 from birthlake.streaming.monitors import indicator_monitor, quality_monitor

@@ -116,6 +116,7 @@ def scan_records(
     header: Sequence[str],
     max_rows_per_file: int | None = None,
     block_bytes: int = BLOCK_BYTES,
+    tasks: int | None = None,
 ) -> DataFrame:
     """The uncleaned records of all usable archives, aligned by name to `header`.
 
@@ -124,7 +125,8 @@ def scan_records(
     `max_rows_per_file` keeps only each archive's first records, for trial runs.
 
     A few archives hold most records, so the task that inflates one only cuts it into numbered blocks.
-    The blocks are shuffled, and parsing and everything after it use the whole cluster.
+    The blocks are shuffled, and parsing and everything after it use the whole cluster. Adaptive execution
+    sizes those tasks unless their number is given in `tasks`.
     """
     wanted = [name.upper() for name in header]
 
@@ -143,7 +145,8 @@ def scan_records(
                 yield {**layout, "first_row": first_row, "text": block.text}
             first_row += block.record_count
 
-    blocks = _map_archives(archives, cut, _BLOCK).hint("rebalance", "path", "first_row")
+    blocks, block_key = _map_archives(archives, cut, _BLOCK), ("path", "first_row")
+    blocks = blocks.repartition(tasks, *block_key) if tasks else blocks.hint("rebalance", *block_key)
     schema = StructType([*StructType.fromDDL(_LINEAGE), *all_text(field_names(header))])
     arrow_schema = to_arrow_schema(schema)
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from birthlake.schemas import BIRTHS, FACT_KEY
-from birthlake.sources.storage import is_local, make_folder, qualified, working_folder
+from birthlake.storage import is_local, make_folder, qualified, working_folder
 
 URL_SETTING = "spark.birthlake.jdbc.url"
 USER_SETTING = "spark.birthlake.jdbc.user"
@@ -77,7 +77,7 @@ class ExternalFactTable:
     def _append(self, births: DataFrame) -> None:
         writer = births.write.format("jdbc").options(url=self.url, dbtable=self.table, batchsize=10_000)
         # Spark's default for text is a large-object type that some databases cannot index.
-        key_types = ", ".join(f"{name} VARCHAR(1024)" for name in self.key if BIRTHS[name].dataType.typeName() == "string")
+        key_types = ", ".join(f"{name} VARCHAR(1024)" for name in self.key if (name, "string") in births.dtypes)
         writer.options(createTableColumnTypes=key_types).options(**self.options).mode("append").save()
 
     def _ensure_unique_index(self) -> None:
@@ -97,7 +97,9 @@ class ExternalFactTable:
             connection.close()
 
 
-def configured_table(spark: SparkSession, key: tuple[str, ...] = FACT_KEY, or_embedded: bool = False) -> ExternalFactTable:
+def configured_table(
+    spark: SparkSession, key: tuple[str, ...] = FACT_KEY, or_embedded: bool = False
+) -> ExternalFactTable:
     """The table that the session's settings name, with its password taken from the environment.
 
     With `or_embedded`, a local session that names no database gets a new embedded Derby one to try things on.

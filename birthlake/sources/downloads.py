@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from birthlake.operators.ranking import with_position
 from birthlake.registry import YearRange
 from birthlake.schemas import all_text
-from birthlake.sources.storage import exists, materialize, qualified
 from birthlake.sources.tables import literal_table
+from birthlake.storage import exists, materialize, qualified
 
 # Manifests and lineage name a file by this prefix and its place in the download folder, wherever that lies.
 RAW_PREFIX = "data/raw/"
@@ -28,7 +28,8 @@ _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content
 
 def from_file_table(table: DataFrame) -> DataFrame:
     """The files of a batch or streaming table that holds each one's `path` and `content`."""
-    return table.selectExpr("path", "bigint(octet_length(content)) AS size_bytes", "content", "string(NULL) AS location")
+    size = F.octet_length("content").cast("bigint").alias("size_bytes")
+    return table.select("path", size, "content", F.lit(None).cast("string").alias("location"))
 
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:

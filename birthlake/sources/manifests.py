@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from birthlake.functions.documents import parse_document
-from birthlake.sources.storage import exists
+from birthlake.storage import exists
 
 _MANIFEST = """struct<
     source: string,

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from birthlake.operators.ranking import first_per_key
-from birthlake.sources.storage import child_names, replace_output, write_text
 from birthlake.sources.tables import literal_table
+from birthlake.storage import child_names, replace_output, write_text
 
 
 @dataclass(frozen=True)

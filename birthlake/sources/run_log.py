@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from birthlake.sources.storage import exists, write_json
 from birthlake.sources.tables import literal_table
+from birthlake.storage import exists, write_json
 
 _SUMMARY = """
     run_id string, etl_version string, started_at timestamp, finished_at timestamp, start_year int, end_year int,

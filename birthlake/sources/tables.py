@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from birthlake.sources.storage import exists, stored_bytes
+from birthlake.storage import exists, stored_bytes
 
 # Parquet's usual row group, the smallest part of a file that a task can read.
 _ROW_GROUP_BYTES = 128 << 20

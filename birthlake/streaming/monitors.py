@@ -56,7 +56,7 @@ def indicator_monitor(staged: DataFrame, folder: str) -> Monitor:
     distinct = dated.mapInArrow(_drop_nearby_copies, dated.schema).dropDuplicates(list(STAGED_KEY))
     rates = with_rates(monthly_counts(distinct, ["codmunres_uf"]))
     key = ("mes_ref", "codmunres_uf")
-    return Monitor(rates.select(*key, *[name for name in rates.columns if name not in key]), key, folder, large_state=True)
+    return Monitor(rates.select(*key, *rates.drop(*key).columns), key, folder, large_state=True)
 
 
 def quality_monitor(records: DataFrame, places: Lookup, folder: str) -> Monitor:

@@ -15,7 +15,8 @@ def replay(table: DataFrame, landing_dir: str, batches: int = 3) -> DataFrame:
     spark = table.sparkSession
     table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(landing_dir)
     files = len(spark.read.schema(table.schema).parquet(landing_dir).inputFiles())
-    return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", math.ceil(files / batches)).parquet(landing_dir)
+    reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", math.ceil(files / batches))
+    return reader.parquet(landing_dir)
 
 
 def start(
@@ -31,8 +32,9 @@ def start(
     up. After a stop the last batch may be handed over again, so `store_batch` must be safe to repeat.
     `large_state` keeps state in RocksDB instead of on the heap, unless the session has chosen a store itself.
     """
-    writer = stream.writeStream.foreachBatch(store_batch).outputMode("update").option("checkpointLocation", checkpoint_dir)
+    writer = stream.writeStream.foreachBatch(store_batch).outputMode("update")
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    writer = writer.option("checkpointLocation", checkpoint_dir)
     settings = stream.sparkSession.conf
     if not large_state or settings.get(_STATE_STORE_SETTING, None):
         return writer.start()

@@ -88,8 +88,9 @@ def flat_places(data: DataSet) -> list[tuple]:
         for position, place in enumerate(places if isinstance(places, list) else [], start=1):
             code = None if member(place, "id") is None else str(place["id"])
             micro = member(place, "microrregiao")
-            regions = member(micro, "mesorregiao", "UF", "sigla"), member(micro, "mesorregiao", "nome"), member(micro, "nome")
-            rows.append((fetch["fetch_id"], position, code, code[:6] if code and code[5:] else None, member(place, "nome"), *regions))
+            meso = member(micro, "mesorregiao")
+            names = member(place, "nome"), member(meso, "UF", "sigla"), member(meso, "nome"), member(micro, "nome")
+            rows.append((fetch["fetch_id"], position, code, code[:6] if code and code[5:] else None, *names))
     return rows
 
 

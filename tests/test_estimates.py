@@ -36,7 +36,8 @@ def test_frequent_values_miss_nothing_dominant_and_add_nothing_rare(spark, data)
 
 
 def test_weight_percentiles_are_within_one_percent_of_rank(spark, data):
-    groups = "SELECT semagestac, sexo, list(peso_int) FROM fact_births WHERE semagestac + 0 * peso_int IS NOT NULL GROUP BY ALL"
+    groups = """SELECT semagestac, sexo, list(peso_int) FROM fact_births
+                WHERE semagestac IS NOT NULL AND peso_int IS NOT NULL GROUP BY ALL"""
     weights = {(weeks, sex): values for weeks, sex, values in data.sql(groups)}
     rows = analytics.approx_weight_percentiles(spark, data.path).collect()
     assert {(row.semagestac, row.sexo): row.nascidos for row in rows} == {key: len(v) for key, v in weights.items()}

@@ -69,7 +69,11 @@ CASES = {
     ),
     "parse_document": (
         lambda c: parse_document(c, "array<struct<a: int>>"),
-        {' [{"a": 1}, {}]\n': [(1,), (None,)], "[]": [], **nulls('[{"a": 1}, {', "[] x", "[],[]", "[]]", '{"a": 1}', "")},
+        {
+            ' [{"a": 1}, {}]\n': [(1,), (None,)],
+            "[]": [],
+            **nulls('[{"a": 1}, {', "[] x", "[],[]", "[]]", '{"a": 1}', ""),
+        },
     ),
 }
 

@@ -18,15 +18,16 @@ from birthlake.schemas import DERIVED
 from birthlake.sources.manifests import read_manifest_files
 from tests.support import archive_path, assert_same_rows, zipped
 
+PLACES = [{"id": 3509502, "nome": "Campinas", "microrregiao": {"mesorregiao": {"UF": {"sigla": "SP"}}}}]
+LISTED = [{"saved_as": archive_path(2020, name).replace("/", "\\"), "status": "ok"} for name in "acd"]
+
 FILES = {
     "raw/2019/BIRTHS_a_csv.zip": zipped({"a.csv": "dtnasc,PESO,CODMUNRES\n01122019,2400,3509502\n02122019, NA ,1\n"}),
     "raw/2020/BIRTHS_a_csv.zip": zipped({"a.csv": "SEMAGESTAC;DTNASC;CODESTAB\n36;31122019;123\n99;01012020;0\n"}),
     "raw/2020/BIRTHS_b_csv.zip": zipped({"b.csv": "DTNASC;SEMAGESTAC\n05012020;40\n06012020;40s\n"}),
     "raw/2020/BIRTHS_c_csv.zip": b"",
-    "places/list.json": b'[{"id": 3509502, "nome": "Campinas", "microrregiao": {"mesorregiao": {"UF": {"sigla": "SP"}}}}]',
-    "manifests/whole.json": json.dumps(
-        {"files": [{"saved_as": archive_path(2020, name).replace("/", "\\"), "status": "ok"} for name in "acd"]}, indent=2
-    ).encode(),
+    "places/list.json": json.dumps(PLACES).encode(),
+    "manifests/whole.json": json.dumps({"files": LISTED}, indent=2).encode(),
     "manifests/cut_off.json": b'{"files": [',
 }
 
@@ -63,7 +64,9 @@ def test_harmonizing_writes_the_table_and_everything_that_describes_it(raw, proc
     assert json.loads(Path(processed.columns).read_text())["columns_raw_harmonized"] == fields
     assert lines_in(processed.codebook)[:2] == ["variable,code,label,is_missing", "SEXO,0,Ignorado,1"]
     assert [json.loads(line)["path"] for line in lines_in(processed.skipped_archives)] == [archive_path(2020, "c")]
-    summary, latest = (json.loads(Path(processed.log.folder, name).read_text()) for name in ("run_chosen.json", "latest.json"))
+    summary, latest = (
+        json.loads(Path(processed.log.folder, name).read_text()) for name in ("run_chosen.json", "latest.json")
+    )
     assert summary == latest
     assert (summary["rows_written"], summary["invalid_codestab"], summary["files_skipped"]) == (6, 5, 1)
     assert (summary["paths"]["raw"], summary["paths"]["table"]) == (raw.location, processed.table)
@@ -87,7 +90,8 @@ def test_columns_rules_and_a_row_limit_can_be_chosen(raw, processed):
     run = HarmonizeJob(header=["peso", "extra"], max_rows_per_file=1, rules=rules).run(raw, processed)
     assert (run.rows_read, run.total_columns) == (3, 25)
     assert_same_rows(
-        processed.read().select("peso", "peso_int", "missing_count").collect(), [("2400", None, 1), *[(None, None, 2)] * 2]
+        processed.read().select("peso", "peso_int", "missing_count").collect(),
+        [("2400", None, 1), *[(None, None, 2)] * 2],
     )
 
 
@@ -100,14 +104,20 @@ def test_a_range_with_only_unusable_archives_gives_an_empty_table(spark, root, p
 
 def test_staging_fills_absent_columns_and_reports_failed_values(spark, tmp_path):
     (tmp_path / "in.csv").write_text(
-        "YEAR,SOURCE_ZIP,SOURCE_ROW_NUMBER,SEMAGESTAC,DTNASC_ISO,OTHER\r\n2020,a,1,036,2020-01-02,x\r\n2020,a,2,38s,2020-1-2,x\r\n"
+        "YEAR,SOURCE_ZIP,SOURCE_ROW_NUMBER,SEMAGESTAC,DTNASC_ISO,OTHER\r\n"
+        "2020,a,1,036,2020-01-02,x\r\n"
+        "2020,a,2,38s,2020-1-2,x\r\n"
     )
     for _ in range(2):
         assert write_staging_csv(spark, f"{tmp_path}/in.csv", f"{tmp_path}/staging") == 2
     typed = load_staging_table(spark, f"{tmp_path}/staging", f"{tmp_path}/table", f"{tmp_path}/failures")
-    assert_same_rows(typed.select("ano", "semagestac", "sexo", "cast_failed").collect(), [(2020, 36, None, False), (2020, None, None, True)])
     assert_same_rows(
-        spark.read.parquet(f"{tmp_path}/failures").collect(), [("a", 2, "semagestac", "38s"), ("a", 2, "dtnasc_iso", "2020-1-2")]
+        typed.select("ano", "semagestac", "sexo", "cast_failed").collect(),
+        [(2020, 36, None, False), (2020, None, None, True)],
+    )
+    assert_same_rows(
+        spark.read.parquet(f"{tmp_path}/failures").collect(),
+        [("a", 2, "semagestac", "38s"), ("a", 2, "dtnasc_iso", "2020-1-2")],
     )
 
 
@@ -132,7 +142,11 @@ def test_the_audit_needs_its_inputs_and_reports_every_planted_fault(spark, root,
         "remote_size_mismatch_count": 0,
     }
     assert [(year["ano"], year["difference"]) for year in report["row_counts"]["by_year"]] == [(2019, 0), (2020, -4)]
-    weights = {row["layer"]: (row["empty_count"], row["missing_marker"]) for row in report["missing_values"] if row["field"] == "peso"}
+    weights = {
+        row["layer"]: (row["empty_count"], row["missing_marker"])
+        for row in report["missing_values"]
+        if row["field"] == "peso"
+    }
     assert weights == {"raw": (4, 5), "harmonized": (1, 1)}
     assert (len(report["missing_values"]), len(report["missing_before_after"])) == (30, 6)
     assert report["downloads"]["unreadable_manifests"] == 1
@@ -158,7 +172,9 @@ def test_the_chain_resumes_after_a_stop_at_any_stage(spark, root, raw, processed
     assert [report.inserted for report in run(processed.log.latest().first().run_id)] == [0, 0]
 
     assert processed.log.history().count() == 1
-    assert [warehouse.relation(table).count() for table in (FACT, MUNICIPALITIES, FACILITIES, CATEGORIES)] == [4, 1, 1, 20]
+    assert [
+        warehouse.relation(table).count() for table in (FACT, MUNICIPALITIES, FACILITIES, CATEGORIES)
+    ] == [4, 1, 1, 20]
     assert [row.failed_rules for row in warehouse.loader().quarantined().collect()] == [["semagestac"]] * 2
     assert lines_in(root / "series/vw_indice_prematuridade_mensal") == [
         "mes_ref,ano,mes,total_nascimentos,total_prematuros,indice_prematuridade_pct",

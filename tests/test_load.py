@@ -100,7 +100,9 @@ def test_replacing_a_year_touches_no_other_and_needs_a_valid_row(spark, load):
     load.target.append(births(spark, [birth(1), birth(2), birth(1, ano=2021)]))
     other_year = files_in(f"{load.target.path}/ano=2021")
     for _ in range(2):
-        load.replace_year(births(spark, [birth(7, run_id="B"), birth(8, run_id="A"), birth(9, ano=2021, run_id="C")]), 2020)
+        load.replace_year(
+            births(spark, [birth(7, run_id="B"), birth(8, run_id="A"), birth(9, ano=2021, run_id="C")]), 2020
+        )
         assert_same_rows(load.target.read().select("ano", "source_row_number").collect(), [(2020, 7), (2021, 1)])
     load.replace_year(births(spark, [birth(3, run_id="D", peso_int=1), birth(4, run_id="C")]), 2020)
     load.replace_year(births(spark, [birth(5)]), 2021)
@@ -112,7 +114,10 @@ def test_replacing_a_year_touches_no_other_and_needs_a_valid_row(spark, load):
 def test_files_are_sorted_by_residence_and_do_not_overlap(spark, typical, load, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "40"})
     load.target.replace(read_table(spark, typical.path, "fact_births").fillna("", ["codmunres_uf", "codmunres_std"]))
-    files = [pq.read_table(file).select(["codmunres_uf", "codmunres_std"]) for file in files_in(f"{load.target.path}/ano=2020")]
+    files = [
+        pq.read_table(file).select(["codmunres_uf", "codmunres_std"])
+        for file in files_in(f"{load.target.path}/ano=2020")
+    ]
     residences = sorted([tuple(row.values()) for row in file.to_pylist()] for file in files)
     assert len(residences) > 1
     assert all(earlier <= later for earlier, later in pairwise(place for file in residences for place in file))
@@ -161,14 +166,19 @@ def test_the_monthly_table_records_only_touched_months_and_follows_a_replaced_ye
     monthly = MonthlyTable(load.target, str(tmp_path / "monthly"))
 
     def state():
-        return monthly.read().select("mes_ref", "total_nascimentos", "total_prematuros", "added_births", "change").collect()
+        columns = ["mes_ref", "total_nascimentos", "total_prematuros", "added_births", "change"]
+        return monthly.read().select(columns).collect()
 
     load.target.append(births(spark, [birth(1, dtnasc_iso=january), birth(2, dtnasc_iso=february)]))
     monthly.refresh()
-    load.run(births(spark, [birth(1, ano=2021, dtnasc_iso=january, semagestac=30), birth(2, ano=2021, dtnasc_iso=march)]))
+    load.run(
+        births(spark, [birth(1, ano=2021, dtnasc_iso=january, semagestac=30), birth(2, ano=2021, dtnasc_iso=march)])
+    )
     assert monthly.refresh(YearRange(2021, 2021))
     assert not monthly.refresh()
-    assert_same_rows(state(), [(january, 2, 1, 1, "updated"), (february, 1, 0, 0, "unchanged"), (march, 1, 0, 1, "new")])
+    assert_same_rows(
+        state(), [(january, 2, 1, 1, "updated"), (february, 1, 0, 0, "unchanged"), (march, 1, 0, 1, "new")]
+    )
     assert {row.mes_ref for row in monthly.ledger.newest().collect()} == {january, march}
 
     load.replace_year(births(spark, [birth(1, ano=2021, dtnasc_iso=january, semagestac=40)]), 2021)

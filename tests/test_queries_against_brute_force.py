@@ -16,14 +16,23 @@ def study_archives(data):
 
 def with_latest_places(data, folder):
     lines = [
-        {"line_no": position, "ibge7": long, "ibge6": short, "municipio": name, "uf": state, "mesorregiao": "", "microrregiao": ""}
+        {
+            "line_no": position,
+            "ibge7": long,
+            "ibge6": short,
+            "municipio": name,
+            "uf": state,
+            "mesorregiao": "",
+            "microrregiao": "",
+        }
         for _, position, long, short, name, state, *_ in plain_python.last_edition(data)
     ]
     return plain_python.unpacked_tables(study_archives(data), lines, folder)
 
 
 def derived_columns(*left_out):
-    return f"SELECT {', '.join(name for name in DERIVED.names if name not in left_out)} FROM ({cleaning_sql.HARMONIZED_ROWS})"
+    columns = ", ".join(name for name in DERIVED.names if name not in left_out)
+    return f"SELECT {columns} FROM ({cleaning_sql.HARMONIZED_ROWS})"
 
 
 def test_file_inventory(spark, data):
@@ -39,7 +48,9 @@ def test_file_layouts(spark, data):
 
 def test_unusable_archives(spark, data):
     found = ingest.unusable_archives(spark, data.path).collect()
-    assert_same_rows([row[:2] for row in found], [(a.path, a.year) for a in plain_python.archives(data) if not a.member])
+    assert_same_rows(
+        [row[:2] for row in found], [(a.path, a.year) for a in plain_python.archives(data) if not a.member]
+    )
     assert all(row.problem for row in found)
 
 
@@ -55,7 +66,9 @@ def test_union_columns(spark, data):
     usable, expected = [a for a in study_archives(data) if a.member], []
     for position, name in enumerate(plain_python.header_union(usable), start=1):
         having = [a for a in usable if name in a.header]
-        expected.append((name, position, having[0].path, len(having), having[0].year, having[-1].year, having == usable))
+        expected.append(
+            (name, position, having[0].path, len(having), having[0].year, having[-1].year, having == usable)
+        )
     assert_same_rows(ingest.union_columns(spark, data.path).collect(), expected)
 
 
@@ -91,10 +104,10 @@ def test_harmonize_run_log(spark, data, tmp_path):
     first, second = sorted(ingest.harmonize_run_log(spark, data.path).collect())
     for run, end_year in [(first, 2018), (second, 2023)]:
         usable = [a for a in plain_python.archives(data, 2013, end_year) if a.member]
-        [(rows, invalid)] = unpacked.sql(
-            f"SELECT count(*), count(*) - count(codestab_std) FROM ({derived_columns('run_id')}) WHERE year <= {end_year}"
-        )
-        assert (run.start_year, run.end_year, run.etl_version, run.is_latest) == (2013, end_year, "1.0.0", run is second)
+        in_range = f"{derived_columns('run_id')} WHERE year <= {end_year}"
+        [(rows, invalid)] = unpacked.sql(f"SELECT count(*), count(*) - count(codestab_std) FROM ({in_range})")
+        assert (run.start_year, run.end_year, run.etl_version) == (2013, end_year, "1.0.0")
+        assert run.is_latest == (run is second)
         assert (run.files_processed, run.rows_read, run.rows_written) == (len(usable), rows, rows)
         assert (run.invalid_codestab, run.total_columns) == (invalid, 23 + len(plain_python.header_union(usable)))
         assert run.run_id == run.started_at.astimezone(UTC).strftime("%Y%m%dT%H%M%SZ")
@@ -115,7 +128,9 @@ def test_archives_to_indicators(spark, data, tmp_path):
 
 
 def test_stream_archive_ingest(spark, data, tmp_path):
-    unpacked = plain_python.unpacked_tables(plain_python.archives(data, 2013), data.rows("municipality_cache"), tmp_path)
+    unpacked = plain_python.unpacked_tables(
+        plain_python.archives(data, 2013), data.rows("municipality_cache"), tmp_path
+    )
     result = streams.stream_archive_ingest(spark, data.path)
     unpacked.assert_matches(result.drop("run_id"), derived_columns("run_id"))
     assert result.select("source_zip", "run_id").distinct().count() == result.select("source_zip").distinct().count()

@@ -26,8 +26,8 @@ from birthlake.sources.downloads import (
 )
 from birthlake.sources.municipalities import read_payload_files, refresh_list
 from birthlake.sources.revisions import RevisedTable
-from birthlake.sources.storage import materialize, store_table
 from birthlake.sources.zipped_csv import DAMAGE, first_bad_member, open_member, parse_records
+from birthlake.storage import materialize, store_table
 from tests.awkward_tables import raw_files
 from tests.support import archive_path, assert_same_rows, birth, births, file_table, plan_of, zipped
 
@@ -93,7 +93,9 @@ def test_listing_fails_without_archives(spark):
 
 def test_a_real_folder_lists_empty_files_and_odd_names(spark, tmp_path, configure):
     folder = tmp_path / "raw data+1"
-    for name, content in {"2020/BIRTHS_é 1_csv.zip": b"abc", "2020/BIRTHS_a b%20_csv.zip": b"", "2021/x.zip": b"x"}.items():
+    for name, content in {
+        "2020/BIRTHS_é 1_csv.zip": b"abc", "2020/BIRTHS_a b%20_csv.zip": b"", "2021/x.zip": b"x"
+    }.items():
         (folder / name).parent.mkdir(parents=True, exist_ok=True)
         (folder / name).write_bytes(content)
     files = read_folder(spark, str(folder))
@@ -160,7 +162,9 @@ def test_the_municipality_list_survives_bad_and_stale_fetches(spark, tmp_path):
 
     with pytest.raises(FileNotFoundError):
         refresh((1, b"[]"))
-    fallback = refresh_list(spark, str(tmp_path / "other"), spark.createDataFrame([(0, b'[{"nome": "old"}]')], ["fetch_id", "body"]))
+    fallback = refresh_list(
+        spark, str(tmp_path / "other"), spark.createDataFrame([(0, b'[{"nome": "old"}]')], ["fetch_id", "body"])
+    )
     assert refresh((1, b"[]"), initial=fallback) == ["old"]
     assert refresh((2, b'[{"nome": "a"}, {"nome": "b"}]'), (3, b'[{"nome": "c"}]'), initial=fallback) == ["c"]
     assert refresh((4, b'[{"nome": "d"}, {"no'), (5, None), (2, b'[{"nome": "a"}]'), initial=fallback) == ["c"]
@@ -168,7 +172,9 @@ def test_the_municipality_list_survives_bad_and_stale_fetches(spark, tmp_path):
 
 def test_the_payload_file_saved_last_wins(spark, tmp_path):
     (tmp_path / "saved").mkdir()
-    for name, body, saved_at in [("z.json", b'[{"nome": "old"}]', 1000), ("a.json.gz", gzip.compress(b'[{"nome": "new"}]'), 2000)]:
+    for name, body, saved_at in [
+        ("z.json", b'[{"nome": "old"}]', 1000), ("a.json.gz", gzip.compress(b'[{"nome": "new"}]'), 2000)
+    ]:
         (tmp_path / "saved" / name).write_bytes(body)
         os.utime(tmp_path / "saved" / name, (saved_at, saved_at))
     places = refresh_list(spark, str(tmp_path / "list"), read_payload_files(spark, str(tmp_path / "saved")))

@@ -85,8 +85,8 @@ def test_a_late_birth_revises_its_month_and_a_late_copy_does_not(spark, tmp_path
     for arrivals, expected in [([old, recent], (1, 100.0)), ([old, birth(3, dtnasc_iso=date(2013, 1, 9))], (2, 50.0))]:
         births(spark, arrivals).write.mode("append").parquet(f"{tmp_path}/landing")
         monitor.start().awaitTermination()
-        rates = monitor.current().where("mes_ref = '2013-01-01'").select("total_nascimentos", "indice_prematuridade_pct")
-        assert rates.collect() == [expected]
+        old_month = monitor.current().where("mes_ref = '2013-01-01'")
+        assert old_month.select("total_nascimentos", "indice_prematuridade_pct").collect() == [expected]
 
 
 def test_archives_that_land_in_a_folder_are_harmonized_once(spark, awkward, tmp_path, crash_then_resume):
