@@ -19,17 +19,23 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from birthlake.schemas import DERIVED, all_text
-from birthlake.sources.zipped_csv import BLOCK_BYTES, DAMAGE, first_bad_member, open_member, parse_records
+from birthlake.sources.zipped_csv import BLOCK_BYTES, DAMAGE, first_bad_member, open_member, parse_columns, parse_records
 
 # More distinct header names than this mean that files lack their headers; no table should be that wide.
 MAX_COLUMNS = 10_000
 
+# Smaller blocks are parsed together, record by record.
+_COLUMNAR_PARSE_BYTES = 16 << 10
+
 _LAYOUT = (
     "path string, ano smallint, member_name string, delimiter string, header array<string>, "
     "record_count bigint, problem string"
 )
 _INTEGRITY = "path string, ano smallint, status string, bad_member string"
-_BLOCK = "path string, ano smallint, first_row bigint, delimiter string, positions array<int>, text binary"
+_BLOCK = (
+    "path string, ano smallint, delimiter string, width int, positions array<int>, "
+    "first_row bigint, record_count int, text binary"
+)
 _LINEAGE = "source_zip string, source_row_number bigint, ano smallint"
 
 
@@ -136,13 +142,14 @@ def scan_records(
         except DAMAGE:
             return
         place = {name: position for position, name in enumerate(member.header)}
-        layout = {"delimiter": member.delimiter, "positions": [place.get(name, -1) for name in wanted]}
+        positions = [place.get(name, -1) for name in wanted]
+        layout = {"delimiter": member.delimiter, "width": len(member.header), "positions": positions}
         first_row = 1
         for block in member.blocks:
             if max_rows_per_file is not None and first_row > max_rows_per_file:
                 break
             if block.record_count:
-                yield {**layout, "first_row": first_row, "text": block.text}
+                yield {**layout, "first_row": first_row, **block._asdict()}
             first_row += block.record_count
 
     blocks, block_key = _map_archives(archives, cut, _BLOCK), ("path", "first_row")
@@ -152,29 +159,52 @@ def scan_records(
 
     def parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in _groups_of_bounded_size(_rows(batches)):
-            yield pa.RecordBatch.from_arrays(_parse_blocks(group), schema=arrow_schema)
+            for columns in _parse_blocks(group):
+                yield from pa.Table.from_arrays(columns, schema=arrow_schema).to_batches()
 
     records = blocks.mapInArrow(parse, schema)
     return records if max_rows_per_file is None else records.where(F.col("source_row_number") <= max_rows_per_file)
 
 
-def _parse_blocks(blocks: list[dict]) -> list[pa.Array]:
-    """The lineage columns and the aligned fields of the records in `blocks`."""
-    parsed = [pa.array(parse_records(block["text"], block["delimiter"]), pa.list_(pa.string())) for block in blocks]
-    records = pa.concat_arrays(parsed)
-    owner = np.repeat(np.arange(len(blocks)), [len(part) for part in parsed])
-    row_numbers = [block["first_row"] + np.arange(len(part)) for block, part in zip(blocks, parsed, strict=True)]
-    columns = [
-        pa.array([block["path"] for block in blocks]).take(owner),
-        pa.array(np.concatenate(row_numbers)),
-        pa.array([block["ano"] for block in blocks], pa.int16()).take(owner),
-    ]
+def _parse_blocks(blocks: list[dict]) -> Iterator[list[pa.Array]]:
+    """Sets of lineage columns and aligned fields that together hold the records of `blocks`."""
+    leftovers = []
+    for block in blocks:
+        numbers = block["first_row"] + np.arange(block["record_count"])
+        if len(block["text"]) < _COLUMNAR_PARSE_BYTES or not block["width"]:
+            leftovers.append({**block, "numbers": numbers})
+            continue
+        table, ragged = parse_columns(block["text"], block["delimiter"], block["width"])
+        absent = pa.nulls(len(table), pa.string())
+        fields = [table[position] if position >= 0 else absent for position in block["positions"]]
+        yield _lineage([{**block, "numbers": np.delete(numbers, list(ragged))}]) + fields
+        if ragged:
+            leftovers.append({**block, "numbers": numbers[list(ragged)], "text": b"\n".join(ragged.values())})
+    if leftovers:
+        yield _lineage(leftovers) + _align_records(leftovers)
+
+
+def _owners(blocks: list[dict]) -> np.ndarray:
+    """For each record of `blocks`, the index of its block."""
+    return np.repeat(np.arange(len(blocks)), [len(block["numbers"]) for block in blocks])
+
+
+def _lineage(blocks: list[dict]) -> list[pa.Array]:
+    paths, numbers, years = ([block[name] for block in blocks] for name in ("path", "numbers", "ano"))
+    owners = _owners(blocks)
+    return [pa.array(paths).take(owners), pa.array(np.concatenate(numbers)), pa.array(years, pa.int16()).take(owners)]
+
+
+def _align_records(blocks: list[dict]) -> list[pa.Array]:
+    """The aligned fields of records of any width, from blocks of any layout."""
+    parsed = [record for block in blocks for record in parse_records(block["text"], block["delimiter"])]
+    records = pa.array(parsed, pa.list_(pa.string()))
     offsets = records.offsets.to_numpy()
     starts, widths = offsets[:-1], np.diff(offsets)
-    for positions in np.array([block["positions"] for block in blocks]).T:
-        position = positions[owner]
-        columns.append(records.values.take(pa.array(starts + position, mask=(position < 0) | (position >= widths))))
-    return columns
+    return [
+        records.values.take(pa.array(starts + position, mask=(position < 0) | (position >= widths)))
+        for position in np.array([block["positions"] for block in blocks])[_owners(blocks)].T
+    ]
 
 
 def _map_archives(archives: DataFrame, describe: Callable[[BinaryIO], Iterator[dict]], ddl: str) -> DataFrame:

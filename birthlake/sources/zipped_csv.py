@@ -18,16 +18,18 @@ from itertools import chain
 from typing import BinaryIO, NamedTuple
 
 import numpy as np
+import pyarrow as pa
+from pyarrow import csv as arrow_csv
 
 ENCODING = "latin-1"
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 512 << 10
 
 # What `zipfile` raises for damaged, encrypted or unsupported content.
 DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, struct.error, EOFError, OSError, RuntimeError, ValueError)
 
 
 class Block(NamedTuple):
-    """Whole records of CSV text. Blank lines may be among them but do not count."""
+    """Whole records of CSV text, each with its line break. Blank lines may be among them but do not count."""
 
     record_count: int
     text: bytes
@@ -63,7 +65,7 @@ def open_member(archive: BinaryIO, block_bytes: int = BLOCK_BYTES, verify: bool
 
     blocks = _cut_blocks(start, stream, delimiter, block_bytes)
     first = next(blocks)
-    header_end = int(_record_ends(first.text + b"\n", delimiter).min(initial=len(first.text)))
+    header_end = _record_ends(first.text, delimiter)[0]
     header = parse_records(first.text[:header_end], delimiter)
     names = [name.strip().upper() for record in header for name in record]
     after_header = Block(first.record_count - len(header), first.text[header_end:])
@@ -76,6 +78,27 @@ def parse_records(text: bytes, delimiter: str) -> list[list[str]]:
     return list(filter(None, csv.reader(io.StringIO(text.decode(ENCODING), newline=""), delimiter=delimiter)))
 
 
+def parse_columns(text: bytes, delimiter: str, width: int) -> tuple[pa.Table, dict[int, bytes]]:
+    """A block's records that have exactly `width` fields as a table, and the text of the others by index.
+
+    It is ten times faster than `parse_records` on a large block, but has a higher fixed cost.
+    """
+    ragged = {}
+
+    def set_aside(row: arrow_csv.InvalidRow) -> str:
+        ragged[row.number - 1] = row.text.encode(ENCODING)
+        return "skip"
+
+    names, utf8 = list(map(str, range(width))), text.decode(ENCODING).encode()
+    table = arrow_csv.read_csv(
+        pa.py_buffer(utf8),
+        arrow_csv.ReadOptions(column_names=names, use_threads=False, block_size=len(utf8) + 1),
+        arrow_csv.ParseOptions(delimiter=delimiter, newlines_in_values=True, invalid_row_handler=set_aside),
+        arrow_csv.ConvertOptions(column_types=dict.fromkeys(names, pa.string()), check_utf8=False),
+    )
+    return table, ragged
+
+
 def first_bad_member(archive: BinaryIO) -> str | None:
     """The first member that does not unpack to its stored checksum. Raises if the archive does not open."""
     package = zipfile.ZipFile(archive)
@@ -94,32 +117,34 @@ def _read_through(package: zipfile.ZipFile, entry: zipfile.ZipInfo) -> None:
 
 
 def _cut_blocks(pending: bytes, stream: BinaryIO, delimiter: str, block_bytes: int) -> Iterator[Block]:
+    def block(text: bytes, ends: np.ndarray) -> Block:
+        return Block(int(np.count_nonzero(np.diff(ends, prepend=-1) > 1)), text[: ends[-1] + 1])
+
     while more := stream.read(max(block_bytes, len(pending))):
         pending += more
-        ends = _record_ends(pending, delimiter)
-        if ends.size:
-            yield Block(int(np.count_nonzero(np.diff(ends, prepend=-1) > 1)), pending[: ends[-1] + 1])
+        if (ends := _record_ends(pending, delimiter)).size:
+            yield block(pending, ends)
             pending = pending[ends[-1] + 1 :]
-    yield Block(len(parse_records(pending, delimiter)), pending)
+    # The last record may lack its line break, and even its closing quote.
+    is_closed = len(pending) in _record_ends(pending + b"\n", delimiter)
+    pending += b"\n" if is_closed else b'"\n'
+    yield block(pending, _record_ends(pending, delimiter))
 
 
 def _record_ends(text: bytes, delimiter: str) -> np.ndarray:
     """The offsets of the line breaks in `text` that lie outside quoted values. `text` starts a record.
 
-    Doubled quotes change nothing. Any other quote that follows a delimiter or a line break either opens or
-    closes a value, and one that follows other text always ends up outside, as a closing or a stray quote.
-    So a line break is inside a value if the former kind occurred an odd number of times since the latter.
+    A run of an even number of quotes changes nothing. An odd run after a delimiter or a line break toggles between
+    outside and inside a value. An odd run after other text resets to outside, as a closing or a stray quote.
+    So a line break is inside a value if there was an odd number of toggles since the last reset.
     """
-
-    def line_breaks(data: np.ndarray) -> np.ndarray:
-        return (data == ord("\n")) | (data == ord("\r"))
-
-    data = np.frombuffer(text.replace(b'""', b""), np.uint8)
-    is_break, is_quote = line_breaks(data), data == ord('"')
-    starts_field = np.concatenate(([True], is_break | (data == ord(delimiter))))[:-1]
-    toggles = np.flatnonzero(is_quote & starts_field)
-    resets = np.concatenate(([-1], np.flatnonzero(is_quote & ~starts_field)))
+    data = np.frombuffer(text, np.uint8)
+    is_break, is_quote = (data == ord("\n")) | (data == ord("\r")), data == ord('"')
     breaks = np.flatnonzero(is_break)
-    last_reset = resets[np.searchsorted(resets, breaks) - 1]
-    outside = (np.searchsorted(toggles, breaks) - np.searchsorted(toggles, last_reset)) % 2 == 0
-    return np.flatnonzero(line_breaks(np.frombuffer(text, np.uint8)))[outside]
+    edges = np.flatnonzero(np.diff(is_quote, prepend=False, append=False))
+    odd_runs = edges[::2][(edges[1::2] - edges[::2]) & 1 == 1]
+    toggles = np.concatenate(([True], is_break | (data == ord(delimiter))))[odd_runs]
+    resets = np.flatnonzero(np.concatenate(([True], ~toggles)))
+    runs_before = np.searchsorted(odd_runs, breaks)
+    since_reset = runs_before - resets[np.searchsorted(resets, runs_before, side="right") - 1]
+    return breaks[since_reset % 2 == 0]

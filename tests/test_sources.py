@@ -6,7 +6,7 @@ import io
 import os
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
@@ -26,7 +26,7 @@ from birthlake.sources.downloads import (
 )
 from birthlake.sources.municipalities import read_payload_files, refresh_list
 from birthlake.sources.revisions import RevisedTable
-from birthlake.sources.zipped_csv import DAMAGE, first_bad_member, open_member, parse_records
+from birthlake.sources.zipped_csv import DAMAGE, first_bad_member, open_member, parse_columns, parse_records
 from birthlake.storage import materialize, store_table
 from tests.awkward_tables import raw_files
 from tests.support import archive_path, assert_same_rows, birth, births, file_table, plan_of, zipped
@@ -43,6 +43,20 @@ def test_blocks_hold_the_records_of_one_sequential_read(text, block_bytes):
     assert all(count == len(records) for count, records in blocks)
 
 
+@settings(max_examples=3000, deadline=None, database=None)
+@given(text=st.text('"";;\n\n\r \0\\é', min_size=1, max_size=40), width=st.integers(1, 3))
+@example(text='"\r', width=2)
+def test_parsing_blocks_by_column_gives_the_records_of_one_sequential_read(text, width):
+    found = []
+    for block in open_member(io.BytesIO(zipped({"a.csv": "HEADER\n" + text}))).blocks:
+        table, ragged = parse_columns(block.text, ";", width)
+        records = [list(row.values()) for row in table.to_pylist()]
+        for index, record in zip(ragged, parse_records(b"\n".join(ragged.values()), ";"), strict=True):
+            records.insert(index, record)
+        found += records
+    assert found == [line for line in csv.reader(io.StringIO(text, newline=""), delimiter=";") if line]
+
+
 @settings(max_examples=2000, deadline=None, database=None)
 @given(changes=st.lists(st.tuples(st.integers(0, 10_000), st.integers(0, 255)), min_size=1, max_size=4))
 def test_any_damage_to_an_archive_is_recognized_as_damage(changes):
@@ -71,6 +85,14 @@ def test_one_large_archive_is_parsed_by_many_tasks_and_keeps_its_numbering(spark
     assert len({row.task for row in rows}) == 8
 
 
+def test_short_and_overlong_lines_in_a_large_block_keep_their_numbers(spark):
+    lines = [[str(number), "é\nx", "third", "surplus"][: number % 7 + 1] for number in range(1, 9001)]
+    text = "N;B;C\r\n" + "".join(";".join(f'"{value}"' for value in line) + "\r\n\r\n" for line in lines)
+    archives = select_archives(file_table(spark, {archive_path(2020): zipped({"a.csv": text})}))
+    records = scan_records(archives, ["C", "OTHER", "N", "B"]).select("source_row_number", "other", "n", "b", "c")
+    assert_same_rows(records.collect(), [(int(line[0]), None, *[*line, None, None][:3]) for line in lines])
+
+
 def test_row_limit_keeps_the_first_records(spark):
     records = scan_records(numbered_archive(spark, 1000), ["N"], max_rows_per_file=250, block_bytes=500)
     assert sorted(int(row.n) for row in records.collect()) == list(range(1, 251))
