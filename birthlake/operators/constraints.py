@@ -124,9 +124,12 @@ def list_violations(rows: DataFrame, rules: Sequence[Rule], *identity: Column) -
     return rows.where(breaks_any(rules)).select(*identity, F.inline(F.array_compact(F.array(*map(finding, rules)))))
 
 
-def key_violations(rows: DataFrame, key: Sequence[str], *details: Column) -> DataFrame:
-    """The keys that repeat or have a null part, with their `row_count` and the aggregates in `details`."""
-    keys = rows.groupBy(*key).agg(F.count("*").alias("row_count"), *details)
+def key_violations(rows: DataFrame, key: Sequence[str], *details: Column, copies: Column | int = 1) -> DataFrame:
+    """The keys that repeat or have a null part, with their `row_count` and the aggregates in `details`.
+
+    For rows that were counted beforehand, `copies` says how many each stands for.
+    """
+    keys = rows.groupBy(*key).agg(F.sum(F.lit(copies)).alias("row_count"), *details)
     return keys.where(" OR ".join(["row_count > 1", *(f"{name} IS NULL" for name in key)]))
 
 

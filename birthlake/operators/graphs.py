@@ -1,11 +1,29 @@
-"""Graph traversals as joins. Each join doubles the distance covered, so long chains cost few passes."""
+"""Graph traversals as joins. Each pass multiplies the distance covered, so long chains cost few passes."""
 
-from pyspark.sql import DataFrame
+import operator
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from birthlake.operators.lookup import Lookup
 from birthlake.storage import materialize
 
+# How many times longer a walk gets in one pass.
+STRIDE = 4
+
+
+def _extend(walks: DataFrame, combine: Callable[[Column, Column], Column]) -> DataFrame:
+    """Lengthen `(node, target, value)` walks by appending the walks that start where they end.
+
+    `combine` merges the values of two consecutive walks, and `changed` says whether that altered a value.
+    """
+    onward, longer = Lookup.growing(walks, "node"), walks.withColumn("before", F.col("value"))
+    for _ in range(STRIDE - 1):
+        longer = onward.attach(longer, "target", target="target", further="value")
+        longer = longer.withColumn("value", combine(F.col("value"), F.col("further")))
+    return materialize(longer.selectExpr("node", "target", "value", "value != before AS changed"))
+
 
 def find_cycles(pointers: DataFrame) -> DataFrame:
     """Follow `(node, target)` pointers, one per node, to the cycle they end in.
@@ -13,19 +31,14 @@ def find_cycles(pointers: DataFrame) -> DataFrame:
     Returns each `node` with `hub`, the least node on its cycle, and `landing`, some node on that cycle.
     Every node on a cycle is the landing of some node.
     """
-    walks = pointers.select("node", "target", F.col("node").alias("least"))
-    landings = None
+    walks, landings = pointers.selectExpr("node", "target", "node AS value"), None
     while True:
-        ahead = Lookup.growing(walks, "node").attach(walks, "target", target="target", next_least="least")
-        improved = (F.col("next_least") < F.col("least")).alias("improved")
-        walks = materialize(ahead.select("node", "target", F.least("least", "next_least").alias("least"), improved))
-        earlier_landings = landings
-        landings, improvements = walks.agg(F.count_distinct("target"), F.count_if("improved")).first()
-        # The set of landings shrinks until only cycles are left, and a walk improves until it has gone around.
-        if landings == earlier_landings and not improvements:
-            break
-    ends = Lookup.growing(walks, "node").attach(walks, "target", hub="least")
-    return ends.select("node", "hub", F.col("target").alias("landing"))
+        walks, earlier_landings = _extend(walks, F.least), landings
+        landings, changes = walks.agg(F.count_distinct("target"), F.count_if("changed")).first()
+        # The set of landings shrinks until only cycles are left, and least nodes change until walks have gone around.
+        if landings == earlier_landings and not changes:
+            ends = Lookup.growing(walks, "node").attach(walks, "target", hub="value")
+            return ends.selectExpr("node", "hub", "target AS landing")
 
 
 def count_hops(pointers: DataFrame, goals: DataFrame) -> DataFrame:
@@ -34,13 +47,11 @@ def count_hops(pointers: DataFrame, goals: DataFrame) -> DataFrame:
     Every path must reach a goal.
     """
     marked = Lookup.growing(goals.distinct(), "node").attach(pointers, "node", goal="node")
-    first_hop = F.col("goal").isNull().cast("int").alias("hops")
-    walks = materialize(marked.select("node", F.coalesce("goal", "target").alias("target"), first_hop))
+    walks = materialize(marked.selectExpr("node", "coalesce(goal, target) AS target", "int(goal IS NULL) AS value"))
     while True:
-        ahead = Lookup.growing(walks, "node").attach(walks, "target", target="target", further="hops")
-        walks = materialize(ahead.withColumn("hops", F.col("hops") + F.col("further")))
-        if walks.where("further > 0").isEmpty():
-            return walks.select("node", "hops")
+        walks = _extend(walks, operator.add)
+        if walks.where("changed").isEmpty():
+            return walks.selectExpr("node", "value AS hops")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

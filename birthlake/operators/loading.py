@@ -48,10 +48,11 @@ def explain_load(
 
     contenders = records.select(*key, F.when(is_valid, F.col("source_zip")).alias("archive"))
     holders = stored.where(years.covers()).select(*key, F.lit(True).alias("is_stored"))
-    claims = (
+    contested = (
         contenders.unionByName(holders, allowMissingColumns=True)
         .groupBy(*key)
-        .agg(F.min("archive").alias("winner"), F.bool_or("is_stored").alias("is_stored"))
+        .agg(F.min("archive").alias("winner"), F.bool_or("is_stored").alias("is_stored"), F.count("*").alias("claims"))
+        .where("claims > 1")
     )
     outcome = (
         F.when(~years.covers(), "out_of_range")
@@ -60,5 +61,5 @@ def explain_load(
         .when(F.col("winner") != F.col("source_zip"), "key_taken")
         .otherwise("inserted")
     )
-    judged = Lookup.growing(claims, *key).attach(records, *key, winner="winner", is_stored="is_stored")
+    judged = Lookup.growing(contested, *key).attach(records, *key, winner="winner", is_stored="is_stored")
     return judged.select(*STAGED_KEY, "ano", "copies", outcome.alias("outcome"), "failed_rules")

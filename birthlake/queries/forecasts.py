@@ -11,7 +11,7 @@ from birthlake.models.sarima import Sarima, search_orders, summarize_fits
 from birthlake.operators import series
 from birthlake.plans.study import forecast_areas, run_comparison
 from birthlake.sources.tables import read_table
-from birthlake.storage import working_folder
+from birthlake.storage import store_table, working_folder
 
 log = logging.getLogger(__name__)
 
@@ -82,8 +82,8 @@ def sarima_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sarima_fit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each series' fitted seasonal ARIMA coefficients, error variance, likelihood and convergence state."""
-    return summarize_fits(_regular(spark, data_dir), Sarima())
+    """Store and return each series' seasonal ARIMA coefficients, error variance, likelihood and convergence state."""
+    return store_table(summarize_fits(_regular(spark, data_dir), Sarima()), working_folder(spark, "fits"))
 
 
 def sarima_order_search(spark: SparkSession, data_dir: str) -> DataFrame:

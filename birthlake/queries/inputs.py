@@ -61,5 +61,5 @@ def fact_load(spark: SparkSession, data_dir: str) -> FactLoad:
     def stored_keys() -> dict[str, Lookup]:
         return foreign_keys(materialize(municipalities(spark, data_dir)), read_table(spark, data_dir, "facilities"))
 
-    _, dimensions = side_by_side(spark, lambda: target.replace(stored), stored_keys)
+    _, dimensions = side_by_side(spark, lambda: target.create_from(stored), stored_keys)
     return FactLoad(target, dimensions, f"{folder}/quarantine")

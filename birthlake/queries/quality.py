@@ -119,14 +119,15 @@ def check_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact keys that staging repeats or the fact table already holds, whose rows a load would skip."""
-    staged = read_table(spark, data_dir, "staged_births").select(*FACT_KEY, "source_zip")
-    stored = read_table(spark, data_dir, "fact_births").select(*FACT_KEY, F.lit(True).alias("is_stored"))
+    staged = read_table(spark, data_dir, "staged_births").groupBy(*FACT_KEY, "source_zip").count()
+    stored = read_table(spark, data_dir, "fact_births").select(*FACT_KEY)
     return constraints.key_violations(
         staged.unionByName(stored, allowMissingColumns=True),
         FACT_KEY,
-        F.count_if(F.col("is_stored").isNull()).alias("staged_rows"),
-        F.count_distinct("source_zip").alias("staged_archives"),
-        F.count("is_stored").alias("fact_rows"),
+        F.zeroifnull(F.sum("count")).alias("staged_rows"),
+        F.count("count").alias("staged_archives"),
+        F.count_if(F.col("count").isNull()).alias("fact_rows"),
+        copies=F.coalesce("count", F.lit(1)),
     ).drop("row_count")
 
 

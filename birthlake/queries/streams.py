@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from birthlake.queries import inputs
 from birthlake.schemas import DERIVED, FACT_KEY
 from birthlake.sources.downloads import from_file_table
-from birthlake.sources.tables import read_table
+from birthlake.sources.tables import read_table, table_path
 from birthlake.storage import working_folder
 from birthlake.streaming.archive_ingest import ArchiveIngest
 from birthlake.streaming.fact_load import start_fact_load
@@ -14,20 +14,16 @@ from birthlake.streaming.monitors import indicator_monitor, quality_monitor
 from birthlake.streaming.running import replay
 
 
-def _arriving(table: DataFrame) -> DataFrame:
-    return replay(table, working_folder(table.sparkSession, "landing"))
-
-
 def stream_archive_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lineage and derived columns of all archives from 2013 on, harmonized as they land."""
     ingest = ArchiveIngest(spark, working_folder(spark, "ingest"), inputs.places(spark, data_dir))
-    ingest.start(from_file_table(_arriving(read_table(spark, data_dir, "raw_files")))).awaitTermination()
+    ingest.start(from_file_table(replay(spark, table_path(data_dir, "raw_files")))).awaitTermination()
     return ingest.harmonized().selectExpr(*DERIVED.names)
 
 
 def stream_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table's keys after loading staged births batch by batch. `is_new` marks the inserted ones."""
-    load, staged = inputs.fact_load(spark, data_dir), _arriving(read_table(spark, data_dir, "staged_births"))
+    load, staged = inputs.fact_load(spark, data_dir), replay(spark, table_path(data_dir, "staged_births"))
     start_fact_load(staged, load, working_folder(spark, "progress")).awaitTermination()
     old = read_table(spark, data_dir, "fact_births").select(*FACT_KEY, F.lit(False).alias("is_new"))
     marked = load.target.read().join(old, list(FACT_KEY), "left").fillna({"is_new": True})
@@ -36,14 +32,16 @@ def stream_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_monthly_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both monthly rates per state, kept current as staged births arrive late and repeated."""
-    monitor = indicator_monitor(_arriving(read_table(spark, data_dir, "staged_births")), working_folder(spark, "rates"))
+    staged = replay(spark, table_path(data_dir, "staged_births"))
+    monitor = indicator_monitor(staged, working_folder(spark, "rates"))
     monitor.start().awaitTermination()
     return monitor.current()
 
 
 def stream_quality_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality counters per archive, kept current as raw records arrive."""
-    records = read_table(spark, data_dir, "raw_births").select("source_zip", "codestab", "dtnasc", "codmunres")
-    monitor = quality_monitor(_arriving(records), inputs.places(spark, data_dir), working_folder(spark, "counters"))
+    counted = ("source_zip", "codestab", "dtnasc", "codmunres")
+    records = replay(spark, table_path(data_dir, "raw_births"), columns=counted)
+    monitor = quality_monitor(records, inputs.places(spark, data_dir), working_folder(spark, "counters"))
     monitor.start().awaitTermination()
     return monitor.current()

@@ -13,13 +13,22 @@ from urllib.parse import quote
 import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from birthlake.operators.ranking import with_position
 from birthlake.schemas import DERIVED, all_text
-from birthlake.sources.zipped_csv import BLOCK_BYTES, DAMAGE, first_bad_member, open_member, parse_columns, parse_records
+from birthlake.sources.zipped_csv import (
+    BLOCK_BYTES,
+    DAMAGE,
+    first_bad_member,
+    open_member,
+    parse_columns,
+    parse_records,
+)
+from birthlake.storage import materialize
 
 # More distinct header names than this mean that files lack their headers; no table should be that wide.
 MAX_COLUMNS = 10_000
@@ -70,40 +79,36 @@ def check_integrity(archives: DataFrame) -> DataFrame:
     return _map_archives(archives, check, _INTEGRITY)
 
 
-def union_of_headers(layouts: DataFrame) -> DataFrame:
-    """One row per header name of the usable `layouts`, numbered by first appearance, with where it occurs."""
-    # Every archive also reports a null name, whose count is the number of archives.
-    names = F.array_append(F.array_distinct("header"), F.lit(None).cast("string"))
-    mentions = layouts.where(F.col("problem").isNull()).select(
-        "ano", "path", F.posexplode(names).alias("offset", "column_name")
-    )
-    columns = mentions.groupBy("column_name").agg(
+def _header_names(layouts: DataFrame) -> DataFrame:
+    """One row per header name, with the `first` place it appears in: year, path and offset in the header."""
+    mentions = layouts.select("ano", "path", F.posexplode(F.array_distinct("header")).alias("offset", "column_name"))
+    return mentions.groupBy("column_name").agg(
         F.min(F.struct("ano", "path", "offset")).alias("first"),
         F.count("*").alias("file_count"),
         F.max("ano").alias("last_year"),
     )
-    in_all_files = F.col("file_count") == F.max("file_count").over(Window.partitionBy())
-    return (
-        columns.withColumn("in_all_files", in_all_files)
-        .where(F.col("column_name").isNotNull())
-        .select(
-            "column_name",
-            F.row_number().over(Window.orderBy("first")).alias("position"),
-            F.col("first.path").alias("first_path"),
-            "file_count",
-            F.col("first.ano").alias("first_year"),
-            "last_year",
-            "in_all_files",
-        )
+
+
+def union_of_headers(layouts: DataFrame) -> DataFrame:
+    """One row per header name of the usable `layouts`, numbered by first appearance, with where it occurs."""
+    usable = materialize(layouts.where(F.col("problem").isNull()))
+    return with_position(_header_names(usable), ["first"], "position").select(
+        "column_name",
+        F.col("position").cast("int"),
+        F.col("first.path").alias("first_path"),
+        "file_count",
+        F.col("first.ano").alias("first_year"),
+        "last_year",
+        (F.col("file_count") == usable.count()).alias("in_all_files"),
     )
 
 
 def resolve_header(layouts: DataFrame) -> list[str]:
     """The union of the layouts' header names in order of first appearance, to plan a scan with."""
-    columns = union_of_headers(layouts).select("position", "column_name").take(MAX_COLUMNS + 1)
+    columns = _header_names(layouts).orderBy("first").take(MAX_COLUMNS + 1)
     if len(columns) > MAX_COLUMNS:
         raise ValueError(f"the archives have more than {MAX_COLUMNS} distinct header names")
-    return [name for _, name in sorted(columns)]
+    return [column.column_name for column in columns]
 
 
 def field_names(header: Sequence[str]) -> list[str]:

@@ -19,9 +19,9 @@ RAW_PREFIX = "data/raw/"
 ARCHIVE_NAME_SETTING = "spark.birthlake.archiveName"
 DEFAULT_ARCHIVE_NAME = "BIRTHS_*_csv.zip"
 
-# A larger file does not travel inside a row, which could not exceed 2 GB anyway. Tasks read it in place.
+# A row is copied several times on its way to a task's Python worker, so larger files are read in place instead.
 INLINE_LIMIT_SETTING = "spark.birthlake.inlineFileLimitBytes"
-DEFAULT_INLINE_LIMIT = 256 << 20
+DEFAULT_INLINE_LIMIT = 16 << 20
 
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 

@@ -4,6 +4,8 @@ import json
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,12 +42,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a checkpoint, a Parquet table can be read by column and tells the planner its true size.
     The table's folder is new, and is removed when the application ends.
     """
-    spark = rows.sparkSession
-    folder = working_folder(spark, "intermediate")
-    rows.write.parquet(folder)
-    file_system, own_folder = _resolve(spark, folder)
+    return _write_intermediate(rows, working_folder(rows.sparkSession, "intermediate"))
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """`materialize` for the length of a block, so that a job which runs for months does not pile up tables."""
+    folder = working_folder(rows.sparkSession, "intermediate")
+    yield _write_intermediate(rows, folder)
+    file_system, own_folder = _resolve(rows.sparkSession, folder)
+    file_system.delete(own_folder, True)
+    file_system.cancelDeleteOnExit(own_folder)
+
+
+def _write_intermediate(rows: DataFrame, new_folder: str) -> DataFrame:
+    rows.write.mode("errorifexists").parquet(new_folder)
+    file_system, own_folder = _resolve(rows.sparkSession, new_folder)
     file_system.deleteOnExit(own_folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(new_folder)
 
 
 def replace_output(rows: DataFrame, path: str, file_format: str = "parquet", **options: Any) -> None:

@@ -1,22 +1,29 @@
 """Feeding and starting streams."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from birthlake.storage import working_folder
+
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ON_DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def replay(table: DataFrame, landing_dir: str, batches: int = 3) -> DataFrame:
-    """A stream that delivers all of a stored table, unchanged, in about `batches` batches. For backfills."""
-    spark = table.sparkSession
-    table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(landing_dir)
-    files = len(spark.read.schema(table.schema).parquet(landing_dir).inputFiles())
-    reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", math.ceil(files / batches))
-    return reader.parquet(landing_dir)
+def replay(spark: SparkSession, path: str, batches: int = 3, columns: Sequence[str] = ("*",)) -> DataFrame:
+    """A stream that delivers all rows of a stored Parquet table in about `batches` batches, for backfills.
+
+    A batch is made of whole files. A table with enough of them is read in place; any other is split into a copy.
+    """
+    table = spark.read.parquet(path).select(*columns)
+    if len(table.inputFiles()) < batches:
+        path = working_folder(spark, "landing")
+        table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(path)
+        table = spark.read.schema(table.schema).parquet(path)
+    files_per_batch = math.ceil(len(table.inputFiles()) / batches)
+    return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
 def start(

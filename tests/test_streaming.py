@@ -10,7 +10,8 @@ from birthlake.schemas import BIRTHS, FACT_KEY
 from birthlake.sources.downloads import stream_folder
 from birthlake.sources.fact_table import FactTable
 from birthlake.sources.revisions import RevisedTable
-from birthlake.sources.tables import read_table
+from birthlake.sources.tables import table_path
+from birthlake.streaming import running
 from birthlake.streaming.archive_ingest import ArchiveIngest
 from birthlake.streaming.fact_load import start_fact_load
 from birthlake.streaming.monitors import indicator_monitor, quality_monitor
@@ -39,6 +40,16 @@ def crash_then_resume(monkeypatch):
     return run
 
 
+@pytest.mark.parametrize("files", [1, 6])
+def test_replay_delivers_every_row_once_in_several_batches(spark, tmp_path, files):
+    spark.range(60, numPartitions=files).write.parquet(f"{tmp_path}/table")
+    batches = []
+    stream = replay(spark, f"{tmp_path}/table")
+    running.start(stream, lambda batch, _: batches.append(batch.collect()), f"{tmp_path}/progress").awaitTermination()
+    assert len(batches) == 3
+    assert sorted(row.id for batch in batches for row in batch) == list(range(60))
+
+
 def test_streamed_load_ends_with_the_keys_of_a_batch_load(spark, data):
     columns = "ano, run_id, source_row_number, {}, source_zip, codmunres_std, sexo, peso_int"
     result = streams.stream_fact_load(spark, data.path)
@@ -53,7 +64,7 @@ def test_streamed_load_ends_with_the_keys_of_a_batch_load(spark, data):
 
 def test_a_replayed_batch_inserts_and_quarantines_nothing_twice(spark, awkward, tmp_path, crash_then_resume):
     load = inputs.fact_load(spark, awkward.path)
-    staged = replay(read_table(spark, awkward.path, "staged_births"), f"{tmp_path}/landing")
+    staged = replay(spark, table_path(awkward.path, "staged_births"))
     crash_then_resume(lambda: start_fact_load(staged, load, f"{tmp_path}/progress"), FactTable, "append")
     awkward.assert_matches(
         load.target.read().select(*FACT_KEY), f"SELECT ano, run_id, source_row_number FROM ({warehouse_sql.LOAD_FACT})"
@@ -65,14 +76,14 @@ def test_a_replayed_batch_inserts_and_quarantines_nothing_twice(spark, awkward,
 
 
 def test_indicators_resume_without_counting_twice(spark, awkward, tmp_path, crash_then_resume):
-    staged = replay(read_table(spark, awkward.path, "staged_births"), f"{tmp_path}/landing", batches=4)
+    staged = replay(spark, table_path(awkward.path, "staged_births"), batches=4)
     monitor = indicator_monitor(staged, f"{tmp_path}/rates")
     crash_then_resume(monitor.start, RevisedTable, "add")
     awkward.assert_matches(monitor.current(), streams_sql.STREAM_MONTHLY_INDICATORS)
 
 
 def test_counters_resume_without_counting_twice(spark, awkward, tmp_path, crash_then_resume):
-    records = replay(read_table(spark, awkward.path, "raw_births"), f"{tmp_path}/landing", batches=4)
+    records = replay(spark, table_path(awkward.path, "raw_births"), batches=4)
     monitor = quality_monitor(records, inputs.places(spark, awkward.path), f"{tmp_path}/counters")
     crash_then_resume(monitor.start, RevisedTable, "add")
     awkward.assert_matches(monitor.current(), streams_sql.STREAM_QUALITY_COUNTERS)
