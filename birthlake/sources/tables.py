@@ -22,16 +22,16 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str, spread_by: Sequence[str] = ()) -> DataFrame:
     """Read an input table.
 
-    Callers with heavy work per row name evenly distributed columns in `spread_by`. A table whose few row groups
-    would leave most cores idle is then repartitioned by them; any other is not shuffled.
+    Callers with heavy work per row name evenly distributed columns in `spread_by`. A table of few row groups is
+    then repartitioned by them if one task would get over twice a core's share. A large table is never shuffled.
     """
     path = table_path(data_dir, name)
     table = spark.read.parquet(path)
     cores = spark.sparkContext.defaultParallelism
     if not spread_by or stored_bytes(spark, path) >= cores * _ROW_GROUP_BYTES:
         return table
-    busy_tasks = table.select(F.spark_partition_id()).distinct().count()
-    return table.repartition(cores, *spread_by) if 2 * busy_tasks < cores else table
+    is_uneven = table.groupBy(F.spark_partition_id()).count().agg(F.max("count") > 2 * F.sum("count") / cores)
+    return table.repartition(cores, *spread_by) if is_uneven.first()[0] else table
 
 
 def literal_table(spark: SparkSession, rows: Sequence[tuple], schema: StructType) -> DataFrame:

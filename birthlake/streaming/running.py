@@ -1,7 +1,8 @@
 """Feeding and starting streams."""
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -37,17 +38,28 @@ def start(
 
     With an interval such as "1 minute" in `every` the query keeps running; without one it stops when it has caught
     up. After a stop the last batch may be handed over again, so `store_batch` must be safe to repeat.
-    `large_state` keeps state in RocksDB instead of on the heap, unless the session has chosen a store itself.
+
+    Unless the session says otherwise, state gets one partition per core, and `large_state` is kept in RocksDB
+    rather than on the heap. Both are fixed when a stream first starts.
     """
+    spark = stream.sparkSession
+    defaults = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    if large_state:
+        defaults[_STATE_STORE_SETTING] = _ON_DISK_STATE
     writer = stream.writeStream.foreachBatch(store_batch).outputMode("update")
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    writer = writer.option("checkpointLocation", checkpoint_dir)
-    settings = stream.sparkSession.conf
-    if not large_state or settings.get(_STATE_STORE_SETTING, None):
-        return writer.start()
     # A query copies the session's settings when it starts.
-    settings.set(_STATE_STORE_SETTING, _ON_DISK_STATE)
+    with _where_unset(spark, defaults):
+        return writer.start(checkpointLocation=checkpoint_dir)
+
+
+@contextmanager
+def _where_unset(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
     try:
-        return writer.start()
+        yield
     finally:
-        settings.unset(_STATE_STORE_SETTING)
+        for name in unset:
+            spark.conf.unset(name)
