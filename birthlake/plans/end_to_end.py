@@ -1,8 +1,10 @@
 """The whole chain in one call: archives, harmonized table, warehouse, exported monthly series."""
 
+import logging
 from datetime import UTC, datetime
 
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 
 from birthlake.operators.staging import narrow, to_staging_types
 from birthlake.plans.concurrency import side_by_side
@@ -13,8 +15,11 @@ from birthlake.plans.warehouse import Warehouse
 from birthlake.registry import STUDY_YEARS, YearRange
 from birthlake.schemas import ARCHIVE_AWARE_KEY
 from birthlake.sources.municipalities import stored_list
+from birthlake.sources.run_log import RunSummary
 from birthlake.storage import exists, write_json
 
+log = logging.getLogger(__name__)
+
 
 def run_all_stages(
     inputs: RawInputs,
@@ -38,9 +43,13 @@ def run_all_stages(
     load = warehouse.loader(years=years, key=ARCHIVE_AWARE_KEY)
     reports = load.run(staged)
 
-    loaded, quarantined = side_by_side(
-        spark, *[table.where(table.run_id == run.run_id).count for table in (load.target.read(), load.quarantined())]
+    of_this_run = F.col("run_id") == run.run_id
+    stored = load.target.read().where(years.covers()).agg(F.count_if(of_this_run), F.count_if(~of_this_run))
+    (loaded, from_other_runs), quarantined = side_by_side(
+        spark, stored.first, load.quarantined().where(of_this_run).count
     )
+    if from_other_runs:
+        log.warning("years %s also hold %d rows of other runs, so births may count twice", years, from_other_runs)
     if loaded + quarantined != run.rows_read:
         raise RuntimeError(f"read {run.rows_read} records, but loaded {loaded} and quarantined {quarantined}")
 
@@ -54,14 +63,16 @@ def _receipt(processed: ProcessedFolder, run_id: str) -> str:
     return f"{processed.log.folder}/loaded_{run_id}.json"
 
 
-def _harmonize_unless_done(inputs: RawInputs, processed: ProcessedFolder, years: YearRange, run_id: str | None):
+def _harmonize_unless_done(
+    inputs: RawInputs, processed: ProcessedFolder, years: YearRange, run_id: str | None
+) -> RunSummary:
     """The logged summary of the run whose table is stored, harmonizing first unless that is the wanted run."""
     last = processed.log.latest().first()
     if last and (last.start_year, last.end_year) == (years.start, years.end):
         if run_id is None and not exists(processed.spark, _receipt(processed, last.run_id)):
             run_id = last.run_id
         if run_id == last.run_id and _is_stored(last, processed):
-            return last
+            return RunSummary(**last.asDict())
     return HarmonizeJob(years, overwrite=True).run(inputs, processed, run_id)
 
 

@@ -19,7 +19,7 @@ from birthlake.storage import working_folder
 
 def file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archives of the study years with their sizes, numbered in the order in which a run reads them."""
-    return list_archives(inputs.files(spark, data_dir), STUDY_YEARS)
+    return list_archives(inputs.file_sizes(spark, data_dir), STUDY_YEARS)
 
 
 def file_layouts(spark: SparkSession, data_dir: str) -> DataFrame:

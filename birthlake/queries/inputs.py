@@ -18,8 +18,13 @@ from birthlake.storage import materialize, working_folder
 
 
 def files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The download folder's files."""
-    return from_file_table(read_table(spark, data_dir, "raw_files"))
+    """The download folder's files, spread over all cores for unpacking."""
+    return from_file_table(read_table(spark, data_dir, "raw_files", spread_by=["path"]))
+
+
+def file_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The download folder's files without their content."""
+    return from_file_table(read_table(spark, data_dir, "raw_files")).select("path", "size_bytes")
 
 
 def raw_inputs(spark: SparkSession, data_dir: str) -> RawInputs:

@@ -40,7 +40,7 @@ def manifest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each file listed in a manifest exists and has the size that the publisher reported."""
     entries = manifest_entries(read_table(spark, data_dir, "download_manifests"))
     probes = read_table(spark, data_dir, "remote_sizes")
-    return reconciliation.audit_downloads(entries, inputs.files(spark, data_dir), probes)
+    return reconciliation.audit_downloads(entries, inputs.file_sizes(spark, data_dir), probes)
 
 
 def manifest_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,10 @@ from pyspark.sql.types import StructType
 
 from birthlake.storage import exists, stored_bytes
 
-# Parquet's usual row group, the smallest part of a file that a task can read.
+# Spark gives a file up to this size to a single task.
+_ONE_SPLIT_BYTES = 4 << 20
+
+# Parquet's usual row group, the smallest part of a larger file that a task can read.
 _ROW_GROUP_BYTES = 128 << 20
 
 
@@ -28,10 +31,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread_by: Sequenc
     path = table_path(data_dir, name)
     table = spark.read.parquet(path)
     cores = spark.sparkContext.defaultParallelism
-    if not spread_by or stored_bytes(spark, path) >= cores * _ROW_GROUP_BYTES:
-        return table
-    is_uneven = table.groupBy(F.spark_partition_id()).count().agg(F.max("count") > 2 * F.sum("count") / cores)
-    return table.repartition(cores, *spread_by) if is_uneven.first()[0] else table
+    if spread_by and _leaves_cores_idle(table, stored_bytes(spark, path), cores):
+        return table.repartition(cores, *spread_by)
+    return table
+
+
+def _leaves_cores_idle(table: DataFrame, size: int, cores: int) -> bool:
+    if size <= _ONE_SPLIT_BYTES:
+        return True
+    if size >= cores * _ROW_GROUP_BYTES:
+        return False
+    rows_per_task = table.groupBy(F.spark_partition_id()).count()
+    return bool(rows_per_task.agg(F.max("count") > 2 * F.sum("count") / cores).first()[0])
 
 
 def literal_table(spark: SparkSession, rows: Sequence[tuple], schema: StructType) -> DataFrame:

@@ -64,18 +64,17 @@ def open_member(archive: BinaryIO, block_bytes: int = BLOCK_BYTES, verify: bool
     delimiter = ";" if first_line.count(b";") >= first_line.count(b",") else ","
 
     blocks = _cut_blocks(start, stream, delimiter, block_bytes)
-    first = next(blocks)
-    header_end = _record_ends(first.text, delimiter)[0]
-    header = parse_records(first.text[:header_end], delimiter)
-    names = [name.strip().upper() for record in header for name in record]
-    after_header = Block(first.record_count - len(header), first.text[header_end:])
-    return Member(entry.filename, delimiter, names, chain([after_header], blocks))
+    first = next(blocks, Block(0, b""))
+    lines = _lines(first.text)
+    names = [name.strip().upper() for name in next(csv.reader(lines, delimiter=delimiter), [])]
+    after_header = Block(first.record_count - bool(names), first.text[lines.tell() :])
+    filled = (block for block in chain([after_header], blocks) if block.record_count)
+    return Member(entry.filename, delimiter, names, filled)
 
 
 def parse_records(text: bytes, delimiter: str) -> list[list[str]]:
     """The fields of each record in `text`, skipping blank lines."""
-    csv.field_size_limit(max(len(text), csv.field_size_limit()))
-    return list(filter(None, csv.reader(io.StringIO(text.decode(ENCODING), newline=""), delimiter=delimiter)))
+    return list(filter(None, csv.reader(_lines(text), delimiter=delimiter)))
 
 
 def parse_columns(text: bytes, delimiter: str, width: int) -> tuple[pa.Table, dict[int, bytes]]:
@@ -110,6 +109,12 @@ def first_bad_member(archive: BinaryIO) -> str | None:
     return None
 
 
+def _lines(text: bytes) -> io.StringIO:
+    """`text` ready for `csv.reader`, which by default refuses very long values."""
+    csv.field_size_limit(max(len(text), csv.field_size_limit()))
+    return io.StringIO(text.decode(ENCODING), newline="")
+
+
 def _read_through(package: zipfile.ZipFile, entry: zipfile.ZipInfo) -> None:
     with package.open(entry) as stream:
         while stream.read(BLOCK_BYTES):
@@ -125,10 +130,11 @@ def _cut_blocks(pending: bytes, stream: BinaryIO, delimiter: str, block_bytes: i
         if (ends := _record_ends(pending, delimiter)).size:
             yield block(pending, ends)
             pending = pending[ends[-1] + 1 :]
-    # The last record may lack its line break, and even its closing quote.
-    is_closed = len(pending) in _record_ends(pending + b"\n", delimiter)
-    pending += b"\n" if is_closed else b'"\n'
-    yield block(pending, _record_ends(pending, delimiter))
+    if pending:
+        # The last record lacks its line break, and maybe even its closing quote.
+        is_closed = len(pending) in _record_ends(pending + b"\n", delimiter)
+        pending += b"\n" if is_closed else b'"\n'
+        yield block(pending, _record_ends(pending, delimiter))
 
 
 def _record_ends(text: bytes, delimiter: str) -> np.ndarray:

@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from itertools import islice
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 # The names that Spark's writers leave in an output folder.
 _WRITTEN_BY_SPARK = re.compile(r"part-.*|ano=.*|_SUCCESS|_temporary|\.spark-staging-.*|\..*\.crc")
 
+# Enough names to tell an output from another folder without walking through a huge table's files.
+_NAMES_TO_CHECK = 5000
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole application runs on this machine."""
@@ -65,10 +69,11 @@ def _write_intermediate(rows: DataFrame, new_folder: str) -> DataFrame:
 def replace_output(rows: DataFrame, path: str, file_format: str = "parquet", **options: Any) -> None:
     """Write `rows` in place of a job's earlier output. This is the only place where the library overwrites a table.
 
-    A path that holds anything but a Spark writer's files is refused, so a mistyped one costs nobody their data.
+    A path that holds other files than a Spark writer's is refused, as it was most likely mistyped.
     """
-    if foreign := [name for name in child_names(rows.sparkSession, path) if not _WRITTEN_BY_SPARK.fullmatch(name)]:
-        raise FileExistsError(f"{path} is not an earlier output, as it holds {foreign[0]}; choose another path")
+    for name in islice(child_names(rows.sparkSession, path), _NAMES_TO_CHECK):
+        if not _WRITTEN_BY_SPARK.fullmatch(name):
+            raise FileExistsError(f"{path} is not an earlier output, as it holds {name}; choose another path")
     rows.write.save(path, file_format, "overwrite", **options)
 
 
@@ -107,12 +112,13 @@ def stored_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(hadoop_path).getLength()
 
 
-def child_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names directly inside `folder`; none if it does not exist."""
+def child_names(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The names directly inside `folder`; none if it does not exist, and its own if it is a file."""
     file_system, hadoop_path = _resolve(spark, folder)
-    if not file_system.exists(hadoop_path):
-        return []
-    return [status.getPath().getName() for status in file_system.listStatus(hadoop_path)]
+    if file_system.exists(hadoop_path):
+        listing = file_system.listStatusIterator(hadoop_path)
+        while listing.hasNext():
+            yield listing.next().getPath().getName()
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
