@@ -1,7 +1,6 @@
 """A logistic model of the risk of low birth weight."""
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,21 +18,44 @@ def examples(births: DataFrame) -> DataFrame:
     return complete.withColumn("low_weight", F.expr(LOW_WEIGHT.condition))
 
 
-def fit_risk(training: DataFrame) -> Column:
+def fit_risk(training: DataFrame, max_passes: int = 60) -> Column:
     """The probability of low weight as a column expression, by unpenalized maximum likelihood.
 
-    The predictors are small integers, so births collapse into a few weighted cells. The optimizer iterates over
-    those, and the births are read only once.
+    The predictors are small integers, so births are read once and collapse into weighted cells. Each step of
+    Newton's method is then one aggregation over the cells. Unlike MLlib's quasi-Newton solver, which stalls at
+    about seven digits, it reaches the optimum to full precision, and in fewer passes.
     """
     cells = materialize(training.groupBy(*PREDICTORS, "low_weight").count())
-    prevalence = cells.agg(F.avg(F.col("low_weight").cast("double"))).first()[0]
-    if prevalence in (None, 0.0, 1.0):
-        return F.lit(0.5 if prevalence is None else prevalence)
-    features = array_to_vector(F.array(*PREDICTORS).cast("array<double>")).alias("features")
-    weighted = cells.select(features, F.col("low_weight").cast("double").alias("label"), "count")
-    model = LogisticRegression(weightCol="count", regParam=0.0, maxIter=500, tol=1e-15).fit(weighted)
-    terms = (float(weight) * F.col(name) for weight, name in zip(model.coefficients, PREDICTORS, strict=True))
-    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
+    inputs = ("1", *PREDICTORS)
+    sums = [
+        "sum(count) AS births",
+        "sum(count * (greatest(logit, 0) + log1p(exp(-abs(logit))) - int(low_weight) * logit)) AS loss",
+        f"array({', '.join(f'sum(count * (int(low_weight) - risk) * {x})' for x in inputs)}) AS gradient",
+        f"array({', '.join(f'sum(count * risk * (1 - risk) * {x} * {z})' for x in inputs for z in inputs)}) AS hessian",
+    ]
+    weights, step, best_loss = np.zeros(len(inputs)), np.zeros(len(inputs)), np.inf
+    for _ in range(max_passes):
+        logit = _logit(weights + step)
+        trial = cells.withColumns({"logit": logit, "risk": _sigmoid(logit)}).selectExpr(*sums).first()
+        if not trial.births:
+            break
+        if trial.loss > best_loss * (1 + 1e-12):
+            step /= 2
+            continue
+        weights, best_loss = weights + step, trial.loss
+        step = np.linalg.lstsq(np.reshape(trial.hessian, (len(inputs), -1)), trial.gradient)[0]
+        if step @ trial.gradient < 1e-14 * trial.births:
+            return _sigmoid(_logit(weights + step))
+    return _sigmoid(_logit(weights))
+
+
+def _logit(weights: np.ndarray) -> Column:
+    intercept, *slopes = weights.tolist()
+    return sum((slope * F.col(name) for slope, name in zip(slopes, PREDICTORS, strict=True)), F.lit(intercept))
+
+
+def _sigmoid(logit: Column) -> Column:
+    return 1 / (1 + F.exp(-logit))
 
 
 def score_year(births: DataFrame, year: int) -> DataFrame:
