@@ -20,9 +20,10 @@ from birthlake.plans.audit import audit
 from birthlake.plans.end_to_end import run_all_stages
 from birthlake.plans.export import export_series, read_exports
 from birthlake.plans.harmonize import HarmonizeJob, ProcessedFolder, RawInputs
+from birthlake.plans.schema_check import broken_constraints
 from birthlake.plans.staging import read_staging_csv, write_harmonized_csv, write_staging_csv
 from birthlake.plans.study import run_comparison
-from birthlake.plans.warehouse import FACT, Warehouse
+from birthlake.plans.warehouse import CATEGORIES, FACILITIES, FACT, MUNICIPALITIES, Warehouse
 from birthlake.queries import analytics, cleaning, forecasts, ingest, quality, streams, warehouse
 from birthlake.registry import FIRST_YEAR, YearRange
 from birthlake.schemas import ARCHIVE_AWARE_KEY
@@ -50,7 +51,8 @@ OPTIONS = {
     "--warehouse": {"required": True, "help": "folder of the star schema"},
     "--series": {"required": True, "help": "folder of the exported monthly series"},
     "--folder": {"required": True, "help": "folder for this job's files"},
-    "--municipalities": {"help": "saved answers of the municipality service; needed until a list is stored"},
+    "--municipalities": {"help": "saved answers of the municipality service"},
+    "--municipality-csv": {"help": "flat list of municipalities, used if no answer is good and no list is stored"},
     "--manifests": {"required": True, "help": "a download manifest, or a folder of them"},
     "--remote-sizes": {"help": "Parquet table of the publisher's sizes: url, probed_at, content_length"},
     "--staging-csv": {"help": "load this staging CSV instead of the harmonized table"},
@@ -74,7 +76,7 @@ OPTIONS = {
 def _harmonize(spark: SparkSession, args: Arguments) -> None:
     """Clean the archives into one harmonized table."""
     job = HarmonizeJob(_years(args), args.overwrite, args.strict, max_rows_per_file=args.max_rows_per_file)
-    inputs = RawInputs.from_folders(spark, args.raw, args.municipalities)
+    inputs = RawInputs.from_folders(spark, args.raw, args.municipalities, args.municipality_csv)
     run = job.run(inputs, ProcessedFolder(spark, args.processed), args.run_id)
     print(f"run {run.run_id}: {run.rows_written} rows from {run.files_processed} archives, {run.files_skipped} skipped")
 
@@ -99,6 +101,12 @@ def _load(spark: SparkSession, args: Arguments) -> None:
         print(*load.run(staged, args.slices), sep="\n")
 
 
+def _check(spark: SparkSession, args: Arguments) -> None:
+    """List the constraints that the warehouse's tables break."""
+    tables = map(_open_warehouse(spark, args).read, (FACT, MUNICIPALITIES, FACILITIES, CATEGORIES))
+    _deliver(broken_constraints(*tables, key=ARCHIVE_AWARE_KEY), args)
+
+
 def _export(spark: SparkSession, args: Arguments) -> None:
     """Export the two monthly indicator views as CSV."""
     export_series(_open_warehouse(spark, args), args.series)
@@ -106,7 +114,7 @@ def _export(spark: SparkSession, args: Arguments) -> None:
 
 def _run(spark: SparkSession, args: Arguments) -> None:
     """Harmonize, load and export in one go, resuming an interrupted run."""
-    inputs = RawInputs.from_folders(spark, args.raw, args.municipalities)
+    inputs = RawInputs.from_folders(spark, args.raw, args.municipalities, args.municipality_csv)
     processed, target = ProcessedFolder(spark, args.processed), Warehouse(spark, args.warehouse)
     print(*run_all_stages(inputs, processed, target, args.series, _years(args), args.run_id), sep="\n")
 
@@ -161,11 +169,12 @@ def _query(spark: SparkSession, args: Arguments) -> None:
 
 
 COMMANDS: dict[Callable[[SparkSession, Arguments], None], str] = {
-    _run: "--raw --municipalities --processed --warehouse --series --start-year --end-year --run-id",
-    _harmonize: "--raw --municipalities --processed --start-year --end-year --run-id --overwrite --strict "
-    "--max-rows-per-file",
+    _run: "--raw --municipalities --municipality-csv --processed --warehouse --series --start-year --end-year --run-id",
+    _harmonize: "--raw --municipalities --municipality-csv --processed --start-year --end-year --run-id "
+    "--overwrite --strict --max-rows-per-file",
     _stage: "--processed --folder --overwrite",
     _load: "--processed --warehouse --staging-csv --start-year --end-year --replace-year --strict --slices",
+    _check: "--warehouse --output",
     _export: "--warehouse --series",
     _audit: "--raw --processed --manifests --remote-sizes --folder --start-year --end-year",
     _watch: "--raw --municipalities --folder",

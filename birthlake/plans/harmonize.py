@@ -18,7 +18,7 @@ from birthlake.schemas import DERIVED
 from birthlake.sources.archives import field_names, inspect_archives, resolve_header, scan_records
 from birthlake.sources.csv_files import write_csv
 from birthlake.sources.downloads import read_folder, select_archives
-from birthlake.sources.municipalities import read_payload_files, refresh_list
+from birthlake.sources.municipalities import read_flat_file, read_payload_files, refresh_list
 from birthlake.sources.run_log import RunLog, RunSummary
 from birthlake.storage import exists, materialize, replace_output, write_json
 
@@ -42,10 +42,13 @@ class RawInputs:
     initial_places: DataFrame | None = None
 
     @classmethod
-    def from_folders(cls, spark: SparkSession, raw_dir: str, municipality_dir: str | None = None) -> "RawInputs":
-        """The inputs in a download folder and a folder of saved answers of the municipality service."""
-        payloads = read_payload_files(spark, municipality_dir) if municipality_dir else None
-        return cls(raw_dir, read_folder(spark, raw_dir), payloads)
+    def from_folders(
+        cls, spark: SparkSession, raw_dir: str, payload_dir: str | None = None, places_csv: str | None = None
+    ) -> "RawInputs":
+        """A download folder, saved answers of the municipality service, and a flat list to fall back on."""
+        payloads = read_payload_files(spark, payload_dir) if payload_dir else None
+        initial_places = read_flat_file(spark, places_csv) if places_csv else None
+        return cls(raw_dir, read_folder(spark, raw_dir), payloads, initial_places)
 
 
 class ProcessedFolder:

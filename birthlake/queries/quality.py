@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from birthlake.operators import constraints, duplicates, fact_profiles, raw_profiles, reconciliation
+from birthlake.operators.dimensions import category_dimension
 from birthlake.operators.harmonize import KEY_FIELDS, clean_fields
 from birthlake.operators.run_comparison import run_differences
 from birthlake.plans.audit import audit, read_headlines
 from birthlake.plans.harmonize import HarmonizeJob, ProcessedFolder, RawInputs
+from birthlake.plans.schema_check import broken_constraints
 from birthlake.queries import inputs
 from birthlake.registry import STUDY_YEARS
 from birthlake.schemas import FACT_KEY
@@ -137,6 +139,12 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return constraints.orphan_codes(staged, inputs.dimension_keys(spark, data_dir))
 
 
+def check_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The key, foreign-key and value constraints that the fact table and its dimensions break, with row counts."""
+    births, facilities = (read_table(spark, data_dir, name) for name in ("fact_births", "facilities"))
+    return broken_constraints(births, inputs.municipalities(spark, data_dir), facilities, category_dimension(spark))
+
+
 def compare_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged records that differ between the two latest runs over the same archive."""
     return run_differences(read_table(spark, data_dir, "staged_births"))

@@ -186,20 +186,51 @@ GROUP BY ALL
 HAVING count(*) > 1
 """
 
+_ORPHANS = {
+    column: f"{column} IS NOT NULL AND {column} NOT IN ({known})"
+    for column, known in [
+        ("codmunnasc_std", "SELECT ibge6 FROM municipality_cache WHERE ibge6 <> ''"),
+        ("codmunres_std", "SELECT ibge6 FROM municipality_cache WHERE ibge6 <> ''"),
+        ("codestab_std", "SELECT cod_estabelecimento FROM facilities"),
+    ]
+}
+
 CHECK_FOREIGN_KEYS = " UNION ALL ".join(
     f"""
     SELECT '{column}' AS column_name, {column} AS code, count(*) AS row_count,
            min(ano) AS first_year, max(ano) AS last_year
-    FROM staged_births WHERE {column} IS NOT NULL AND {column} NOT IN ({known})
+    FROM staged_births WHERE {is_orphan}
     GROUP BY {column}
     """
-    for column, known in [
-        ("codmunnasc_std", "SELECT ibge6 FROM municipality_cache WHERE ibge6 <> ''"),
-        ("codmunres_std", "SELECT ibge6 FROM municipality_cache WHERE ibge6 <> ''"),
-        ("codestab_std", "SELECT cod_estabelecimento FROM facilities"),
+    for column, is_orphan in _ORPHANS.items()
+)
+
+_PROBLEMS = {
+    **dict.fromkeys(VIOLATIONS, "range"),
+    **dict.fromkeys(["codmunnasc_std", "codmunres_std", "codmunnasc_uf", "codmunres_uf", "codestab_std"], "format"),
+    **dict.fromkeys(["codestab_valid", "sexo", "racacor", "parto", "gestacao"], "domain"),
+    **dict.fromkeys(["run_id", "source_zip", "sexo_desc", "racacor_desc", "parto_desc", "consultas"], "length"),
+}
+
+_FACT_FINDINGS = " UNION ALL ".join(
+    f"SELECT 'fato_nascimentos', '{column}', '{problem}' FROM fact_births WHERE {test}"
+    for column, problem, test in [
+        *((column, _PROBLEMS[column], broken) for column, broken in VIOLATIONS.items()),
+        *((column, "orphan", is_orphan) for column, is_orphan in _ORPHANS.items()),
     ]
 )
 
+# The input tables have unique keys and no null in a required column, so those checks find nothing in them.
+CHECK_WAREHOUSE = f"""
+SELECT table_name, column_name, problem, count(*) AS row_count
+FROM (
+    SELECT if(dimension = 'facility', 'dim_estabelecimento', 'dim_municipio_ibge') AS table_name, column_name, problem
+    FROM ({CHECK_DIMENSIONS})
+    UNION ALL {_FACT_FINDINGS}
+)
+GROUP BY ALL
+"""
+
 _CHANGED_COLUMNS = ", ".join(
     f"CASE WHEN earlier.{column} IS DISTINCT FROM later.{column} THEN '{column}' END"
     for column in [*VIOLATIONS, "dtnasc_iso"]

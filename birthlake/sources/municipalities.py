@@ -10,6 +10,7 @@ from pyspark.sql.types import StringType
 
 from birthlake.functions.documents import parse_document
 from birthlake.schemas import MUNICIPALITY_LIST
+from birthlake.sources.csv_files import read_csv_as_text
 from birthlake.sources.revisions import RevisedTable
 
 _PLACES = """array<struct<
@@ -59,6 +60,12 @@ def read_payload_files(spark: SparkSession, path: str) -> DataFrame:
     return files.select(fetch_id.alias("fetch_id"), F.col("content").alias("body"))
 
 
+def read_flat_file(spark: SparkSession, path: str) -> DataFrame:
+    """An edition kept as one CSV file with the list's six text columns, in the layout of the stored list."""
+    # The reader never splits a file, so the ids follow its lines.
+    return from_flat_file(read_csv_as_text(spark, path).withColumn("line_no", F.monotonically_increasing_id() + 1))
+
+
 def from_flat_file(lines: DataFrame) -> DataFrame:
     """An edition kept as flat lines numbered by `line_no`, in the layout of the stored list."""
     edition = lines.withColumns({"position": F.col("line_no"), "fetch_id": F.lit(None).cast("bigint")})

@@ -95,6 +95,13 @@ def test_columns_rules_and_a_row_limit_can_be_chosen(raw, processed):
     )
 
 
+def test_a_flat_list_stands_in_for_the_municipality_service(spark, root, processed):
+    lines = ["ibge7,ibge6,municipio,uf,mesorregiao,microrregiao", "3509502,350950,Old,RJ,,", "3509502,350950,New,SP,,"]
+    (root / "places.csv").write_text("\r\n".join(lines))
+    HarmonizeJob().run(RawInputs.from_folders(spark, f"{root}/raw", places_csv=f"{root}/places.csv"), processed)
+    assert processed.read().select("codmunres_nome", "codmunres_uf").dropna().collect() == [("New", "SP")]
+
+
 def test_a_range_with_only_unusable_archives_gives_an_empty_table(spark, root, processed):
     (root / "raw/2022").mkdir()
     (root / "raw/2022/BIRTHS_a_csv.zip").write_bytes(b"not an archive")
@@ -198,6 +205,8 @@ def test_the_command_line_runs_each_stage(spark, root, typical, capsys):
     assert "Campinas" in run(
         "sql --warehouse @w", "SELECT municipio_nome FROM vw_nascimentos_pesquisa JOIN dim_municipio_ibge USING (uf)"
     )
+    run("check --warehouse @w --output @findings")
+    assert spark.read.parquet(f"{root}/findings").count() == 0
     run("export --warehouse @w --series @series")
     assert "too_short" in run("forecast --series @series --model lstm")
     assert "ARIMA" in run("compare --series @series --folder @study --cutoff 2019-12-01")

@@ -14,10 +14,11 @@ from birthlake.operators.dimensions import category_dimension
 from birthlake.operators.indicators import monthly_rate
 from birthlake.plans.load import ConstraintViolationError, FactLoad, YearReport
 from birthlake.plans.monthly_table import MonthlyTable
+from birthlake.plans.schema_check import broken_constraints
 from birthlake.plans.warehouse import FACILITIES, FACT, Warehouse
 from birthlake.queries import inputs, warehouse_sql
 from birthlake.registry import INDICATORS, PRETERM, YearRange
-from birthlake.schemas import ARCHIVE_AWARE_KEY
+from birthlake.schemas import ARCHIVE_AWARE_KEY, DIM_FACILITY, DIM_MUNICIPALITY
 from birthlake.sources.fact_table import FactTable
 from birthlake.sources.tables import read_table
 from tests.support import assert_same_rows, birth, births
@@ -161,6 +162,22 @@ def test_the_key_check_serves_dimensions_and_reports_null_keys(spark):
     assert_same_rows(key_violations(codes, ["code"]).collect(), [("a", 2), (None, 1)])
 
 
+def test_the_schema_check_finds_repeated_and_null_keys_in_every_table(spark):
+    places = spark.createDataFrame([("350950", None, "Campinas", "SP", None, None)] * 2, DIM_MUNICIPALITY)
+    facilities = spark.createDataFrame([(None, 1)], DIM_FACILITY)
+    stored = births(spark, [birth(1, codmunres_std="350950"), birth(1, codestab_std="0000123"), birth(None)])
+    assert_same_rows(
+        broken_constraints(stored, places, facilities, category_dimension(spark)).collect(),
+        [
+            ("dim_municipio_ibge", "cod_municipio_ibge6", "key", 2),
+            ("dim_estabelecimento", "cod_estabelecimento", "key", 1),
+            ("fato_nascimentos", "ano, run_id, source_row_number", "key", 3),
+            ("fato_nascimentos", "source_row_number", "null", 1),
+            ("fato_nascimentos", "codestab_std", "orphan", 1),
+        ],
+    )
+
+
 def test_the_monthly_table_records_only_touched_months_and_follows_a_replaced_year(spark, load, tmp_path):
     january, february, march = (date(2020, number, 1) for number in (1, 2, 3))
     monthly = MonthlyTable(load.target, str(tmp_path / "monthly"))
