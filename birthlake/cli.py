@@ -32,6 +32,7 @@ from birthlake.sources.database import configured_table
 from birthlake.sources.downloads import stream_folder
 from birthlake.sources.manifests import read_manifest_files
 from birthlake.sources.municipalities import read_payload_files, refresh_list, stored_list
+from birthlake.storage import materialize
 from birthlake.streaming.archive_ingest import ArchiveIngest
 
 Arguments = argparse.Namespace
@@ -103,13 +104,13 @@ def _load(spark: SparkSession, args: Arguments) -> None:
 
 def _check(spark: SparkSession, args: Arguments) -> None:
     """List the constraints that the warehouse's tables break."""
-    tables = map(_open_warehouse(spark, args).read, (FACT, MUNICIPALITIES, FACILITIES, CATEGORIES))
+    tables = map(Warehouse(spark, args.warehouse).open().read, (FACT, MUNICIPALITIES, FACILITIES, CATEGORIES))
     _deliver(broken_constraints(*tables, key=ARCHIVE_AWARE_KEY), args)
 
 
 def _export(spark: SparkSession, args: Arguments) -> None:
     """Export the two monthly indicator views as CSV."""
-    export_series(_open_warehouse(spark, args), args.series)
+    export_series(Warehouse(spark, args.warehouse).open(), args.series)
 
 
 def _run(spark: SparkSession, args: Arguments) -> None:
@@ -146,18 +147,19 @@ def _publish(spark: SparkSession, args: Arguments) -> None:
 
 def _forecast(spark: SparkSession, args: Arguments) -> None:
     """Forecast the exported series 1, 3 and 6 months ahead."""
-    series = regularize(read_exports(spark, args.series), key=["indicador"])
-    _deliver(forecasting.forecast(series, MODELS[args.model](), key=["indicador"]), args)
+    series = regularize(_exported_months(spark, args), key=["indicador"])
+    ahead = forecasting.forecast(series, MODELS[args.model](), key=["indicador"])
+    _deliver(materialize(ahead).orderBy("indicador", "horizon", "step"), args)
 
 
 def _compare(spark: SparkSession, args: Arguments) -> None:
     """Backtest both models on the exported series."""
-    _deliver(run_comparison(read_exports(spark, args.series), args.folder, key=["indicador"], cutoff=args.cutoff), args)
+    _deliver(run_comparison(_exported_months(spark, args), args.folder, key=["indicador"], cutoff=args.cutoff), args)
 
 
 def _sql(spark: SparkSession, args: Arguments) -> None:
     """Query the warehouse's tables and views by name."""
-    opened = _open_warehouse(spark, args)
+    opened = Warehouse(spark, args.warehouse).open()
     register_research_view(opened.read(FACT))
     spark.catalog.setCurrentDatabase(opened.name)
     _deliver(spark.sql(args.statement), args)
@@ -179,8 +181,8 @@ COMMANDS: dict[Callable[[SparkSession, Arguments], None], str] = {
     _audit: "--raw --processed --manifests --remote-sizes --folder --start-year --end-year",
     _watch: "--raw --municipalities --folder",
     _publish: "--warehouse",
-    _forecast: "--series --model --output",
-    _compare: "--series --folder --cutoff --output",
+    _forecast: "--series --model --start-year --end-year --output",
+    _compare: "--series --folder --cutoff --start-year --end-year --output",
     _sql: "--warehouse statement --output",
     _query: "name --data --output",
 }
@@ -190,8 +192,9 @@ def _years(args: Arguments) -> YearRange:
     return YearRange(FIRST_YEAR if args.start_year is None else args.start_year, args.end_year)
 
 
-def _open_warehouse(spark: SparkSession, args: Arguments) -> Warehouse:
-    return Warehouse(spark, args.warehouse).open()
+def _exported_months(spark: SparkSession, args: Arguments) -> DataFrame:
+    """The exported series within the chosen years. One mistyped birth year would otherwise stretch them by decades."""
+    return read_exports(spark, args.series).where(_years(args).covers())
 
 
 def _deliver(result: DataFrame, args: Arguments) -> None:

@@ -5,16 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from birthlake.functions.parsing import day_month_year, facility_code, municipality_code
+from birthlake.functions.categories import restrict_domain
+from birthlake.functions.parsing import bounded_int, day_month_year, facility_code, municipality_code
 from birthlake.functions.text import clean_text, is_blank, quoted
-from birthlake.operators.harmonize import (
-    KEY_FIELDS,
-    clean_fields,
-    parsed_birth_date,
-    parsed_measures,
-    standard_facility,
-    standard_municipalities,
-)
+from birthlake.operators.harmonize import KEY_FIELDS, clean_fields, parsed_birth_date, parsed_measures
 from birthlake.operators.lookup import Lookup
 from birthlake.operators.tally import tally
 from birthlake.registry import CODEBOOK, LABELLED_FIELDS, MEASURES, MUNICIPALITY_FIELDS, RAW_FIELDS
@@ -89,19 +83,30 @@ def parsing_losses(harmonized: DataFrame) -> DataFrame:
 
 
 def unusable_values(records: DataFrame) -> DataFrame:
-    """The cleaned values that parse to nothing or have no label, with how often and in which years they occur."""
-    derived = {**parsed_birth_date(), **parsed_measures(), **standard_municipalities(), **standard_facility()}
-    targets = {**PARSED_FIELDS, **{name: f"{name}_std" for name in (*MUNICIPALITY_FIELDS, "codestab")}}
-    is_rejected = {name: derived[target].isNull() for name, target in targets.items()}
-    is_rejected.update({name: ~F.col(name).isin(*CODEBOOK[name]) for name in LABELLED_FIELDS})
-
-    rejected = [F.when(condition, F.col(name)).alias(name) for name, condition in is_rejected.items()]
-    values = clean_fields(records, KEY_FIELDS).select("ano", *rejected).unpivot("ano", None, "field", "raw_value")
-    return (
-        values.where(F.col("raw_value").isNotNull())
-        .groupBy("field", "raw_value")
-        .agg(F.count("*").alias("row_count"), F.min("ano").alias("first_year"), F.max("ano").alias("last_year"))
+    """The cleaned values that parse to nothing or have no label, with how often and in which years they occur.
+
+    Raw values are counted first, so each is cleaned and parsed once however many records hold it.
+    """
+    values = records.unpivot("ano", list(KEY_FIELDS), "field", "raw_value")
+    counted = values.groupBy("field", "raw_value").agg(
+        F.count("*").alias("rows"), F.min("ano").alias("first"), F.max("ano").alias("last")
+    )
+    value = F.col("raw_value")
+    parsed = {
+        "dtnasc": day_month_year(value),
+        "codestab": facility_code(value),
+        **{name: municipality_code(value) for name in MUNICIPALITY_FIELDS},
+        **{name: bounded_int(value, *measure) for name, measure in MEASURES.items()},
+        **{name: restrict_domain(value, CODEBOOK[name]) for name in LABELLED_FIELDS},
+    }
+    is_rejected = F.coalesce(*[F.when(F.col("field") == name, result.isNull()) for name, result in parsed.items()])
+    # The test sits inside an aggregate because Spark would push a plain filter back down to every record.
+    totals = counted.withColumn("raw_value", clean_text(value)).groupBy("field", "raw_value").agg(
+        F.sum(F.when(is_rejected & value.isNotNull(), F.col("rows"))).alias("row_count"),
+        F.min("first").alias("first_year"),
+        F.max("last").alias("last_year"),
     )
+    return totals.where(F.col("row_count").isNotNull())
 
 
 def archive_counters(records: DataFrame, places: Lookup) -> DataFrame:

@@ -79,7 +79,7 @@ def missing_before_after(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw values that the cleaning rules throw away or cannot label, and how often they occur."""
-    return raw_profiles.unusable_values(inputs.spread_records(spark, data_dir))
+    return raw_profiles.unusable_values(read_table(spark, data_dir, "raw_births"))
 
 
 def approx_distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ SETTINGS = {
     # Joins that are too large to broadcast count on adaptive execution to split their hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # The JVM never compiles a method above 8000 bytes, which a fused stage over 91 columns exceeds.
+    # The JVM never compiles a method above 8000 bytes, so a larger fused stage is faster in pieces.
     "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 

@@ -208,7 +208,7 @@ def test_the_command_line_runs_each_stage(spark, root, typical, capsys):
     run("check --warehouse @w --output @findings")
     assert spark.read.parquet(f"{root}/findings").count() == 0
     run("export --warehouse @w --series @series")
-    assert "too_short" in run("forecast --series @series --model lstm")
+    assert "1   |2020-01-01|too_short" in run("forecast --series @series --model lstm --end-year 2019")
     assert "ARIMA" in run("compare --series @series --folder @study --cutoff 2019-12-01")
     run("query top_facilities --output @top --data", typical.path)
     assert spark.read.parquet(f"{root}/top").count() == 50
