@@ -1,6 +1,7 @@
 """The main job: yearly zipped CSV archives in, one cleaned, enriched and traceable table out."""
 
 import logging
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
@@ -91,6 +92,8 @@ class HarmonizeJob:
         """Write the table, its column list, the codebook and the skipped archives. Only success is logged."""
         spark, started_at = output.spark, datetime.now(UTC)
         run_id = run_id or run_stamp(started_at)
+        if not re.fullmatch(r"[\w-]{1,16}", run_id, re.ASCII):
+            raise ValueError(f"a run id is up to 16 letters, digits, underscores or hyphens, got {run_id!r}")
         if not self.overwrite and exists(spark, output.table):
             raise FileExistsError(f"{output.table} exists; ask to overwrite it")
 

@@ -9,7 +9,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from birthlake.operators.ranking import first_per_key
 from birthlake.sources.tables import literal_table
-from birthlake.storage import child_names, replace_output, write_text
+from birthlake.storage import child_names, exists, replace_output, write_text
 
 
 @dataclass(frozen=True)
@@ -26,9 +26,13 @@ class RevisedTable:
         return sorted(int(name) for name in child_names(self.spark, f"{self.path}/_complete") if name.isdigit())
 
     def add(self, rows: DataFrame, revision: int | None = None) -> None:
-        """Store `rows` as the next revision, or as the given one when a stream replays a batch."""
+        """Store `rows` as the given revision, by default the next. A complete revision is never rewritten."""
         if revision is None:
             revision = max(self.revisions(), default=-1) + 1
+        elif exists(self.spark, f"{self.path}/_complete/{revision}"):
+            # A stream that replays a batch must still compute it, or its state would fall behind.
+            rows.write.format("noop").mode("append").save()
+            return
         replace_output(rows.selectExpr(*self.schema.names), f"{self.path}/revision={revision}")
         write_text(self.spark, f"{self.path}/_complete/{revision}", "")
 

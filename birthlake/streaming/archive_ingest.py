@@ -21,7 +21,7 @@ class ArchiveIngest:
     """Keeps a harmonized table, a list of unusable archives and the stream's progress under `folder`.
 
     Layouts to come are unknown, so records are aligned to the registry's 68 known fields. Each batch is one
-    revision of the table, stamped with its own run id, and a replayed batch replaces its earlier attempt.
+    revision of the table, stamped with its own run id, so a replayed batch is stored only once.
     """
 
     def __init__(self, spark: SparkSession, folder: str, places: Lookup):

@@ -81,6 +81,8 @@ def test_failed_runs_log_nothing_and_keep_the_table(raw, processed):
     ]:
         with pytest.raises(error):
             job.run(raw, processed)
+    with pytest.raises(ValueError, match="run id"):
+        HarmonizeJob(overwrite=True).run(raw, processed, run_id="../elsewhere")
     assert processed.log.history().count() == 1
     assert processed.read().count() == 2
 
