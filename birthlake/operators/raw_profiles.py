@@ -128,10 +128,12 @@ def distinct_estimates(records: DataFrame, fields: Sequence[str] = RAW_FIELDS) -
     """
 
     def line(name: str) -> dict[str, Column | str]:
-        estimate = F.hll_sketch_estimate(F.hll_sketch_agg(quoted(name), _DISTINCT_SKETCH_BITS))
-        return {"field": name, "filled_count": F.count(quoted(name)), "distinct_estimate": estimate}
+        sketch = F.hll_sketch_agg(quoted(name), _DISTINCT_SKETCH_BITS)
+        return {"field": name, "sketch": sketch, "filled": F.count(quoted(name))}
 
-    return tally(clean_fields(records, fields), map(line, fields), by=["ano"])
+    sketches = tally(_cleaned_in_groups(records, fields), map(line, fields), by=["ano", "_group"])
+    estimate = F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_estimate")
+    return sketches.groupBy("ano", "field").agg(F.sum("filled").alias("filled_count"), estimate)
 
 
 def dominant_values(records: DataFrame, fields: Sequence[str] = RAW_FIELDS, share: float = 0.0075) -> DataFrame:
@@ -141,8 +143,7 @@ def dominant_values(records: DataFrame, fields: Sequence[str] = RAW_FIELDS, shar
         sketch = F.expr(f"approx_top_k_accumulate({quoted(name)}, {_TRACKED_VALUES})")
         return {"field": name, "sketch": sketch, "rows": F.count("*")}
 
-    cleaned = clean_fields(records, fields).withColumn("_group", F.pmod(F.spark_partition_id(), F.lit(_MERGE_GROUPS)))
-    sketches = tally(cleaned, map(line, fields), by=["_group"])
+    sketches = tally(_cleaned_in_groups(records, fields), map(line, fields), by=["_group"])
     leaders = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {_TRACKED_VALUES}), {_TRACKED_VALUES})")
     return (
         sketches.groupBy("field")
@@ -151,3 +152,8 @@ def dominant_values(records: DataFrame, fields: Sequence[str] = RAW_FIELDS, shar
         .where(F.col("raw_value").isNotNull() & (F.col("count_estimate") >= F.col("rows") * share))
         .drop("rows")
     )
+
+
+def _cleaned_in_groups(records: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """All records cleaned, each with the `_group` in which its task's sketches are merged first."""
+    return clean_fields(records, fields).withColumn("_group", F.pmod(F.spark_partition_id(), F.lit(_MERGE_GROUPS)))

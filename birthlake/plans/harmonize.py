@@ -25,8 +25,8 @@ from birthlake.storage import exists, materialize, replace_output, write_json
 
 log = logging.getLogger(__name__)
 
-# With fewer records per core than this, sizing tasks by their few bytes would leave cores idle.
-_SMALL_TASK_ROWS = 100_000
+# A minute or two of work, and a Parquet file of about 60 MB.
+_RECORDS_PER_TASK = 1_000_000
 
 
 class UnusableArchiveError(ValueError):
@@ -105,7 +105,7 @@ class HarmonizeJob:
         (layouts, found, header), places = side_by_side(spark, lambda: self._inspect(archives), refresh_places)
 
         cores = spark.sparkContext.defaultParallelism
-        tasks = cores if found.records < cores * _SMALL_TASK_ROWS else None
+        tasks = cores * (1 + found.records // (cores * _RECORDS_PER_TASK))
         records = scan_records(archives, header, self.max_rows_per_file, tasks=tasks)
         table = harmonize(records, places, run_id, field_names(header), self.rules)
         replace_output(table, output.table)

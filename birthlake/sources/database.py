@@ -1,5 +1,6 @@
 """Exchange of the fact table with an external relational database over JDBC."""
 
+import logging
 import os
 from collections.abc import Mapping
 from dataclasses import dataclass, field
@@ -13,6 +14,8 @@ from pyspark.sql import functions as F
 from birthlake.schemas import BIRTHS, FACT_KEY
 from birthlake.storage import is_local, make_folder, qualified, working_folder
 
+log = logging.getLogger(__name__)
+
 URL_SETTING = "spark.birthlake.jdbc.url"
 USER_SETTING = "spark.birthlake.jdbc.user"
 TABLE_SETTING = "spark.birthlake.jdbc.table"
@@ -56,6 +59,7 @@ class ExternalFactTable:
             except (Py4JJavaError, PySparkException):
                 if not attempts_left:
                     raise
+                log.warning("publishing to %s failed; sending the missing rows again", self.table)
 
     def read(self) -> DataFrame:
         """The table, over parallel connections. Column selections and filters are pushed to the database."""
