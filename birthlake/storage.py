@@ -6,7 +6,6 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from itertools import islice
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,13 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 # The names that Spark's writers leave in an output folder.
 _WRITTEN_BY_SPARK = re.compile(r"part-.*|ano=.*|_SUCCESS|_temporary|\.spark-staging-.*|\..*\.crc")
 
-# Enough names to tell an output from another folder without walking through a huge table's files.
-_NAMES_TO_CHECK = 5000
-
 
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole application runs on this machine."""
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -46,24 +42,51 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a checkpoint, a Parquet table can be read by column and tells the planner its true size.
     The table's folder is new, and is removed when the application ends.
     """
-    return _write_intermediate(rows, working_folder(rows.sparkSession, "intermediate"))
+    return Intermediates(rows.sparkSession).add(rows)
 
 
 @contextmanager
 def materialized(rows: DataFrame) -> Iterator[DataFrame]:
     """`materialize` for the length of a block, so that a job which runs for months does not pile up tables."""
-    folder = working_folder(rows.sparkSession, "intermediate")
-    yield _write_intermediate(rows, folder)
-    file_system, own_folder = _resolve(rows.sparkSession, folder)
-    file_system.delete(own_folder, True)
-    file_system.cancelDeleteOnExit(own_folder)
+    with Intermediates(rows.sparkSession) as stored:
+        yield stored.add(rows)
+
+
+class Intermediates:
+    """Materialized tables that are released together: on leaving a `with` block, or when a newer one supersedes them.
+
+    Only the new, uniquely named folders that `add` itself made are ever removed.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark, self._folders = spark, []
+
+    def __enter__(self) -> "Intermediates":
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._release(keep=0)
+
+    def add(self, rows: DataFrame) -> DataFrame:
+        """`materialize` the rows."""
+        folder = working_folder(self._spark, "intermediate")
+        rows.write.mode("errorifexists").parquet(folder)
+        self._folders.append(folder)
+        file_system, own_folder = _resolve(self._spark, folder)
+        file_system.deleteOnExit(own_folder)
+        return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Store the next state of an iteration and release the earlier ones."""
+        state = self.add(rows)
+        self._release(keep=1)
+        return state
 
-def _write_intermediate(rows: DataFrame, new_folder: str) -> DataFrame:
-    rows.write.mode("errorifexists").parquet(new_folder)
-    file_system, own_folder = _resolve(rows.sparkSession, new_folder)
-    file_system.deleteOnExit(own_folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(new_folder)
+    def _release(self, keep: int) -> None:
+        while len(self._folders) > keep:
+            file_system, own_folder = _resolve(self._spark, self._folders.pop(0))
+            file_system.delete(own_folder, True)
+            file_system.cancelDeleteOnExit(own_folder)
 
 
 def replace_output(rows: DataFrame, path: str, file_format: str = "parquet", **options: Any) -> None:
@@ -71,7 +94,7 @@ def replace_output(rows: DataFrame, path: str, file_format: str = "parquet", **o
 
     A path that holds other files than a Spark writer's is refused, as it was most likely mistyped.
     """
-    for name in islice(child_names(rows.sparkSession, path), _NAMES_TO_CHECK):
+    for name in child_names(rows.sparkSession, path):
         if not _WRITTEN_BY_SPARK.fullmatch(name):
             raise FileExistsError(f"{path} is not an earlier output, as it holds {name}; choose another path")
     rows.write.save(path, file_format, "overwrite", **options)
