@@ -3,18 +3,28 @@
 They read `documents` (doc_id, text, lang, source), `pages` (page_id, url, html) and `embeddings` (vec_id, embedding).
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from birthlake.llm import pii, warc
 from birthlake.llm.language import LanguageIdentifier
+from birthlake.llm.mixing import cyclic_weights, mix_sources
 from birthlake.llm.near_duplicates import near_duplicate_classes
+from birthlake.llm.neighbours import GraphIndex
 from birthlake.llm.packing import pack
 from birthlake.llm.shingles import Similarity
+from birthlake.llm.token_counts import with_token_counts
 from birthlake.llm.tokens import tokenizer_file
-from birthlake.sources.tables import read_table
+from birthlake.llm.top_k import exact_top_k, quantized_terms
+from birthlake.llm.url_filters import ALLOW, BLOCK, SPAM_PATTERNS, judge_urls
+from birthlake.sources.tables import literal_table, read_table
+from birthlake.storage import working_folder
 
-PACKING_TOKENIZER = "word_bpe_49k.json"
-END_OF_DOCUMENT = 1
+PACKING_TOKENIZER, END_OF_DOCUMENT = "word_bpe_49k.json", 1
+COUNTING_MODEL = "piece_bpe_32k.model"
+SOURCE_WEIGHTS = (1, 2, 3)
+SITE_RULES = {"org/": ALLOW, "example.org/es/": BLOCK, "example.org/en/1": BLOCK, "com/fr/": ALLOW, "com/de/": BLOCK}
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,6 +39,82 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_classes(read_table(spark, data_dir, "documents"), Similarity(threshold=0.85))
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's verdict under the site `rule` that fits it. Without one, spam hosts are blocked and others allowed.
+
+    `pattern` is whichever site rule or spam pattern decided.
+    """
+    listed = [(*rule, 1) for rule in SITE_RULES.items()] + [(pattern, BLOCK, 0) for pattern in SPAM_PATTERNS]
+    rules = literal_table(spark, listed, StructType.fromDDL("pattern string, verdict string, priority int"))
+    judged = judge_urls(read_table(spark, data_dir, "pages"), rules)
+    site_rule = F.when(F.col("rule").isin(*SITE_RULES), F.col("rule")).alias("rule")
+    return judged.select("page_id", "host", "path", site_rule, "verdict", F.col("rule").alias("pattern"))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words a mix as large as the corpus takes from each document, repeating none over three times."""
+    mixture = mix_sources(read_table(spark, data_dir, "documents"), cyclic_weights(*SOURCE_WEIGHTS), keep=("doc_id",))
+    return mixture.usage().select("document.doc_id", "size", "source_size", "target", "taken")
+
+
+def highest_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth vector, the five others with the highest inner product after quantizing to 256ths."""
+    terms = quantized_terms(F.col("embedding"), 256).alias("terms")
+    corpus = read_table(spark, data_dir, "embeddings").select("vec_id", terms)
+    return exact_top_k(corpus, corpus.where("vec_id % 50 = 0"), k=5)
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth vector, the twenty nearest others that a graph index of all vectors finds."""
+    corpus = read_table(spark, data_dir, "embeddings")
+    return GraphIndex.build(corpus).search(corpus.where("vec_id % 20 = 0"), k=20)
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its emails, IP addresses, cards and phones counted and hashed, and all `spans` of any kind."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    core = [recognizer.kind for recognizer in pii.CORE_RECOGNIZERS]
+    found = read_table(spark, data_dir, "documents").select("doc_id", pii.find_spans(F.col("text")).alias("spans"))
+    return found.select(
+        "doc_id",
+        *[F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in core],
+        F.sha2(listed(of_kinds(*core)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of pieces in each document's best unigram segmentation."""
+    counted = with_token_counts(read_table(spark, data_dir, "documents"), tokenizer_file(COUNTING_MODEL))
+    return counted.select("doc_id", "n_tokens")
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages, normalize the archives, and describe each record as it is read back through the index."""
+    folder = working_folder(spark, "web-archives")
+    written = warc.write_archives(read_table(spark, data_dir, "pages"), f"{folder}/whole")
+    if damaged := warc.normalize(written, f"{folder}/indexed").where("error IS NOT NULL").first():
+        raise OSError(f"{damaged.source} cannot be read back: {damaged.error}")
+
+    fields, payload = F.col("fields"), F.col("payload")
+    stored = fields["warc-type"] == "response"
+    size = F.when(stored, F.length(payload)).otherwise(F.col("http_fields")["content-length"].cast("long"))
+    stated_digest = F.substring_index(fields["warc-payload-digest"], ":", -1)
+    return warc.read_records(warc.read_index(spark, f"{folder}/indexed")).select(
+        warc.page_of(fields["warc-record-id"]).alias("page_id"),
+        size.alias("payload_bytes"),
+        F.when(stored, warc.payload_digest(payload)).otherwise(stated_digest).alias("payload_digest"),
+        fields["warc-type"].alias("record_type"),
+        warc.page_of(fields["warc-refers-to"]).alias("refers_to"),
+    )
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's predicted language. A fifth of them are `held_out` of training, to measure accuracy on."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
