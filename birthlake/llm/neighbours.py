@@ -13,6 +13,8 @@ from birthlake.llm.proximity_graph import GraphRules
 from birthlake.llm.search import is_finite, part_of, search_shards, shard_count, spread
 from birthlake.storage import materialize
 
+SHARD_ROWS = 16_384
+
 _NODE = "shard int, node int, ids array<long>, vector array<double>, neighbours array<int>"
 
 
@@ -36,11 +38,14 @@ class GraphIndex:
         id_column: str = "vec_id",
         vector: str = "embedding",
         rules: GraphRules = GraphRules(),
-        shard_rows: int = 16_384,
+        shards: int | None = None,
     ) -> "GraphIndex":
-        """Index every row. Shards are built side by side, and stored so that a lost executor costs no rebuild."""
+        """Index every row, by default in shards of at most about `SHARD_ROWS`.
+
+        Shards are built side by side, and stored so that a lost executor costs no rebuild.
+        """
         rows = _usable(corpus, id_column, vector)
-        shards = shard_count(rows, shard_rows)
+        shards = shards or shard_count(rows, SHARD_ROWS)
         sharded = spread(rows.withColumn("shard", part_of("id", shards)), "shard", shards)
         return cls(materialize(sharded.groupBy("shard").applyInArrow(lambda shard: _link(shard, rules), _NODE)))
 
@@ -51,7 +56,7 @@ class GraphIndex:
         id_column: str = "vec_id",
         vector: str = "embedding",
         exclude_self: bool = True,
-        beam: int = 128,
+        beam: int = 160,
         block_rows: int = 8192,
     ) -> DataFrame:
         """Each query's `k` nearest found (all, if fewer) as `query_id`, `rank`, the corpus id and `score`.

@@ -36,7 +36,8 @@ def build(vectors: np.ndarray, rules: GraphRules) -> np.ndarray:
     linked = 1
     while linked < len(nodes):
         batch = nodes[linked : linked + min(linked, _SEARCHES_AT_ONCE)]
-        _, visited = _greedy_search(vectors, edges, vectors[batch], nodes[: min(linked, _ENTRY_NODES)], rules.build_beam)
+        entries = nodes[: min(linked, _ENTRY_NODES)]
+        _, visited = _greedy_search(vectors, edges, vectors[batch], entries, rules.build_beam)
         _prune(vectors, edges, batch, np.where(visited < 0, batch[:, None], visited), rules)
         _link_back(vectors, edges, batch, rules)
         linked += len(batch)
@@ -45,8 +46,11 @@ def build(vectors: np.ndarray, rules: GraphRules) -> np.ndarray:
 
 
 def search(vectors: np.ndarray, edges: np.ndarray, queries: np.ndarray, beam: int) -> np.ndarray:
-    """The `beam` best nodes found for each query (all, if fewer), starting from the longest vectors."""
-    entries = np.argsort(-np.linalg.norm(vectors, axis=1), kind="stable")[:_ENTRY_NODES]
+    """The `beam` best nodes found for each query (all, if fewer).
+
+    The graph knows only directions, and a long vector can win from far off, so searches start from the longest.
+    """
+    entries = np.argsort(-np.linalg.norm(vectors, axis=1), kind="stable")[: 2 * beam]
     batches = (queries[start : start + _SEARCHES_AT_ONCE] for start in range(0, len(queries), _SEARCHES_AT_ONCE))
     return np.vstack([_greedy_search(vectors, edges, batch, entries, min(beam, len(vectors)))[0] for batch in batches])
 
