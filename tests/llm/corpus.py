@@ -39,7 +39,8 @@ def words_of(text: str | None) -> list[str]:
 def prose(seed: int, words: int, letters: str = string.ascii_lowercase) -> str:
     """Random words, with a full stop after about every tenth."""
     draw = random.Random(seed)
-    return " ".join("".join(draw.choices(letters, k=draw.randint(2, 7))) + "." * (draw.random() < 0.1) for _ in range(words))
+    drawn = ("".join(draw.choices(letters, k=draw.randint(2, 7))) for _ in range(words))
+    return " ".join(word + "." * (draw.random() < 0.1) for word in drawn)
 
 
 def documents(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:
@@ -49,7 +50,8 @@ def documents(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:
 
 def table(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
     """Documents from `(doc_id, text, lang, source)`."""
-    return spark.createDataFrame([(*row, None if row[1] is None else len(row[1])) for row in rows], DOCUMENT).coalesce(3)
+    measured = [(*row, None if row[1] is None else len(row[1])) for row in rows]
+    return spark.createDataFrame(measured, DOCUMENT).coalesce(3)
 
 
 def with_clashing_columns(rows: DataFrame) -> DataFrame:

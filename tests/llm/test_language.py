@@ -32,7 +32,8 @@ def test_held_out_documents_get_their_language_although_their_labels_are_wrong(s
     docs = spark.read.parquet(f"{typical.path}/documents.parquet")
     misleading = F.when(F.expr("crc32(string(doc_id)) % 5 = 0"), "unseen").otherwise(F.col("lang"))
     docs.withColumn("lang", misleading).write.parquet(f"{tmp_path}/documents.parquet")
-    found, truth = queries.document_languages(spark, str(tmp_path)).collect(), dict(docs.select("doc_id", "lang").collect())
+    found = queries.document_languages(spark, str(tmp_path)).collect()
+    truth = dict(docs.select("doc_id", "lang").collect())
     assert sorted(row.doc_id for row in found) == sorted(truth)
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 0) and 0 <= row.score <= 1 for row in found)
     assert np.mean([row.lang_pred == truth[row.doc_id] for row in found if row.held_out]) >= 0.96

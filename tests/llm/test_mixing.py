@@ -51,7 +51,8 @@ def test_every_source_gives_its_target_and_reruns_agree(spark, typical, configur
     assert_meets_targets(usage, [(row["doc_id"], row["text"], row["source"]) for row in typical.rows("documents")])
     assert not runs_python(plan_of(result))
 
-    spark.read.parquet(f"{typical.path}/documents.parquet").repartition(5).write.parquet(f"{tmp_path}/documents.parquet")
+    reordered = spark.read.parquet(f"{typical.path}/documents.parquet").repartition(5)
+    reordered.write.parquet(f"{tmp_path}/documents.parquet")
     configure({"spark.sql.shuffle.partitions": "3"})
     assert_same_rows(queries.source_mix(spark, str(tmp_path)).collect(), usage)
 

@@ -92,7 +92,8 @@ def test_no_other_choice_of_cuts_is_cheaper(candidates):
     price = dict(zip(np.cumsum(gaps).tolist(), penalties))
 
     def cost(cuts) -> float:
-        return sum(10 - (end - start) + price[end] if end - start <= 10 else np.inf for start, end in pairwise([0, *cuts]))
+        padding = [10 - (end - start) for start, end in pairwise([0, *cuts])]
+        return sum(padding) + sum(map(price.get, cuts)) if min(padding) >= 0 else np.inf
 
     *inner, last = price
     chosen = cheapest_cuts(np.cumsum(gaps), penalties, 10).tolist()

@@ -12,7 +12,7 @@ from tests.llm.corpus import ODD_TEXTS, table, with_clashing_columns
 def test_each_stage_acts_on_what_the_one_before_kept(spark, typical):
     stored = [(row["doc_id"], row["text"], row["lang"], row["source"]) for row in typical.rows("documents")]
     text, other = (row[1] for row in sorted(stored, key=lambda row: -len(row[1]))[:40:20])
-    planted = {5000: text, 5001: text + " and more", 5002: "12 34 !!", 5003: other[:900] + " to someone@mail.example now"}
+    planted = {5000: text, 5001: text + " more", 5002: "12 34 !!", 5003: other[:900] + " to someone@mail.example now"}
     docs = with_clashing_columns(table(spark, stored + [(*row, "en", "planted") for row in planted.items()]))
     columns, results = docs.dtypes, {}
     for name, stage in corpus_pipeline.STAGES:

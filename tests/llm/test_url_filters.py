@@ -27,7 +27,8 @@ def verdict_by_trying_all(page_id: int, url: str | None) -> tuple:
     host, slash, path = re.split("[?#]", (url or "").partition("://")[2])[0].partition("/")
     host, path = re.sub("[A-Z]", lambda match: match[0].lower(), host), slash + path
     sites = {rule: rule.partition("/") for rule in queries.SITE_RULES}
-    fitting = [rule for rule, (site, _, rest) in sites.items() if f".{host}".endswith(f".{site}") and path.startswith(f"/{rest}")]
+    on_host = {rule: rest for rule, (site, _, rest) in sites.items() if f".{host}".endswith(f".{site}")}
+    fitting = [rule for rule, rest in on_host.items() if path.startswith(f"/{rest}")]
     rule = max(fitting, key=len, default=None)
     is_spam = set(re.findall("[a-z0-9]+", host)) & set(SPAM_WORDS)
     return page_id, host, path, rule, queries.SITE_RULES.get(rule, "block" if is_spam else "allow")
@@ -35,7 +36,8 @@ def verdict_by_trying_all(page_id: int, url: str | None) -> tuple:
 
 def test_every_page_gets_the_verdict_of_its_longest_rule(spark, typical, tmp_path):
     pages = list(enumerate(ODD_URLS + [row["url"] for row in typical.rows("pages")])) + [(None, None), (0, None)]
-    with_clashing_columns(spark.createDataFrame(pages, "page_id long, url string")).write.parquet(f"{tmp_path}/pages.parquet")
+    table = with_clashing_columns(spark.createDataFrame(pages, "page_id long, url string"))
+    table.write.parquet(f"{tmp_path}/pages.parquet")
     result = queries.url_verdicts(spark, str(tmp_path))
     assert_same_rows(result.drop("pattern").collect(), [verdict_by_trying_all(*page) for page in pages])
     assert not runs_python(plan_of(result)) and "NestedLoop" not in plan_of(result)
@@ -69,6 +71,7 @@ def test_a_rule_is_indexed_under_its_rarest_whole_token(spark):
 
 
 def test_empty_tables(spark):
-    pages, rules = spark.createDataFrame([("http://a.b/",)], "url string"), spark.createDataFrame([("b", "block", 0)], RULE)
+    pages = spark.createDataFrame([("http://a.b/",)], "url string")
+    rules = spark.createDataFrame([("b", "block", 0)], RULE)
     assert judge_urls(pages.limit(0), rules).count() == 0
     assert judge_urls(pages, rules.limit(0)).select("rule", "verdict").collect() == [(None, "allow")]

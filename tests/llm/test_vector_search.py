@@ -22,10 +22,14 @@ ODD_VECTORS = [
 ]
 
 
+def inner_product(first: list, second: list) -> float:
+    return sum(a * b for a, b in zip(first, second))
+
+
 def best_of_all_pairs(vectors: dict[int, list], every: int, k: int) -> list[tuple]:
     hits = []
     for query in (number for number in vectors if number % every == 0):
-        scores = {other: sum(a * b for a, b in zip(vectors[query], vectors[other])) for other in vectors if other != query}
+        scores = {other: inner_product(vectors[query], vectors[other]) for other in vectors if other != query}
         best = sorted(scores, key=lambda other: (-scores[other], other))[:k]
         hits += [(query, rank, other, scores[other]) for rank, other in enumerate(best, 1)]
     return hits
@@ -68,7 +72,7 @@ def test_nearest_neighbours_have_exact_scores_and_high_recall(spark, embeddings)
     assert sorted(hit[:2] for hit in found) == sorted(hit[:2] for hit in expected)
     assert sorted(found) == sorted(found, key=lambda hit: (hit.query_id, -hit.score, hit.vec_id))
     for hit in found:
-        assert hit.score == pytest.approx(sum(a * b for a, b in zip(vectors[hit.query_id], vectors[hit.vec_id])), abs=1e-14)
+        assert hit.score == pytest.approx(inner_product(vectors[hit.query_id], vectors[hit.vec_id]), abs=1e-14)
     assert len({hit[::2] for hit in found} & {hit[::2] for hit in expected}) >= 0.99 * len(expected)
 
 
@@ -93,6 +97,6 @@ def test_recall_in_large_shards(spark, shape):
 def test_pruning_keeps_a_far_neighbour_that_lies_in_another_direction():
     angles = np.array([0, 0.10, 0.11, 0.12, -0.5])
     vectors = np.stack([np.cos(angles), np.sin(angles)], axis=1).astype(np.float32)
-    edges = np.zeros((5, 3), np.int32)
-    proximity_graph._prune(vectors, edges, np.array([0]), np.array([[4, 3, 2, 1]]), proximity_graph.GraphRules(degree=3))
+    edges, rules = np.zeros((5, 3), np.int32), proximity_graph.GraphRules(degree=3)
+    proximity_graph._prune(vectors, edges, np.array([0]), np.array([[4, 3, 2, 1]]), rules)
     assert edges[0].tolist() == [1, 4, 0]

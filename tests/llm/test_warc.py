@@ -25,8 +25,8 @@ ODD_PAGES = [
 
 
 def foreign_record(number: int, block: bytes) -> bytes:
-    head = f"WARC/1.0\r\nwarc-type: resource\r\nWARC-Record-ID:\r\n <urn:n:{number}>\r\nContent-Length: {len(block)}\r\n\r\n"
-    return head.encode() + block + b"\r\n\r\n"
+    head = f"WARC/1.0\r\nwarc-type: resource\r\nWARC-Record-ID:\r\n <urn:n:{number}>\r\n"
+    return f"{head}Content-Length: {len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n"
 
 
 def local(uri: str) -> Path:
@@ -42,7 +42,8 @@ def test_pages_come_back_as_responses_and_revisits(spark, typical, tmp_path, kin
         payload = (html or "").encode()
         first = min(other for other, _, text in pages if (text or "") == (html or "") and other is not None)
         digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
-        expected.append((page_id, len(payload), digest, *(("response", None) if first == page_id else ("revisit", first))))
+        role = ("response", None) if first == page_id else ("revisit", first)
+        expected.append((page_id, len(payload), digest, *role))
     assert_same_rows(queries.archived_pages(spark, str(tmp_path)).collect(), expected)
 
 
