@@ -51,7 +51,7 @@ def main_destinations(births: DataFrame) -> DataFrame:
 def regions_by_hub(births: DataFrame) -> DataFrame:
     """Group municipalities by the hub at which their chains of main destinations end."""
     places = materialize(main_destinations(births))
-    cycles = materialize(find_cycles(places))
+    cycles = find_cycles(places)
     hops = count_hops(places, cycles.select(F.col("landing").alias("node")))
     members = places.join(cycles, "node").join(hops, "node")
     regions = members.groupBy("hub").agg(F.count("*").alias("size"), F.sum("resident_births").alias("births"))

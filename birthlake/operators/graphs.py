@@ -1,4 +1,7 @@
-"""Graph traversals as joins. Each pass multiplies the distance covered, so long chains cost few passes."""
+"""Graph traversals as joins. Each pass multiplies the distance covered, so long chains cost few passes.
+
+Every pass is stored on shared storage, and released once the next one is.
+"""
 
 import operator
 from collections.abc import Callable
@@ -7,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from birthlake.operators.lookup import Lookup
-from birthlake.storage import materialize
+from birthlake.storage import Intermediates, materialize
 
 # How many times longer a walk gets in one pass.
 STRIDE = 4
@@ -22,23 +25,24 @@ def _extend(walks: DataFrame, combine: Callable[[Column, Column], Column]) -> Da
     for _ in range(STRIDE - 1):
         longer = onward.attach(longer, "target", target="target", further="value")
         longer = longer.withColumn("value", combine(F.col("value"), F.col("further")))
-    return materialize(longer.selectExpr("node", "target", "value", "value != before AS changed"))
+    return longer.selectExpr("node", "target", "value", "value != before AS changed")
 
 
-def find_cycles(pointers: DataFrame) -> DataFrame:
+def find_cycles(pointers: DataFrame, store: Callable[[DataFrame], DataFrame] = materialize) -> DataFrame:
     """Follow `(node, target)` pointers, one per node, to the cycle they end in.
 
     Returns each `node` with `hub`, the least node on its cycle, and `landing`, some node on that cycle.
     Every node on a cycle is the landing of some node.
     """
     walks, landings = pointers.selectExpr("node", "target", "node AS value"), None
-    while True:
-        walks, earlier_landings = _extend(walks, F.least), landings
-        landings, changes = walks.agg(F.count_distinct("target"), F.count_if("changed")).first()
-        # The set of landings shrinks until only cycles are left, and least nodes change until walks have gone around.
-        if landings == earlier_landings and not changes:
-            ends = Lookup.growing(walks, "node").attach(walks, "target", hub="value")
-            return ends.selectExpr("node", "hub", "target AS landing")
+    with Intermediates(pointers.sparkSession) as passes:
+        while True:
+            walks, earlier_landings = passes.advance(_extend(walks, F.least)), landings
+            landings, changes = walks.agg(F.count_distinct("target"), F.count_if("changed")).first()
+            # Landings get fewer until only cycles are left, and least nodes change until walks have gone around.
+            if landings == earlier_landings and not changes:
+                ends = Lookup.growing(walks, "node").attach(walks, "target", hub="value")
+                return store(ends.selectExpr("node", "hub", "target AS landing"))
 
 
 def count_hops(pointers: DataFrame, goals: DataFrame) -> DataFrame:
@@ -47,9 +51,10 @@ def count_hops(pointers: DataFrame, goals: DataFrame) -> DataFrame:
     Every path must reach a goal.
     """
     marked = Lookup.growing(goals.distinct(), "node").attach(pointers, "node", goal="node")
-    walks = materialize(marked.selectExpr("node", "coalesce(goal, target) AS target", "int(goal IS NULL) AS value"))
+    passes = Intermediates(pointers.sparkSession)
+    walks = passes.add(marked.selectExpr("node", "coalesce(goal, target) AS target", "int(goal IS NULL) AS value"))
     while True:
-        walks = _extend(walks, operator.add)
+        walks = passes.advance(_extend(walks, operator.add))
         if walks.where("changed").isEmpty():
             return walks.selectExpr("node", "value AS hops")
 
@@ -61,14 +66,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     still have any. Picking the neighbour by hash keeps the chains of one pass short.
     """
     flipped = edges.select(F.col("neighbour").alias("node"), F.col("node").alias("neighbour"))
-    links = materialize(edges.select("node", "neighbour").unionByName(flipped).distinct())
+    stored_links, stored_labels = Intermediates(edges.sparkSession), Intermediates(edges.sparkSession)
+    links = stored_links.add(edges.select("node", "neighbour").unionByName(flipped).distinct())
     labels = links.select("node", F.col("node").alias("component")).distinct()
     links = links.where("node != neighbour")
     while not links.isEmpty():
         choices = links.groupBy("node").agg(F.min_by("neighbour", F.xxhash64("neighbour")).alias("target"))
-        merged = Lookup.growing(materialize(find_cycles(materialize(choices))), "node")
-        relabelled = merged.attach(labels, "component", hub="hub")
-        labels = materialize(relabelled.select("node", F.coalesce("hub", "component").alias("component")))
-        contracted = merged.attach(merged.attach(links, "node", node="hub"), "neighbour", neighbour="hub")
-        links = materialize(contracted.where("node != neighbour").distinct())
+        with Intermediates(edges.sparkSession) as this_pass:
+            merged = Lookup.growing(find_cycles(this_pass.add(choices), this_pass.add), "node")
+            relabelled = merged.attach(labels, "component", hub="hub")
+            labels = stored_labels.advance(relabelled.selectExpr("node", "coalesce(hub, component) AS component"))
+            contracted = merged.attach(merged.attach(links, "node", node="hub"), "neighbour", neighbour="hub")
+            links = stored_links.advance(contracted.where("node != neighbour").distinct())
     return labels
