@@ -1,5 +1,7 @@
 """All-or-nothing parsing of JSON documents."""
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,18 +11,20 @@ _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false
 def parse_document(text: Column, schema: str) -> Column:
     """`text` parsed with the declared `schema`, or null unless all of it is one JSON value of that shape.
 
-    On its own `from_json` keeps what it read before a document was cut off, ignores anything after the
-    first value and takes a lone object for a list. Inside an envelope, whose last member is reached only if
-    the document ends exactly where the text does, it does none of these.
+    On its own `from_json` keeps what it read before a document was cut off, ignores anything after the first value
+    and takes a lone object for a list. So the text is parsed inside an envelope, which must come out with exactly
+    one document and exactly its own two members. The name of the last is random, so the text cannot forge it.
     """
+    seal = uuid.uuid4().hex
     envelope = F.from_json(
-        F.concat(F.lit('{"documents": ['), text, F.lit('], "complete": true}')),
-        f"documents array<{schema}>, complete boolean",
+        F.concat(F.lit('{"envelope": {"documents": ['), text, F.lit(f'], "{seal}": []}}}}')),
+        f"envelope map<string, array<{schema}>>",
         _STANDARD_JSON,
-    )
+    )["envelope"]
 
     def unwrap(parsed: Column) -> Column:
-        return F.when(parsed["complete"] & (F.size(parsed["documents"]) == 1), parsed["documents"][0])
+        is_sealed = F.map_keys(parsed) == F.lit(["documents", seal])
+        return F.when(is_sealed & (F.size(parsed["documents"]) == 1), parsed["documents"][0])
 
     # Binding the envelope to a lambda variable parses the text once rather than once per member.
     return F.transform(F.array(envelope), unwrap)[0]
