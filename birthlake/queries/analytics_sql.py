@@ -132,3 +132,10 @@ MEASURE_PROFILE = " UNION ALL ".join(
     """
     for field in ["idademae_int", "peso_int", "apgar1_int", "apgar5_int", "consprenat_int", "semagestac"]
 )
+
+INDICATORS_BY_MATERNAL_GROUP = f"""
+SELECT ano, CAST(floor(idademae_int / 5) * 5 AS INTEGER) AS age_band, consprenat_int > 6 AS over_six_visits,
+       racacor, parto, {COUNTS_AND_RATES}
+FROM fact_births
+GROUP BY ano, age_band, over_six_visits, racacor, parto
+"""

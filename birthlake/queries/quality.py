@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from birthlake.operators import constraints, duplicates, fact_profiles, raw_profiles, reconciliation
 from birthlake.operators.dimensions import category_dimension
+from birthlake.operators.drift import yearly_drift
 from birthlake.operators.harmonize import KEY_FIELDS, clean_fields
 from birthlake.operators.run_comparison import run_differences
 from birthlake.plans.audit import audit, read_headlines
@@ -87,6 +88,11 @@ def approx_distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw_profiles.distinct_estimates(inputs.spread_records(spark, data_dir))
 
 
+def field_drift_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each raw field's values shift from the year before, to find changes that make years incomparable."""
+    return yearly_drift(inputs.spread_records(spark, data_dir))
+
+
 def frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw field's dominant values, such as defaults and sentinels: all above 1% of rows, none below 0.5%."""
     return raw_profiles.dominant_values(inputs.spread_records(spark, data_dir))

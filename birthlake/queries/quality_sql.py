@@ -298,3 +298,25 @@ CONSISTENCY_CHECKS = " UNION ALL ".join(
         ("facility_flag", "true", "if(codestab_std IS NULL, codestab_valid = 1, codestab_valid <> 1)"),
     ]
 )
+
+FIELD_DRIFT_BY_YEAR = f"""
+WITH shares AS (
+    SELECT field, ano, value, count(*) AS n, count(*) / sum(count(*)) OVER (PARTITION BY field, ano) AS share
+    FROM ({CLEANED_RECORDS}) UNPIVOT INCLUDE NULLS (value FOR field IN ({FIELDS}))
+    GROUP BY field, ano, value
+), steps AS (
+    SELECT ano, lag(ano) OVER (ORDER BY ano) AS previous_ano FROM raw_births GROUP BY ano
+), earlier AS (
+    SELECT field, steps.ano, value, share FROM shares JOIN steps ON shares.ano = steps.previous_ano
+), paired AS (
+    SELECT coalesce(s.field, e.field) AS field, coalesce(s.ano, e.ano) AS ano, n,
+           s.value IS NOT NULL AND e.share IS NULL AS is_new, e.value IS NOT NULL AND s.share IS NULL AS is_lost,
+           abs(coalesce(s.share, 0) - coalesce(e.share, 0)) AS gap
+    FROM shares s FULL JOIN earlier e ON s.field = e.field AND s.ano = e.ano AND s.value IS NOT DISTINCT FROM e.value
+)
+SELECT field, ano, previous_ano, {count_where("is_new")} AS new_values, {count_where("is_lost")} AS lost_values,
+       CAST(coalesce(sum(n) FILTER (is_new), 0) AS BIGINT) AS new_value_rows, sum(gap) / 2 AS distance
+FROM paired JOIN steps USING (ano)
+WHERE previous_ano IS NOT NULL
+GROUP BY ALL
+"""
