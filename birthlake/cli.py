@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +13,6 @@ from birthlake.models.lstm import Lstm
 from birthlake.models.sarima import Sarima
 from birthlake.operators.dimensions import municipality_dimension
 from birthlake.operators.harmonize import place_lookup
-from birthlake.operators.research import register_research_view
 from birthlake.operators.series import CUTOFF, regularize
 from birthlake.operators.staging import narrow, to_staging_types
 from birthlake.plans.audit import audit
@@ -29,7 +28,6 @@ from birthlake.registry import FIRST_YEAR, YearRange
 from birthlake.schemas import ARCHIVE_AWARE_KEY
 from birthlake.session import build_session
 from birthlake.sources.database import configured_table
-from birthlake.sources.downloads import stream_folder
 from birthlake.sources.manifests import read_manifest_files
 from birthlake.sources.municipalities import read_payload_files, refresh_list, stored_list
 from birthlake.storage import materialize
@@ -57,13 +55,13 @@ OPTIONS = {
     "--manifests": {"required": True, "help": "a download manifest, or a folder of them"},
     "--remote-sizes": {"help": "Parquet table of the publisher's sizes: url, probed_at, content_length"},
     "--staging-csv": {"help": "load this staging CSV instead of the harmonized table"},
-    "--start-year": {"type": int, "help": f"first year, by default {FIRST_YEAR}"},
+    "--start-year": {"type": int, "help": f"first year; archives start in {FIRST_YEAR}, series have no bound"},
     "--end-year": {"type": int, "help": "last year, by default unbounded"},
     "--replace-year": {"type": int, "help": "replace this year by its newest run instead of adding rows"},
     "--run-id": {"help": "identifier to stamp on the rows, by default the start time"},
     "--overwrite": {"action": "store_true", "help": "replace an existing harmonized table"},
     "--strict": {"action": "store_true", "help": "fail on bad input instead of setting it aside"},
-    "--max-rows-per-file": {"type": int, "help": "read only each archive's first records, for a trial run"},
+    "--year": {"type": int, "required": True},
     "--slices": {"type": int, "default": 1, "help": "commit the load in this many parts"},
     "--model": {"choices": MODELS, "default": "sarima"},
     "--cutoff": {"type": date.fromisoformat, "default": CUTOFF, "help": "last training month, as yyyy-mm-dd"},
@@ -76,7 +74,7 @@ OPTIONS = {
 
 def _harmonize(spark: SparkSession, args: Arguments) -> None:
     """Clean the archives into one harmonized table."""
-    job = HarmonizeJob(_years(args), args.overwrite, args.strict, max_rows_per_file=args.max_rows_per_file)
+    job = HarmonizeJob(_years(args), args.overwrite, args.strict)
     inputs = RawInputs.from_folders(spark, args.raw, args.municipalities, args.municipality_csv)
     run = job.run(inputs, ProcessedFolder(spark, args.processed), args.run_id)
     print(f"run {run.run_id}: {run.rows_written} rows from {run.files_processed} archives, {run.files_skipped} skipped")
@@ -93,13 +91,19 @@ def _load(spark: SparkSession, args: Arguments) -> None:
     """Update the dimensions and load the births into the fact table."""
     processed, target = ProcessedFolder(spark, args.processed), Warehouse(spark, args.warehouse)
     text = read_staging_csv(spark, args.staging_csv) if args.staging_csv else narrow(processed.read())
-    staged = to_staging_types(text)
-    target.update_dimensions(stored_list(spark, processed.municipalities), staged)
-    load = target.loader(years=_years(args), key=ARCHIVE_AWARE_KEY, strict=args.strict)
+    staged, options = to_staging_types(text), {"years": _years(args), "key": ARCHIVE_AWARE_KEY, "strict": args.strict}
+    target.create()
+    target.store_reference_tables(stored_list(spark, processed.municipalities))
     if args.replace_year:
-        load.replace_year(staged, args.replace_year)
+        received = target.receive(staged)
+        target.loader(**options).replace_year(received, args.replace_year)
     else:
-        print(*load.run(staged, args.slices), sep="\n")
+        print(*target.load(staged, slices=args.slices, **options), sep="\n")
+
+
+def _compact(spark: SparkSession, args: Arguments) -> None:
+    """Rewrite one year of the fact table as large sorted files."""
+    Warehouse(spark, args.warehouse).open().fact().compact(args.year)
 
 
 def _check(spark: SparkSession, args: Arguments) -> None:
@@ -110,7 +114,12 @@ def _check(spark: SparkSession, args: Arguments) -> None:
 
 def _export(spark: SparkSession, args: Arguments) -> None:
     """Export the two monthly indicator views as CSV."""
-    export_series(Warehouse(spark, args.warehouse).open(), args.series)
+    _report(export_series(Warehouse(spark, args.warehouse).open(), args.series))
+
+
+def _fetch(spark: SparkSession, args: Arguments) -> None:
+    """Export the two monthly indicator views of the JDBC database that the session's settings name as CSV."""
+    _report(export_series(configured_table(spark), args.series))
 
 
 def _run(spark: SparkSession, args: Arguments) -> None:
@@ -130,19 +139,21 @@ def _audit(spark: SparkSession, args: Arguments) -> None:
         probes=spark.read.parquet(args.remote_sizes) if args.remote_sizes else None,
         years=_years(args) if args.start_year or args.end_year else None,
     )
-    print(*(f"{name}: {finding}" for name, finding in report["conclusion"].items()), sep="\n")
+    _report(report["conclusion"])
 
 
 def _watch(spark: SparkSession, args: Arguments) -> None:
     """Harmonize the archives that have landed since the last call."""
     payloads = read_payload_files(spark, args.municipalities) if args.municipalities else None
     places = place_lookup(municipality_dimension(refresh_list(spark, f"{args.folder}/municipalities", payloads)))
-    ArchiveIngest(spark, args.folder, places).start(stream_folder(spark, args.raw)).awaitTermination()
+    ArchiveIngest(spark, args.folder, places).watch(args.raw).awaitTermination()
 
 
 def _publish(spark: SparkSession, args: Arguments) -> None:
-    """Copy new fact rows to the JDBC database that the session's settings name."""
-    configured_table(spark, ARCHIVE_AWARE_KEY).publish(Warehouse(spark, args.warehouse).read(FACT))
+    """Copy new fact rows to the JDBC database that the session's settings name, and define its monthly views."""
+    external = configured_table(spark, ARCHIVE_AWARE_KEY)
+    external.publish(Warehouse(spark, args.warehouse).read(FACT))
+    external.create_views()
 
 
 def _forecast(spark: SparkSession, args: Arguments) -> None:
@@ -160,7 +171,7 @@ def _compare(spark: SparkSession, args: Arguments) -> None:
 def _sql(spark: SparkSession, args: Arguments) -> None:
     """Query the warehouse's tables and views by name."""
     opened = Warehouse(spark, args.warehouse).open()
-    register_research_view(opened.read(FACT))
+    opened.create_research_view()
     spark.catalog.setCurrentDatabase(opened.name)
     _deliver(spark.sql(args.statement), args)
 
@@ -173,14 +184,16 @@ def _query(spark: SparkSession, args: Arguments) -> None:
 COMMANDS: dict[Callable[[SparkSession, Arguments], None], str] = {
     _run: "--raw --municipalities --municipality-csv --processed --warehouse --series --start-year --end-year --run-id",
     _harmonize: "--raw --municipalities --municipality-csv --processed --start-year --end-year --run-id "
-    "--overwrite --strict --max-rows-per-file",
+    "--overwrite --strict",
     _stage: "--processed --folder --overwrite",
     _load: "--processed --warehouse --staging-csv --start-year --end-year --replace-year --strict --slices",
+    _compact: "--warehouse --year",
     _check: "--warehouse --output",
     _export: "--warehouse --series",
     _audit: "--raw --processed --manifests --remote-sizes --folder --start-year --end-year",
     _watch: "--raw --municipalities --folder",
     _publish: "--warehouse",
+    _fetch: "--series",
     _forecast: "--series --model --start-year --end-year --output",
     _compare: "--series --folder --cutoff --start-year --end-year --output",
     _sql: "--warehouse statement --output",
@@ -193,8 +206,15 @@ def _years(args: Arguments) -> YearRange:
 
 
 def _exported_months(spark: SparkSession, args: Arguments) -> DataFrame:
-    """The exported series within the chosen years. One mistyped birth year would otherwise stretch them by decades."""
-    return read_exports(spark, args.series).where(_years(args).covers())
+    """The exported series, within whichever bounds were given."""
+    months = read_exports(spark, args.series)
+    if args.start_year is not None:
+        months = months.where(months.ano >= args.start_year)
+    return months if args.end_year is None else months.where(months.ano <= args.end_year)
+
+
+def _report(figures: Mapping[str, object]) -> None:
+    print(*(f"{name}: {figure}" for name, figure in figures.items()), sep="\n")
 
 
 def _deliver(result: DataFrame, args: Arguments) -> None:

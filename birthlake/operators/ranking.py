@@ -1,6 +1,7 @@
 """Ordering and de-duplication that never funnel a table, or a hot key, through one task."""
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -35,3 +36,11 @@ def with_position(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame
     rows_before = F.sum("size").over(Window.orderBy("_range")) - F.col("size")
     shifts = sizes.select("_range", (rows_before - F.col("first_id") + 1).alias("_shift"))
     return ranges.join(shifts, "_range").select(*rows.columns, (F.col("_id") + F.col("_shift")).alias(name))
+
+
+def even_ranges(rows: DataFrame, column: str, parts: int) -> list[Column]:
+    """Up to `parts` predicates on a non-null number that divide `rows` about evenly and together cover any value."""
+    number, shares = F.col(column), [part / parts for part in range(1, parts)]
+    cuts = sorted(set(rows.agg(F.percentile_approx(number, shares)).first()[0] or [])) if shares else []
+    above = [F.lit(True), *(number > cut for cut in cuts), F.lit(False)]
+    return [above_start & ~above_end for above_start, above_end in pairwise(above)]

@@ -16,6 +16,8 @@ from birthlake.registry import CODEBOOK, LABELLED_FIELDS, MEASURES, MUNICIPALITY
 # Each raw field that is parsed into a typed column, with that column.
 PARSED_FIELDS = {"dtnasc": "dtnasc_iso", **{name: f"{name}_int" for name in MEASURES}}
 
+HARMONIZED_FIELDS = (*KEY_FIELDS, *PARSED_FIELDS.values())
+
 # 2 ** 14 registers estimate a distinct count with a standard error of 0.8%.
 _DISTINCT_SKETCH_BITS = 14
 
@@ -31,8 +33,8 @@ def with_parsed_fields(cleaned: DataFrame) -> DataFrame:
     return cleaned.withColumns({**parsed_birth_date(), **parsed_measures()})
 
 
-def count_missing(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """Per field, the blank values and the values that count as missing, which include the blank ones.
+def count_missing(rows: DataFrame, fields: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """Per group and field, the values that are null, that are null or blank, and that count as missing in any way.
 
     A field that `rows` lacks is blank throughout.
     """
@@ -46,21 +48,21 @@ def count_missing(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
     total = F.count("*")
 
     def line(name: str) -> dict[str, Column | str]:
+        empty = missing = nulls = total - F.count(name) if name in types else total
         if name in kinds:
             empty, missing = F.count_if(kinds[name] == "blank"), F.count_if(kinds[name] != "filled")
-        else:
-            empty = missing = total - F.count(name) if name in types else total
-        return {"field": name, "rows_total": total, "empty_count": empty, "missing_marker": missing}
+        counts = {"null_count": nulls, "empty_count": empty, "missing_marker": missing}
+        return {"field": name, "rows_total": total, **counts}
 
     classified = rows.withColumn("_kinds", F.transform(F.array(*text).cast("array<string>"), kind))
-    return tally(classified, map(line, fields))
+    return tally(classified, map(line, fields), by)
 
 
 def missing_by_layer(raw: DataFrame, harmonized: DataFrame) -> DataFrame:
     """`count_missing` of the key fields before harmonizing, and of them and their typed columns after it."""
     before = count_missing(raw, KEY_FIELDS).select(F.lit("raw").alias("layer"), "*")
-    after = count_missing(harmonized, [*KEY_FIELDS, *PARSED_FIELDS.values()])
-    return before.unionByName(after.withColumn("layer", F.lit("harmonized")))
+    after = count_missing(harmonized, HARMONIZED_FIELDS)
+    return before.unionByName(after.withColumn("layer", F.lit("harmonized"))).drop("null_count")
 
 
 def parsing_losses(harmonized: DataFrame) -> DataFrame:

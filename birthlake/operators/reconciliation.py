@@ -66,3 +66,16 @@ def reconcile_years(layouts: DataFrame, harmonized: DataFrame) -> DataFrame:
     years = sides.rollup("ano").agg((F.grouping("ano") == 1).alias("is_total"), *sums)
     difference = F.col("harmonized_rows") - F.col("raw_rows")
     return years.withColumns({"difference": difference, "exact_match": difference == 0})
+
+
+def reconcile_states(staging: DataFrame, research_view: DataFrame, facilities: DataFrame) -> DataFrame:
+    """Staged rows against loaded births per year and state, with those at a valid facility and with over six visits."""
+    flags = Lookup.measured(facilities, "cod_estabelecimento")
+    loaded = flags.attach(research_view, "codestab_std", flag="cod_estabelecimento_valid").groupBy("ano", "uf").agg(
+        F.count("*").alias("nascidos"),
+        F.count_if(F.col("flag") == 1).alias("at_valid_facility"),
+        F.count_if(F.col("consultas_pre_natal") > 6).alias("over_six_visits"),
+    )
+    staged = staging.groupBy("ano", F.col("codmunres_uf").alias("uf")).agg(F.count("*").alias("staged_rows"))
+    sides = staged.unionByName(loaded, allowMissingColumns=True)
+    return sides.groupBy("ano", "uf").agg(*[F.zeroifnull(F.sum(name)).alias(name) for name in sides.columns[2:]])

@@ -1,20 +1,21 @@
 """The integrity audit: are the downloaded files there and intact, and did harmonizing keep every record?"""
 
+from collections.abc import Iterator, Sequence
 from datetime import UTC, datetime
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from birthlake.operators.harmonize import KEY_FIELDS
-from birthlake.operators.raw_profiles import missing_by_layer, parsing_losses
-from birthlake.operators.reconciliation import audit_downloads, reconcile_years, summarize_downloads
+from birthlake.operators.raw_profiles import HARMONIZED_FIELDS, PARSED_FIELDS, count_missing
+from birthlake.operators.reconciliation import audit_downloads, summarize_downloads
 from birthlake.plans.concurrency import side_by_side
 from birthlake.plans.harmonize import ProcessedFolder, RawInputs
 from birthlake.registry import YearRange
-from birthlake.sources.archives import check_integrity, inspect_archives, scan_records
+from birthlake.sources.archives import Unpacked
 from birthlake.sources.downloads import select_archives
 from birthlake.sources.manifests import manifest_entries, unreadable
-from birthlake.storage import store_table, write_json
+from birthlake.storage import Intermediates, store_table, write_json
 
 REPORT_FILE = "report.json"
 
@@ -45,6 +46,7 @@ def audit(
     `probes` holds the sizes that the publisher's server reported. Without `years` every archive counts, so those
     outside the harmonized range show as lost rows. The lists that grow with the number of files are written as
     JSON lines beside the report, which itself holds only totals and figures per year and per field.
+    Each archive is inflated once, and the harmonized table is scanned once.
     """
     spark, harmonized, archives = processed.spark, processed.read(), select_archives(inputs.files, years)
     if archives.select("path").isEmpty():
@@ -54,31 +56,31 @@ def audit(
     if years:
         harmonized = harmonized.where(years.covers("year"))
 
-    downloads, archive_checks, counts, missing, losses = side_by_side(
+    downloads, (archive_checks, found, raw_profile), written = side_by_side(
         spark,
         lambda: _check_downloads(manifests, inputs.files, probes, report_dir),
         lambda: _check_archives(archives, report_dir),
-        lambda: _as_dicts(reconcile_years(inspect_archives(archives), harmonized)),
-        lambda: _as_dicts(missing_by_layer(scan_records(archives, KEY_FIELDS), harmonized)),
-        lambda: _as_dicts(parsing_losses(harmonized)),
+        lambda: _profile(harmonized.withColumnRenamed("year", "ano"), HARMONIZED_FIELDS),
     )
-    total = next(row for row in counts if row["is_total"])
+    counts = list(_row_counts(found, written))
+    missing = _layer("raw", KEY_FIELDS, raw_profile) + _layer("harmonized", HARMONIZED_FIELDS, written)
+    raw_rows, harmonized_rows = (sum(year[name] for year in counts) for name in ("raw_rows", "harmonized_rows"))
     report = {
         "generated_at": datetime.now(UTC),
         "inputs": {"raw": inputs.location, "harmonized": processed.table, "years": str(years or "all")},
         "downloads": downloads,
         "archives": archive_checks,
         "row_counts": {
-            "raw_rows_total": total["raw_rows"],
-            "harmonized_rows_total": total["harmonized_rows"],
-            "difference": total["difference"],
-            "exact_match": total["exact_match"],
-            "by_year": sorted((row for row in counts if not row.pop("is_total")), key=lambda row: row["ano"] or 0),
+            "raw_rows_total": raw_rows,
+            "harmonized_rows_total": harmonized_rows,
+            "difference": harmonized_rows - raw_rows,
+            "exact_match": harmonized_rows == raw_rows,
+            "by_year": counts,
         },
         "missing_values": missing,
-        "missing_before_after": losses,
+        "missing_before_after": list(_losses(written)),
         "conclusion": {
-            "etl_lost_rows": not total["exact_match"],
+            "etl_lost_rows": harmonized_rows != raw_rows,
             "corrupted_archives": archive_checks["corrupted_archives"],
             "missing_local_files": downloads["missing_local_files"],
             "zero_size_local_files": downloads["zero_size_local_files"],
@@ -105,17 +107,53 @@ def _check_downloads(manifests: DataFrame, files: DataFrame, probes: DataFrame |
     }
 
 
-def _check_archives(archives: DataFrame, report_dir: str) -> dict:
-    path = f"{report_dir}/archive_checks"
-    totals = _store(check_integrity(archives), path).selectExpr(
-        "count(*) AS archives_checked", "count_if(status = 'corrupted') AS corrupted_archives"
-    )
-    return {**totals.first().asDict(), "details": [path]}
+def _check_archives(archives: DataFrame, report_dir: str) -> tuple[dict, list[Row], list[Row]]:
+    """The checksum findings, the totals per year and the profile of the raw records, from one inflation."""
+    spark, path = archives.sparkSession, f"{report_dir}/archive_checks"
 
+    def check() -> dict:
+        checks = _store(unpacked.layouts().select("path", "ano", "status", "bad_member"), path)
+        checked, corrupted = checks.selectExpr("count(*)", "count_if(status = 'corrupted')").first()
+        return {"archives_checked": checked, "corrupted_archives": corrupted, "details": [path]}
+
+    with Intermediates(spark) as stored:
+        unpacked = Unpacked.of(archives, stored, check_all_members=True)
+        findings, profile = side_by_side(spark, check, lambda: _profile(unpacked.records(KEY_FIELDS), KEY_FIELDS))
+        return findings, unpacked.years, profile
+
+
+def _profile(rows: DataFrame, fields: Sequence[str]) -> list[Row]:
+    """A layer's counts per year and field. All its figures in the report derive from this one aggregate."""
+    return count_missing(rows, fields, by=["ano"]).collect()
+
+
+def _total(profile: list[Row], field: str, counter: str) -> int:
+    return sum(line[counter] for line in profile if line.field == field)
 
-def _store(details: DataFrame, path: str) -> DataFrame:
-    return store_table(details, path, "json", ignoreNullFields=False)
 
+def _layer(layer: str, fields: Sequence[str], profile: list[Row]) -> list[dict]:
+    counters = ("rows_total", "empty_count", "missing_marker")
+    return [
+        {"layer": layer, "field": field, **{counter: _total(profile, field, counter) for counter in counters}}
+        for field in fields
+    ]
 
-def _as_dicts(summary: DataFrame) -> list[dict]:
-    return [row.asDict() for row in summary.collect()]
+
+def _losses(profile: list[Row]) -> Iterator[dict]:
+    for field, treated in PARSED_FIELDS.items():
+        before, after = _total(profile, field, "null_count"), _total(profile, treated, "null_count")
+        counts = {"missing_before": before, "missing_after": after, "delta_after_minus_before": after - before}
+        yield {"field": field, "treated_field": treated, **counts}
+
+
+def _row_counts(found: list[Row], written: list[Row]) -> Iterator[dict]:
+    raw = {year.ano: (year.archives, year.unusable, year.records) for year in found}
+    harmonized = {line.ano: line.rows_total for line in written}
+    for year in sorted(raw.keys() | harmonized.keys()):
+        (archives, unusable, records), rows = raw.get(year, (0, 0, 0)), harmonized.get(year, 0)
+        sides = {"archives": archives, "unusable_archives": unusable, "raw_rows": records, "harmonized_rows": rows}
+        yield {"ano": year, **sides, "difference": rows - records, "exact_match": rows == records}
+
+
+def _store(details: DataFrame, path: str) -> DataFrame:
+    return store_table(details, path, "json", ignoreNullFields=False)

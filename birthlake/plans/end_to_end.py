@@ -11,7 +11,7 @@ from birthlake.plans.concurrency import side_by_side
 from birthlake.plans.export import export_series
 from birthlake.plans.harmonize import HarmonizeJob, ProcessedFolder, RawInputs
 from birthlake.plans.load import YearReport
-from birthlake.plans.warehouse import Warehouse
+from birthlake.plans.warehouse import FACT, Warehouse
 from birthlake.registry import STUDY_YEARS, YearRange
 from birthlake.schemas import ARCHIVE_AWARE_KEY
 from birthlake.sources.municipalities import stored_list
@@ -33,20 +33,20 @@ def run_all_stages(
 
     Every stage either replaces its output or adds only what is missing, so the chain can be started again after a
     stop anywhere. Without a `run_id` it resumes an unfinished run over the same years, or else begins a new one.
+    A resumed run keeps its harmonized table only if the archives and rules are still those that it was made from.
     The fact key includes the run, so a new run over years that are already loaded adds their births again.
     """
     spark = processed.spark
     run, _ = side_by_side(spark, lambda: _harmonize_unless_done(inputs, processed, years, run_id), warehouse.create)
 
     staged = to_staging_types(narrow(processed.read()))
-    warehouse.update_dimensions(stored_list(spark, processed.municipalities), staged)
-    load = warehouse.loader(years=years, key=ARCHIVE_AWARE_KEY)
-    reports = load.run(staged)
+    warehouse.store_reference_tables(stored_list(spark, processed.municipalities))
+    reports = warehouse.load(staged, years, key=ARCHIVE_AWARE_KEY)
 
     of_this_run = F.col("run_id") == run.run_id
-    stored = load.target.read().where(years.covers()).agg(F.count_if(of_this_run), F.count_if(~of_this_run))
+    stored = warehouse.read(FACT).where(years.covers()).agg(F.count_if(of_this_run), F.count_if(~of_this_run))
     (loaded, from_other_runs), quarantined = side_by_side(
-        spark, stored.first, load.quarantined().where(of_this_run).count
+        spark, stored.first, warehouse.quarantined().where(of_this_run).count
     )
     if from_other_runs:
         log.warning("years %s also hold %d rows of other runs, so births may count twice", years, from_other_runs)
@@ -67,17 +67,15 @@ def _harmonize_unless_done(
     inputs: RawInputs, processed: ProcessedFolder, years: YearRange, run_id: str | None
 ) -> RunSummary:
     """The logged summary of the run whose table is stored, harmonizing first unless that is the wanted run."""
-    last = processed.log.latest().first()
+    job, last = HarmonizeJob(years, overwrite=True), processed.log.latest().first()
     if last and (last.start_year, last.end_year) == (years.start, years.end):
         if run_id is None and not exists(processed.spark, _receipt(processed, last.run_id)):
             run_id = last.run_id
-        if run_id == last.run_id and _is_stored(last, processed):
+        if run_id == last.run_id and _is_stored(last, processed) and last.input_fingerprint == job.fingerprint(inputs):
             return RunSummary(**last.asDict())
-    return HarmonizeJob(years, overwrite=True).run(inputs, processed, run_id)
+    return job.run(inputs, processed, run_id)
 
 
 def _is_stored(run: Row, processed: ProcessedFolder) -> bool:
-    if not exists(processed.spark, processed.table):
-        return False
-    stamps = processed.spark.read.schema("run_id string").parquet(processed.table)
-    return stamps.where(stamps.run_id == run.run_id).count() == run.rows_written
+    editions = processed.editions()
+    return any(run.paths["table"] == editions.folder(revision) for revision in editions.revisions()[-1:])

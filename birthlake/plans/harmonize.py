@@ -1,5 +1,6 @@
 """The main job: yearly zipped CSV archives in, one cleaned, enriched and traceable table out."""
 
+import hashlib
 import logging
 import re
 from collections.abc import Sequence
@@ -7,7 +8,6 @@ from dataclasses import dataclass
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
 
 from birthlake.functions.dates import run_stamp
 from birthlake.operators.dimensions import category_dimension, municipality_dimension
@@ -16,18 +16,16 @@ from birthlake.operators.lookup import Lookup
 from birthlake.plans.concurrency import side_by_side
 from birthlake.registry import STUDY_YEARS, TRANSFORM_VERSION, YearRange
 from birthlake.schemas import DERIVED
-from birthlake.sources.archives import field_names, inspect_archives, resolve_header, scan_records
+from birthlake.sources.archives import Unpacked, field_names, listing_digest, resolve_header
 from birthlake.sources.csv_files import write_csv
 from birthlake.sources.downloads import read_folder, select_archives
 from birthlake.sources.municipalities import read_flat_file, read_payload_files, refresh_list
+from birthlake.sources.revisions import RevisedTable
 from birthlake.sources.run_log import RunLog, RunSummary
-from birthlake.storage import exists, materialize, replace_output, write_json
+from birthlake.storage import Intermediates, replace_output, write_json
 
 log = logging.getLogger(__name__)
 
-# A minute or two of work, and a Parquet file of about 60 MB.
-_RECORDS_PER_TASK = 1_000_000
-
 
 class UnusableArchiveError(ValueError):
     """A strict run met archives that it cannot read."""
@@ -65,11 +63,16 @@ class ProcessedFolder:
         self.municipalities = f"{root}/municipalities"
         self.log = RunLog(spark, f"{root}/logs")
 
+    def editions(self) -> RevisedTable:
+        """The harmonized table: one whole revision per run, partitioned by `year`, of which the last counts."""
+        return RevisedTable.open(self.spark, self.table)
+
     def read(self) -> DataFrame:
-        """The harmonized table."""
-        if not exists(self.spark, self.table):
+        """The harmonized table. A filter on `year` reads only those years' folders."""
+        editions = self.editions()
+        if not editions.revisions():
             raise FileNotFoundError(f"no harmonized table at {self.table}")
-        return self.spark.read.parquet(self.table)
+        return editions.newest()
 
 
 @dataclass(frozen=True)
@@ -77,15 +80,14 @@ class HarmonizeJob:
     """Harmonizes the archives of `years`.
 
     Unusable archives are skipped and reported, or fail a `strict` run. An existing table is replaced only on
-    `overwrite`. `header` pins the raw columns, which are otherwise the union of the archives' headers; pinning
-    keeps `missing_count` comparable between runs over different years. `max_rows_per_file` is for trial runs.
+    `overwrite`, and only once its successor has been written and counted. `header` pins the raw columns, which are
+    otherwise the union of the archives' headers; that keeps `missing_count` comparable between ranges of years.
     """
 
     years: YearRange = STUDY_YEARS
     overwrite: bool = False
     strict: bool = False
     header: Sequence[str] | None = None
-    max_rows_per_file: int | None = None
     rules: CleaningRules = STANDARD_RULES
 
     def run(self, inputs: RawInputs, output: ProcessedFolder, run_id: str | None = None) -> RunSummary:
@@ -94,29 +96,28 @@ class HarmonizeJob:
         run_id = run_id or run_stamp(started_at)
         if not re.fullmatch(r"[\w-]{1,16}", run_id, re.ASCII):
             raise ValueError(f"a run id is up to 16 letters, digits, underscores or hyphens, got {run_id!r}")
-        if not self.overwrite and exists(spark, output.table):
+        revision = len(output.editions().revisions())
+        if revision and not self.overwrite:
             raise FileExistsError(f"{output.table} exists; ask to overwrite it")
 
         def refresh_places() -> Lookup:
             places = refresh_list(spark, output.municipalities, inputs.payloads, inputs.initial_places)
             return place_lookup(municipality_dimension(places))
 
-        archives = select_archives(inputs.files, self.years)
-        (layouts, found, header), places = side_by_side(spark, lambda: self._inspect(archives), refresh_places)
-
-        cores = spark.sparkContext.defaultParallelism
-        tasks = cores * (1 + found.records // (cores * _RECORDS_PER_TASK))
-        records = scan_records(archives, header, self.max_rows_per_file, tasks=tasks)
-        table = harmonize(records, places, run_id, field_names(header), self.rules)
-        replace_output(table, output.table)
-        written, *_ = side_by_side(
-            spark,
-            lambda: _count_written(output),
-            lambda: _write_skipped(layouts, output),
-            lambda: _write_dictionary(header, output),
-        )
-        if written.rows != found.records:
-            raise RuntimeError(f"the archives held {found.records} records, but {written.rows} rows were written")
+        with Intermediates(spark) as stored:
+            (unpacked, header), places = side_by_side(spark, lambda: self._unpack(inputs, stored), refresh_places)
+            archives, unusable, records = (_total(unpacked, name) for name in ("archives", "unusable", "records"))
+            table = harmonize(unpacked.records(header), places, run_id, field_names(header), self.rules)
+            editions = RevisedTable(spark, output.table, table.schema, partition_by=("year",))
+            with editions.drafting(table) as draft:
+                written = draft.selectExpr("count(*) AS rows", "count_if(codestab_valid = 0) AS invalid").first()
+                if written.rows != records:
+                    raise RuntimeError(f"the archives held {records} records, but {written.rows} rows were written")
+            side_by_side(
+                spark,
+                lambda: replace_output(unpacked.unusable(), output.skipped_archives, "json"),
+                lambda: _write_dictionary(header, output),
+            )
 
         summary = RunSummary(
             run_id=run_id,
@@ -128,47 +129,53 @@ class HarmonizeJob:
             paths={
                 "raw": inputs.location,
                 "processed": output.root,
-                "table": output.table,
+                "table": editions.folder(revision),
                 "columns": output.columns,
                 "codebook": output.codebook,
                 "skipped_archives": output.skipped_archives,
             },
-            files_processed=found.archives - found.unusable,
-            files_skipped=found.unusable,
-            rows_read=found.records,
+            files_processed=archives - unusable,
+            files_skipped=unusable,
+            rows_read=records,
             rows_written=written.rows,
-            invalid_codestab=written.invalid_codestab,
+            invalid_codestab=written.invalid,
             total_columns=len(header) + len(DERIVED.names),
+            input_fingerprint=self._fingerprint(unpacked.years),
         )
         output.log.record(summary)
         return summary
 
-    def _inspect(self, archives: DataFrame) -> tuple[DataFrame, Row, Sequence[str]]:
-        """The archives' layouts, their totals and the header to scan with. Fails if the run must not go on."""
-        layouts = materialize(inspect_archives(archives))
-        records = F.least(F.coalesce("record_count", F.lit(0)), F.lit(self.max_rows_per_file))
-        totals = layouts.agg(
-            F.count("*").alias("archives"), F.count("problem").alias("unusable"), F.sum(records).alias("records")
+    def fingerprint(self, inputs: RawInputs) -> str:
+        """What a run over these inputs would log as `input_fingerprint`. No archive is opened to find out."""
+        listings = select_archives(inputs.files, self.years).groupBy("ano").agg(listing_digest())
+        return self._fingerprint(listings.collect())
+
+    def _fingerprint(self, years: Sequence[Row]) -> str:
+        listings = sorted((year.ano, year.listing) for year in years)
+        decisive = listings, self.years, self.header and list(self.header), self.rules, TRANSFORM_VERSION
+        return hashlib.sha256(repr(decisive).encode()).hexdigest()
+
+    def _unpack(self, inputs: RawInputs, stored: Intermediates) -> tuple[Unpacked, Sequence[str]]:
+        """The inflated archives and the header to align them to. Fails if the run must not go on."""
+        unpacked = Unpacked.of(select_archives(inputs.files, self.years), stored)
+        header, *_ = side_by_side(
+            inputs.files.sparkSession,
+            lambda: self.header or resolve_header(unpacked.layouts()),
+            lambda: unpacked.years,
+            lambda: unpacked.sound_blocks,
         )
-        found, header = side_by_side(layouts.sparkSession, totals.first, lambda: self.header or resolve_header(layouts))
-        if not found.archives:
+        if not unpacked.years:
             raise FileNotFoundError(f"no archives for {self.years}")
-        if found.unusable and self.strict:
-            example = layouts.where(F.col("problem").isNotNull()).first()
-            raise UnusableArchiveError(f"{found.unusable} unusable archives, such as {example.path}: {example.problem}")
-        if found.unusable:
-            log.warning("skipping %d unusable archives of %d", found.unusable, found.archives)
-        return layouts, found, header
-
-
-def _count_written(output: ProcessedFolder) -> Row:
-    flags = output.spark.read.schema("codestab_valid smallint").parquet(output.table)
-    return flags.selectExpr("count(*) AS rows", "count_if(codestab_valid = 0) AS invalid_codestab").first()
+        if unusable := _total(unpacked, "unusable"):
+            if self.strict:
+                example = unpacked.unusable().first()
+                raise UnusableArchiveError(f"{unusable} unusable archives, such as {example.path}: {example.problem}")
+            log.warning("skipping %d unusable archives of %d", unusable, _total(unpacked, "archives"))
+        return unpacked, header
 
 
-def _write_skipped(layouts: DataFrame, output: ProcessedFolder) -> None:
-    skipped = layouts.where(F.col("problem").isNotNull()).select("path", "ano", "problem")
-    replace_output(skipped, output.skipped_archives, "json")
+def _total(unpacked: Unpacked, counter: str) -> int:
+    return sum(year[counter] for year in unpacked.years)
 
 
 def _write_dictionary(header: Sequence[str], output: ProcessedFolder) -> None:

@@ -7,11 +7,11 @@ from birthlake.queries import inputs
 from birthlake.schemas import DERIVED, FACT_KEY
 from birthlake.sources.downloads import from_file_table
 from birthlake.sources.tables import read_table, table_path
-from birthlake.storage import working_folder
+from birthlake.storage import stored_bytes, working_folder
 from birthlake.streaming.archive_ingest import ArchiveIngest
 from birthlake.streaming.fact_load import start_fact_load
-from birthlake.streaming.monitors import indicator_monitor, quality_monitor
-from birthlake.streaming.running import replay
+from birthlake.streaming.monitors import IndicatorMonitor, quality_monitor
+from birthlake.streaming.running import replay, state_partitions_for
 
 
 def stream_archive_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,9 +32,9 @@ def stream_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_monthly_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both monthly rates per state, kept current as staged births arrive late and repeated."""
-    staged = replay(spark, table_path(data_dir, "staged_births"))
-    monitor = indicator_monitor(staged, working_folder(spark, "rates"))
-    monitor.start().awaitTermination()
+    path = table_path(data_dir, "staged_births")
+    monitor = IndicatorMonitor(replay(spark, path), working_folder(spark, "rates"))
+    monitor.start(state_partitions=state_partitions_for(spark, stored_bytes(spark, path))).awaitTermination()
     return monitor.current()
 
 
@@ -43,5 +43,5 @@ def stream_quality_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     counted = ("source_zip", "codestab", "dtnasc", "codmunres")
     records = replay(spark, table_path(data_dir, "raw_births"), columns=counted)
     monitor = quality_monitor(records, inputs.places(spark, data_dir), working_folder(spark, "counters"))
-    monitor.start().awaitTermination()
+    monitor.start(state_partitions=spark.sparkContext.defaultParallelism).awaitTermination()
     return monitor.current()

@@ -1,5 +1,6 @@
 """The results of the warehouse queries, stated in DuckDB's SQL."""
 
+from birthlake.queries.analytics_sql import EXPORT_INDICATOR_SERIES
 from birthlake.queries.inputs_sql import BIRTH_MONTH, COUNTS_AND_RATES, MUNICIPALITIES, VIOLATIONS, count_where
 
 _REPAIRS = """
@@ -152,3 +153,24 @@ GROUP BY mes_ref
 EXTERNAL_WAREHOUSE_EXCHANGE = f"""
 SELECT {BIRTH_MONTH} AS mes_ref, {COUNTS_AND_RATES} FROM fact_births WHERE dtnasc_iso IS NOT NULL GROUP BY mes_ref
 """
+
+EXPORT_EXTERNAL_SERIES = f"""
+SELECT 'vw_indice_' || indicador || '_mensal' AS view_name, * EXCLUDE (indicador) FROM (
+    {EXPORT_INDICATOR_SERIES}
+)
+"""
+
+LOAD_WAREHOUSE = f"""
+WITH grown AS ({BUILD_DIM_FACILITY}), loaded AS (
+    WITH facilities AS (SELECT * FROM grown) SELECT * FROM ({LOAD_FACT})
+), either AS (
+    SELECT ano, codmunres_uf AS uf, true AS is_staged, NULL AS flag, NULL AS visits FROM staged_births
+    UNION ALL
+    SELECT ano, codmunres_uf, false, cod_estabelecimento_valid, consprenat_int
+    FROM loaded LEFT JOIN grown ON codestab_std = cod_estabelecimento
+)
+SELECT ano, uf, {count_where("is_staged")} AS staged_rows, {count_where("NOT is_staged")} AS nascidos,
+       {count_where("flag = 1")} AS at_valid_facility, {count_where("visits > 6")} AS over_six_visits
+FROM either
+GROUP BY ALL
+"""

@@ -120,3 +120,6 @@ DIM_MUNICIPALITY = _table(
 DIM_FACILITY = _table(cod_estabelecimento=_TEXT, cod_estabelecimento_valid=_SMALLINT)
 
 DIM_CATEGORY = _table(variavel=_TEXT, codigo=_TEXT, rotulo=_TEXT, is_missing=_SMALLINT)
+
+# What a warehouse column holds if an insert leaves it out. Any other is then null.
+DEFAULTS = {"cod_estabelecimento_valid": 1, "is_missing": 0, "codestab_valid": 0, "missing_count": 0}

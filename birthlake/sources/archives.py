@@ -7,31 +7,45 @@ never an error.
 import io
 import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass
+from functools import cached_property
+from itertools import accumulate
 from typing import BinaryIO
 from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from birthlake.operators.lookup import Lookup
 from birthlake.operators.ranking import with_position
 from birthlake.schemas import DERIVED, all_text
 from birthlake.sources.zipped_csv import (
     BLOCK_BYTES,
     DAMAGE,
+    RECORD_BYTES,
     first_bad_member,
     open_member,
     parse_columns,
     parse_records,
 )
-from birthlake.storage import materialize
+from birthlake.storage import Intermediates, materialize
 
-# More distinct header names than this mean that files lack their headers; no table should be that wide.
-MAX_COLUMNS = 10_000
+RECORD_LIMIT_SETTING = "spark.birthlake.recordLimitBytes"
+
+# Spark reads thousands of rows of a row group at once, so stored blocks need small row groups.
+_BLOCK_FILES = {
+    "parquet.block.size": 8 << 20,
+    "parquet.page.size.row.check.min": 4,
+    "parquet.page.size.row.check.max": 16,
+}
+
+# A minute or two of work, and a Parquet file of about 60 MB.
+_RECORDS_PER_TASK = 1_000_000
 
 # Smaller blocks are parsed together, record by record.
 _COLUMNAR_PARSE_BYTES = 16 << 10
@@ -41,42 +55,138 @@ _LAYOUT = (
     "record_count bigint, problem string"
 )
 _INTEGRITY = "path string, ano smallint, status string, bad_member string"
-_BLOCK = (
-    "path string, ano smallint, delimiter string, width int, positions array<int>, "
-    "first_row bigint, record_count int, text binary"
-)
+_UNPACKED = f"{_LAYOUT}, size_bytes bigint, status string, bad_member string, first_row bigint, text binary"
 _LINEAGE = "source_zip string, source_row_number bigint, ano smallint"
 
 
 def inspect_archives(archives: DataFrame) -> DataFrame:
     """One row per archive: its CSV member, delimiter, header and record count, or the `problem` with it."""
+    record_bytes = _record_limit(archives)
 
     def inspect(archive: BinaryIO) -> Iterator[dict]:
-        try:
-            member = open_member(archive)
-            yield {
-                "member_name": member.name,
-                "delimiter": member.delimiter,
-                "header": [name for name in member.header if name],
-                "record_count": sum(block.record_count for block in member.blocks),
-            }
-        except DAMAGE as error:
-            yield {"problem": str(error) or type(error).__name__}
+        return (row for row in _blocks_then_layout(archive, BLOCK_BYTES, record_bytes) if "text" not in row)
 
     return _map_archives(archives, inspect, _LAYOUT)
 
 
 def check_integrity(archives: DataFrame) -> DataFrame:
     """One row per archive: whether every member, CSV or not, unpacks to its stored checksum."""
+    return _map_archives(archives, lambda archive: [_integrity(archive)], _INTEGRITY)
 
-    def check(archive: BinaryIO) -> Iterator[dict]:
-        try:
-            bad_member = first_bad_member(archive)
-            yield {"status": "ok" if bad_member is None else "corrupted", "bad_member": bad_member}
-        except DAMAGE:
-            yield {"status": "corrupted"}
 
-    return _map_archives(archives, check, _INTEGRITY)
+@dataclass(frozen=True)
+class Unpacked:
+    """Archives that have been inflated once: numbered blocks of whole records, and a closing row for each archive.
+
+    A few archives hold most records, and a compressed member cannot be split. So the task that inflates one does
+    nothing else, and whatever needs its layout, its checksums or its records reads these stored rows in parallel.
+    """
+
+    rows: DataFrame
+
+    @classmethod
+    def of(
+        cls, archives: DataFrame, stored: Intermediates, check_all_members: bool = False, block_bytes: int = BLOCK_BYTES
+    ) -> "Unpacked":
+        """Inflate the CSV members into a table of `stored`, and on request test the other members too."""
+        record_bytes = _record_limit(archives)
+
+        def unpack(archive: BinaryIO) -> Iterator[dict]:
+            for row in _blocks_then_layout(archive, block_bytes, record_bytes):
+                is_checked = check_all_members and "text" not in row
+                yield row | _integrity(archive, csv_is_sound="problem" not in row) if is_checked else row
+
+        return cls(stored.add(_map_archives(archives, unpack, _UNPACKED), **_BLOCK_FILES))
+
+    def layouts(self) -> DataFrame:
+        """As `inspect_archives`, with `size_bytes`, and the findings of `check_integrity` if they were asked for."""
+        return self.rows.where("first_row IS NULL").drop("first_row", "text")
+
+    def unusable(self) -> DataFrame:
+        """The archives that give no records, with their `problem`."""
+        return self.layouts().where("problem IS NOT NULL").select("path", "ano", "problem")
+
+    @cached_property
+    def years(self) -> list[Row]:
+        """Per `ano`, in order: its `archives`, the `unusable` ones, the `records` of the others and a `listing`."""
+        totals = self.layouts().groupBy("ano").agg(
+            F.count("*").alias("archives"),
+            F.count("problem").alias("unusable"),
+            F.expr("coalesce(sum(record_count), 0)").alias("records"),
+            listing_digest(),
+        )
+        return sorted(totals.collect())
+
+    @cached_property
+    def sound_blocks(self) -> DataFrame:
+        """The blocks without those of archives whose damage showed only after some had been stored."""
+        damaged = Lookup.measured(self.unusable().select("path"), "path")
+        return self.rows.where("first_row IS NOT NULL").join(damaged.table, "path", "left_anti")
+
+    def records(self, header: Sequence[str]) -> DataFrame:
+        """The uncleaned records of all usable archives, aligned by name to `header`.
+
+        Rows start with `source_zip`, `source_row_number` and `ano`. A field is null where the file lacks the column
+        or the line is short, surplus values are dropped, and of two columns with one name the last counts.
+        """
+        wanted = [name.upper() for name in header]
+        schema = StructType([*StructType.fromDDL(_LINEAGE), *all_text(field_names(header))])
+        arrow_schema = to_arrow_schema(schema)
+
+        def aligned(block: dict) -> dict:
+            place = {name: position for position, name in enumerate(block["header"])}
+            return block | {"width": len(block["header"]), "positions": [place.get(name, -1) for name in wanted]}
+
+        def parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for group in _groups_of_bounded_size(map(aligned, _rows(batches))):
+                for columns in _parse_blocks(group):
+                    yield from pa.Table.from_arrays(columns, schema=arrow_schema).to_batches()
+
+        blocks = self.sound_blocks.select("path", "ano", "delimiter", "header", "first_row", "record_count", "text")
+        return self._dealt_by_year(blocks).mapInArrow(parse, schema)
+
+    def _dealt_by_year(self, blocks: DataFrame) -> DataFrame:
+        """Give each year a run of tasks in proportion to its records, so that tasks are even and write few files."""
+        total, cores = sum(year.records for year in self.years), blocks.sparkSession.sparkContext.defaultParallelism
+        tasks = cores * (1 + total // (cores * _RECORDS_PER_TASK))
+        starts = accumulate((year.records for year in self.years), initial=0)
+        places = " ".join(
+            f"WHEN {year.ano} THEN {start} + pmod(xxhash64(path, first_row), {year.records})"
+            for year, start in zip(self.years, starts, strict=False)
+            if year.records
+        )
+        task = F.expr(f"int((CASE ano {places} END) * {tasks} DIV {total})") if total else F.lit(0)
+        return blocks.repartitionById(tasks, task)
+
+
+def listing_digest() -> Column:
+    """An aggregate that changes whenever an archive is added, removed, renamed or resized."""
+    return F.bit_xor(F.xxhash64("path", "size_bytes")).alias("listing")
+
+
+def _record_limit(archives: DataFrame) -> int:
+    return int(archives.sparkSession.conf.get(RECORD_LIMIT_SETTING, str(RECORD_BYTES)))
+
+
+def _blocks_then_layout(archive: BinaryIO, block_bytes: int, record_bytes: int) -> Iterator[dict]:
+    try:
+        member, count = open_member(archive, block_bytes, record_bytes), 0
+        for block in member.blocks:
+            yield {"delimiter": member.delimiter, "header": member.header, "first_row": count + 1, **block._asdict()}
+            count += block.record_count
+    except DAMAGE as error:
+        yield {"problem": str(error) or type(error).__name__}
+    else:
+        names = [name for name in member.header if name]
+        yield {"member_name": member.name, "delimiter": member.delimiter, "header": names, "record_count": count}
+
+
+def _integrity(archive: BinaryIO, csv_is_sound: bool = False) -> dict:
+    try:
+        bad_member = first_bad_member(archive, csv_is_sound)
+    except DAMAGE:
+        return {"status": "corrupted"}
+    return {"status": "ok" if bad_member is None else "corrupted", "bad_member": bad_member}
 
 
 def _header_names(layouts: DataFrame) -> DataFrame:
@@ -105,10 +215,7 @@ def union_of_headers(layouts: DataFrame) -> DataFrame:
 
 def resolve_header(layouts: DataFrame) -> list[str]:
     """The union of the layouts' header names in order of first appearance, to plan a scan with."""
-    columns = _header_names(layouts).orderBy("first").take(MAX_COLUMNS + 1)
-    if len(columns) > MAX_COLUMNS:
-        raise ValueError(f"the archives have more than {MAX_COLUMNS} distinct header names")
-    return [column.column_name for column in columns]
+    return [column.column_name for column in sorted(_header_names(layouts).collect(), key=lambda column: column.first)]
 
 
 def field_names(header: Sequence[str]) -> list[str]:
@@ -122,52 +229,9 @@ def field_names(header: Sequence[str]) -> list[str]:
     return names
 
 
-def scan_records(
-    archives: DataFrame,
-    header: Sequence[str],
-    max_rows_per_file: int | None = None,
-    block_bytes: int = BLOCK_BYTES,
-    tasks: int | None = None,
-) -> DataFrame:
-    """The uncleaned records of all usable archives, aligned by name to `header`.
-
-    Rows start with `source_zip`, `source_row_number` and `ano`. A field is null where the file lacks the column
-    or the line is short, surplus values are dropped, and of two columns with one name the last counts.
-    `max_rows_per_file` keeps only each archive's first records, for trial runs.
-
-    A few archives hold most records, so the task that inflates one only cuts it into numbered blocks.
-    The blocks are shuffled, and parsing and everything after it use the whole cluster. Adaptive execution
-    sizes those tasks unless their number is given in `tasks`.
-    """
-    wanted = [name.upper() for name in header]
-
-    def cut(archive: BinaryIO) -> Iterator[dict]:
-        try:
-            member = open_member(archive, block_bytes, verify=True)
-        except DAMAGE:
-            return
-        place = {name: position for position, name in enumerate(member.header)}
-        positions = [place.get(name, -1) for name in wanted]
-        layout = {"delimiter": member.delimiter, "width": len(member.header), "positions": positions}
-        first_row = 1
-        for block in member.blocks:
-            if max_rows_per_file is not None and first_row > max_rows_per_file:
-                break
-            yield {**layout, "first_row": first_row, **block._asdict()}
-            first_row += block.record_count
-
-    blocks, block_key = _map_archives(archives, cut, _BLOCK), ("path", "first_row")
-    blocks = blocks.repartition(tasks, *block_key) if tasks else blocks.hint("rebalance", *block_key)
-    schema = StructType([*StructType.fromDDL(_LINEAGE), *all_text(field_names(header))])
-    arrow_schema = to_arrow_schema(schema)
-
-    def parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in _groups_of_bounded_size(_rows(batches)):
-            for columns in _parse_blocks(group):
-                yield from pa.Table.from_arrays(columns, schema=arrow_schema).to_batches()
-
-    records = blocks.mapInArrow(parse, schema)
-    return records if max_rows_per_file is None else records.where(F.col("source_row_number") <= max_rows_per_file)
+def scan_records(archives: DataFrame, header: Sequence[str], block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """Unpack the archives and return their records, for callers that need nothing else of them."""
+    return Unpacked.of(archives, Intermediates(archives.sparkSession), block_bytes=block_bytes).records(header)
 
 
 def _parse_blocks(blocks: list[dict]) -> Iterator[list[pa.Array]]:
@@ -211,7 +275,7 @@ def _align_records(blocks: list[dict]) -> list[pa.Array]:
     ]
 
 
-def _map_archives(archives: DataFrame, describe: Callable[[BinaryIO], Iterator[dict]], ddl: str) -> DataFrame:
+def _map_archives(archives: DataFrame, describe: Callable[[BinaryIO], Iterable[dict]], ddl: str) -> DataFrame:
     """The rows that `describe` yields for each opened archive, after its `path` and `ano`."""
     schema = StructType.fromDDL(ddl)
     arrow_schema = to_arrow_schema(schema)
@@ -220,13 +284,13 @@ def _map_archives(archives: DataFrame, describe: Callable[[BinaryIO], Iterator[d
         for archive in _rows(batches):
             with _StoredFile(archive["location"]) if archive["location"] else io.BytesIO(archive["content"]) as opened:
                 for row in describe(opened):
-                    yield {"path": archive["path"], "ano": archive["ano"], **row}
+                    yield {"path": archive["path"], "ano": archive["ano"], "size_bytes": archive["size_bytes"], **row}
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in _groups_of_bounded_size(described(batches)):
             yield pa.RecordBatch.from_pylist(group, arrow_schema)
 
-    return archives.select("path", "ano", "content", "location").mapInArrow(run, schema)
+    return archives.select("path", "ano", "size_bytes", "content", "location").mapInArrow(run, schema)
 
 
 class StorageError(Exception):

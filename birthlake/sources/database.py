@@ -1,27 +1,36 @@
 """Exchange of the fact table with an external relational database over JDBC."""
 
 import logging
+import math
 import os
+import re
 from collections.abc import Mapping
+from contextlib import closing
 from dataclasses import dataclass, field
 from urllib.parse import urlsplit
 
+from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
+from birthlake.operators.indicators import COUNTS, TOTAL
+from birthlake.operators.ranking import even_ranges
+from birthlake.registry import INDICATORS, Indicator
 from birthlake.schemas import BIRTHS, FACT_KEY
-from birthlake.storage import is_local, make_folder, qualified, working_folder
+from birthlake.storage import is_local, make_folder, materialized, qualified, working_folder
 
 log = logging.getLogger(__name__)
 
 URL_SETTING = "spark.birthlake.jdbc.url"
 USER_SETTING = "spark.birthlake.jdbc.user"
 TABLE_SETTING = "spark.birthlake.jdbc.table"
+CONNECTIONS_SETTING = "spark.birthlake.jdbc.connections"
 PASSWORD_VARIABLE = "BIRTHLAKE_JDBC_PASSWORD"
 
 DEFAULT_TABLE = "fato_nascimentos"
+DEFAULT_CONNECTIONS = 8
 
 # Reads are split into ranges of this column, which leads the table's unique index.
 _SPLIT_COLUMN = "source_row_number"
@@ -40,27 +49,44 @@ class ExternalFactTable:
     table: str = DEFAULT_TABLE
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     key: tuple[str, ...] = FACT_KEY
-    connections: int = 8
+    connections: int = DEFAULT_CONNECTIONS
+    rows_per_transaction: int = 1_000_000
 
     def publish(self, births: DataFrame, attempts: int = 3) -> None:
         """Insert the births whose key the database lacks, creating the table if it is absent.
 
-        Each task inserts in one transaction. If its executor is lost just after the commit, the task's retry is
-        refused by the unique index, and the next attempt sends only what is still missing.
+        Rows go in ranges of row numbers, of which each connection commits about `rows_per_transaction`. If an
+        executor is lost just after a commit, the task's retry is refused by the unique index, and the next attempt
+        sends only what is still missing.
         """
         births = births.selectExpr(*BIRTHS.names)
         self._append(births.limit(0))
         self._ensure_unique_index()
         for attempts_left in reversed(range(attempts)):
-            missing = births.join(self.read().select(*self.key), list(self.key), "left_anti")
             try:
-                self._append(missing.repartition(self.connections, *self.key))
+                self._send(births.join(self.read().select(*self.key), list(self.key), "left_anti"))
                 return
             except (Py4JJavaError, PySparkException):
                 if not attempts_left:
                     raise
                 log.warning("publishing to %s failed; sending the missing rows again", self.table)
 
+    def monthly_counts(self) -> DataFrame:
+        """Births and each indicator's cases per month, counted by the database so that no birth row leaves it."""
+        return self.query(_monthly_counts(self.table)).select("mes_ref", *COUNTS)
+
+    def create_views(self) -> None:
+        """Define the monthly view of each indicator beside the table, unless it is there."""
+        with self._connection() as connection:
+            for indicator in INDICATORS:
+                name, catalog = self._beside_table(indicator.view_name), connection.getMetaData()
+                if not catalog.getTables(None, *_as_stored(catalog, name), None).next():
+                    connection.createStatement().execute(f"CREATE VIEW {name} AS {_series(self.table, indicator)}")
+
+    def relation(self, name: str) -> DataFrame:
+        """A view in the table's schema, by its name."""
+        return self._reader().option("dbtable", self._beside_table(name)).load()
+
     def read(self) -> DataFrame:
         """The table, over parallel connections. Column selections and filters are pushed to the database."""
         bounds = f'SELECT MIN("{_SPLIT_COLUMN}") AS low, MAX("{_SPLIT_COLUMN}") AS high FROM {self.table}'
@@ -84,21 +110,64 @@ class ExternalFactTable:
         key_types = ", ".join(f"{name} VARCHAR(1024)" for name in self.key if (name, "string") in births.dtypes)
         writer.options(createTableColumnTypes=key_types).options(**self.options).mode("append").save()
 
+    def _send(self, births: DataFrame) -> None:
+        with materialized(births.orderBy(_SPLIT_COLUMN, *self.key)) as missing:
+            ranges = math.ceil(missing.count() / (self.connections * self.rows_per_transaction))
+            for in_range in even_ranges(missing, _SPLIT_COLUMN, ranges):
+                self._append(missing.where(in_range).repartition(self.connections, *self.key))
+
     def _ensure_unique_index(self) -> None:
+        with self._connection() as connection:
+            catalog = connection.getMetaData()
+            schema, table = _as_stored(catalog, self.table)
+            if not catalog.getIndexInfo(None, schema, table, True, True).next():
+                columns = ", ".join(f'"{name}"' for name in dict.fromkeys([_SPLIT_COLUMN, *self.key]))
+                connection.createStatement().execute(f"CREATE UNIQUE INDEX {table}_key ON {self.table} ({columns})")
+
+    def _beside_table(self, name: str) -> str:
+        return "".join(self.table.rpartition(".")[:2]) + name
+
+    def _connection(self) -> closing[JavaObject]:
         jvm = self.spark._jvm
         properties = jvm.java.util.Properties()
         for name, value in self.options.items():
             properties.setProperty(name, value)
-        connection = jvm.java.sql.DriverManager.getConnection(self.url, properties)
-        try:
-            catalog = connection.getMetaData()
-            stored_name = self.table.upper() if catalog.storesUpperCaseIdentifiers() else self.table.lower()
-            schema, _, table = stored_name.rpartition(".")
-            if not catalog.getIndexInfo(None, schema or None, table, True, True).next():
-                columns = ", ".join(f'"{name}"' for name in dict.fromkeys([_SPLIT_COLUMN, *self.key]))
-                connection.createStatement().execute(f"CREATE UNIQUE INDEX {table}_key ON {self.table} ({columns})")
-        finally:
-            connection.close()
+        return closing(jvm.java.sql.DriverManager.getConnection(self.url, properties))
+
+
+def _as_stored(catalog: JavaObject, name: str) -> tuple[str | None, str]:
+    """The schema and the name under which a database lists an unquoted name."""
+    schema, _, table = (name.upper() if catalog.storesUpperCaseIdentifiers() else name.lower()).rpartition(".")
+    return schema or None, table
+
+
+def _monthly_counts(table: str) -> str:
+    """Databases spell date functions differently, so this uses JDBC's escapes and builds the month from text."""
+    flags = cases = ""
+    for indicator in INDICATORS:
+        condition = re.sub(rf"\b({'|'.join(BIRTHS.names)})\b", r'"\1"', indicator.condition)
+        flags += f", CASE WHEN {condition} THEN 1 ELSE 0 END AS is_{indicator.name}"
+        cases += f', CAST(SUM(CAST(is_{indicator.name} AS BIGINT)) AS BIGINT) AS "{indicator.cases_column}"'
+    return f"""
+        SELECT
+            CAST(SUBSTR(CAST(10000 + y AS CHAR(5)), 2) || '-' || SUBSTR(CAST(100 + m AS CHAR(3)), 2) || '-01' AS DATE)
+            AS "mes_ref", y AS "ano", m AS "mes", CAST(COUNT(*) AS BIGINT) AS "{TOTAL}"{cases}
+        FROM (
+            SELECT
+                CAST({{fn YEAR("dtnasc_iso")}} AS INTEGER) AS y, CAST({{fn MONTH("dtnasc_iso")}} AS INTEGER) AS m{flags}
+            FROM {table}
+            WHERE "dtnasc_iso" IS NOT NULL
+        ) dated
+        GROUP BY y, m
+    """
+
+
+def _series(table: str, indicator: Indicator) -> str:
+    """The percentage is rounded half up in integers, which every database does alike."""
+    cases, total = f'"{indicator.cases_column}"', f'"{TOTAL}"'
+    millionths = f"({cases} * 2000000 + {total}) / (2 * {total})"
+    rate = f'CAST({millionths} AS DOUBLE PRECISION) / 10000 AS "{indicator.rate_column}"'
+    return f'SELECT "mes_ref", "ano", "mes", {total}, {cases}, {rate} FROM ({_monthly_counts(table)}) months'
 
 
 def configured_table(
@@ -114,7 +183,8 @@ def configured_table(
         raise ValueError(f"set {URL_SETTING} to a database that all executors can reach")
     login = {"user": spark.conf.get(USER_SETTING, None), "password": os.environ.get(PASSWORD_VARIABLE)}
     options = {name: value for name, value in login.items() if value}
-    return ExternalFactTable(spark, url, spark.conf.get(TABLE_SETTING, DEFAULT_TABLE), options, key)
+    connections = int(spark.conf.get(CONNECTIONS_SETTING, str(DEFAULT_CONNECTIONS)))
+    return ExternalFactTable(spark, url, spark.conf.get(TABLE_SETTING, DEFAULT_TABLE), options, key, connections)
 
 
 def _embedded_url(spark: SparkSession) -> str:

@@ -1,15 +1,14 @@
 """The download folder as a table of files: `path`, `size_bytes`, and either `content` or a `location` to read."""
 
 import re
-from urllib.parse import unquote, urlsplit
+from urllib.parse import urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from birthlake.operators.ranking import with_position
 from birthlake.registry import YearRange
-from birthlake.schemas import all_text
-from birthlake.sources.tables import literal_table
+from birthlake.sources.tables import list_files
 from birthlake.storage import exists, materialize, qualified
 
 # Manifests and lineage name a file by this prefix and its place in the download folder, wherever that lies.
@@ -23,6 +22,9 @@ DEFAULT_ARCHIVE_NAME = "BIRTHS_*_csv.zip"
 INLINE_LIMIT_SETTING = "spark.birthlake.inlineFileLimitBytes"
 DEFAULT_INLINE_LIMIT = 16 << 20
 
+# The stored bytes that a stream takes in one batch, unless a single file is larger.
+BATCH_BYTES = 16 << 30
+
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -36,18 +38,25 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The files under a download folder. Bytes are read only by the steps that use `content`."""
     if not exists(spark, folder):
         raise FileNotFoundError(f"no download folder at {folder}")
-    listed = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    filled = _from_binary_files(listed, folder)
-    # Spark lists a file of zero bytes but gives it no row, and an audit must tell empty from missing.
-    locations = literal_table(spark, [(unquote(uri),) for uri in listed.inputFiles()], all_text(["path"]))
-    empty = locations.select(_logical_path(spark, folder)).join(filled.select("path"), "path", "left_anti")
-    return filled.unionByName(from_file_table(empty.withColumn("content", F.lit(b""))))
+    return _from_binary_files(list_files(spark, folder), folder).unionByName(empty_files(spark, folder))
+
+
+def empty_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The files of zero bytes. Spark lists these but gives them no row, and an audit must tell empty from missing."""
+    filled, jvm = list_files(spark, folder), spark._jvm
+    # The listing becomes a table inside the JVM, which holds it already.
+    listing = jvm.scala.Predef.genericWrapArray(filled._jdf.inputFiles()).toSeq()
+    as_text = jvm.org.apache.spark.sql.Encoders.STRING()
+    uris = DataFrame(spark._jsparkSession.createDataset(listing, as_text).toDF(), spark)
+    listed = uris.selectExpr("url_decode(replace(value, '+', '%2B')) AS path").select(_logical_path(spark, folder))
+    empty = listed.join(filled.select(_logical_path(spark, folder)), "path", "left_anti")
+    return from_file_table(empty.withColumn("content", F.lit(b"")))
 
 
-def stream_folder(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
-    """The files under a download folder as they land. A file must be complete when it gets its final name."""
+def stream_folder(spark: SparkSession, folder: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """The non-empty files of a download folder as they land. A file must be complete when it gets its final name."""
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILES)
-    landed = reader.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch).load(folder)
+    landed = reader.options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes).load(folder)
     return _from_binary_files(landed, folder)
 
 

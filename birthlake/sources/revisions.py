@@ -1,40 +1,71 @@
 """Tables that change by adding numbered revisions, so that a failed write never harms what is stored."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+import json
+from bisect import bisect_left
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from birthlake.functions.text import quoted
 from birthlake.operators.ranking import first_per_key
 from birthlake.sources.tables import literal_table
-from birthlake.storage import child_names, exists, replace_output, write_text
+from birthlake.storage import exists, read_text, replace_output, write_text
 
 
 @dataclass(frozen=True)
 class RevisedTable:
-    """A Parquet table partitioned by `revision`. Readers see a revision only once it is marked complete."""
+    """A Parquet table partitioned by `revision`, counted from 0. Readers see one only once it is marked complete."""
 
     spark: SparkSession
     path: str
     schema: StructType
     carry_over_every: int = 50
-
-    def revisions(self) -> list[int]:
-        """The complete revisions, oldest first."""
-        return sorted(int(name) for name in child_names(self.spark, f"{self.path}/_complete") if name.isdigit())
+    partition_by: tuple[str, ...] = ()
+
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "RevisedTable":
+        """A table with the columns of its last revision; none if it has no revision."""
+        table = cls(spark, path, StructType())
+        for revision in table.revisions()[-1:]:
+            schema = json.loads(read_text(spark, f"{path}/_schemas/{revision}.json"))
+            return replace(table, schema=StructType.fromJson(schema))
+        return table
+
+    def revisions(self) -> range:
+        """The complete revisions. They leave no gaps, so a few probes find the last of however many."""
+        bound = 1
+        while self._is_complete(bound - 1):
+            bound *= 2
+        return range(bisect_left(range(bound - 1), True, bound // 2, key=lambda number: not self._is_complete(number)))
+
+    def folder(self, revision: int) -> str:
+        """Where a revision's files lie."""
+        return f"{self.path}/revision={revision}"
+
+    @contextmanager
+    def drafting(self, rows: DataFrame) -> Iterator[DataFrame]:
+        """Write the next revision and yield its rows as stored. It is marked complete only if the block ends well."""
+        revision = len(self.revisions())
+        layout = {"partitionBy": list(self.partition_by), "partitionOverwriteMode": "static"}
+        replace_output(self._in_order(rows), self.folder(revision), **layout)
+        yield self._edition(revision)
+        write_text(self.spark, f"{self.path}/_schemas/{revision}.json", self.schema.json())
+        write_text(self.spark, f"{self.path}/_complete/{revision}", "")
 
     def add(self, rows: DataFrame, revision: int | None = None) -> None:
         """Store `rows` as the given revision, by default the next. A complete revision is never rewritten."""
-        if revision is None:
-            revision = max(self.revisions(), default=-1) + 1
-        elif exists(self.spark, f"{self.path}/_complete/{revision}"):
-            # A stream that replays a batch must still compute it, or its state would fall behind.
-            rows.write.format("noop").mode("append").save()
-            return
-        replace_output(rows.selectExpr(*self.schema.names), f"{self.path}/revision={revision}")
-        write_text(self.spark, f"{self.path}/_complete/{revision}", "")
+        stored = self.revisions()
+        if revision is None or revision == len(stored):
+            with self.drafting(rows):
+                return
+        if revision not in stored:
+            raise ValueError(f"revision {revision} cannot follow the {len(stored)} revisions of {self.path}")
+        # A stream that replays a batch must still compute it, or its state would fall behind.
+        rows.write.format("noop").mode("append").save()
 
     def history(self) -> DataFrame:
         """The rows of all revisions, with their `revision`."""
@@ -42,29 +73,66 @@ class RevisedTable:
 
     def newest(self) -> DataFrame:
         """The last revision alone: the current state of a table whose revisions are whole editions."""
-        return self._read(self.revisions()[-1:]).drop("revision")
+        revisions = self.revisions()
+        return self._edition(revisions[-1]) if revisions else literal_table(self.spark, [], self.schema)
 
     def upsert(self, changed: DataFrame, key: Sequence[str], revision: int) -> None:
         """Store the new rows of some keys. Now and then all other keys are carried along, which keeps reads short."""
-        if revision % self.carry_over_every == 0:
-            earlier = self._read(self._since_carry_over([number for number in self.revisions() if number < revision]))
+        if self.carries_over(revision):
+            earlier = self._read(self._since_carry_over(range(revision)))
             changed = _newest_rows(earlier.unionByName(changed.withColumn("revision", F.lit(revision))), key)
         self.add(changed, revision)
 
     def merged(self, key: Sequence[str]) -> DataFrame:
         """Each key's newest row: the current state of a table that is written by `upsert`."""
-        return _newest_rows(self._read(self._since_carry_over(self.revisions())), key)
+        return _newest_rows(self.recent(), key)
+
+    def carries_over(self, revision: int) -> bool:
+        """Whether a revision is one of those from which `recent` starts reading."""
+        return revision % self.carry_over_every == 0
+
+    def recent_revisions(self) -> range:
+        """The last revision that carries over, and those after it."""
+        return self._since_carry_over(self.revisions())
+
+    def recent(self) -> DataFrame:
+        """The rows of the recent revisions, with their `revision`."""
+        return self._read(self.recent_revisions())
 
-    def _since_carry_over(self, revisions: list[int]) -> list[int]:
-        whole = max((number for number in revisions if number % self.carry_over_every == 0), default=0)
-        return [number for number in revisions if number >= whole]
+    def compact(self) -> None:
+        """Copy each full run of `carry_over_every` revisions into one bundle of large files, for `appended`."""
+        bundles, size = self._bundles(), self.carry_over_every
+        for bundle in range(len(bundles.revisions()), len(self.revisions()) // size):
+            bundles.add(self._read(range(bundle * size, (bundle + 1) * size)).hint("rebalance", *self.partition_by))
 
-    def _read(self, revisions: Sequence[int]) -> DataFrame:
+    def appended(self) -> DataFrame:
+        """All rows of a table whose revisions only add rows, from the bundles as far as they reach."""
+        bundles = self._bundles()
+        bundled = bundles.revisions()
+        loose = self.revisions()[len(bundled) * self.carry_over_every :]
+        return bundles._read(bundled).unionByName(self._read(loose)).drop("revision")
+
+    def _bundles(self) -> "RevisedTable":
+        return replace(self, path=f"{self.path}/_bundles")
+
+    def _is_complete(self, revision: int) -> bool:
+        return exists(self.spark, f"{self.path}/_complete/{revision}")
+
+    def _since_carry_over(self, revisions: range) -> range:
+        return revisions[(len(revisions) - 1) // self.carry_over_every * self.carry_over_every :]
+
+    def _edition(self, revision: int) -> DataFrame:
+        return self._in_order(self.spark.read.schema(self.schema).parquet(self.folder(revision)))
+
+    def _read(self, revisions: range) -> DataFrame:
         schema = StructType([*self.schema, StructField("revision", LongType())])
         if not revisions:
             return literal_table(self.spark, [], schema)
-        folders = [f"{self.path}/revision={revision}" for revision in revisions]
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return self._in_order(reader.parquet(*map(self.folder, revisions)), "revision")
+
+    def _in_order(self, rows: DataFrame, *more: str) -> DataFrame:
+        return rows.selectExpr(*map(quoted, self.schema.names), *more)
 
 
 def _newest_rows(history: DataFrame, key: Sequence[str]) -> DataFrame:

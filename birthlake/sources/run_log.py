@@ -13,13 +13,13 @@ from birthlake.storage import exists, write_json
 _SUMMARY = """
     run_id string, etl_version string, started_at timestamp, finished_at timestamp, start_year int, end_year int,
     paths map<string, string>, files_processed bigint, files_skipped bigint, rows_read bigint, rows_written bigint,
-    invalid_codestab bigint, total_columns int
+    invalid_codestab bigint, total_columns int, input_fingerprint string
 """
 
 
 @dataclass(frozen=True)
 class RunSummary:
-    """What one finished run read and wrote."""
+    """What one finished run read and wrote. The fingerprint covers its rules and its archives' paths and sizes."""
 
     run_id: str
     etl_version: str
@@ -34,6 +34,7 @@ class RunSummary:
     rows_written: int
     invalid_codestab: int
     total_columns: int
+    input_fingerprint: str
 
 
 @dataclass(frozen=True)

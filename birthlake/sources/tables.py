@@ -8,11 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from birthlake.schemas import DEFAULTS
 from birthlake.storage import exists, stored_bytes
 
-# Spark gives a file up to this size to a single task.
-_ONE_SPLIT_BYTES = 4 << 20
-
 # Parquet's usual row group, the smallest part of a larger file that a task can read.
 _ROW_GROUP_BYTES = 128 << 20
 
@@ -25,24 +23,20 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str, spread_by: Sequence[str] = ()) -> DataFrame:
     """Read an input table.
 
-    Callers with heavy work per row name evenly distributed columns in `spread_by`. A table of few row groups is
-    then repartitioned by them if one task would get over twice a core's share. A large table is never shuffled.
+    Callers with heavy work per row name evenly distributed columns in `spread_by`. A table with too few row
+    groups for half the cores is then repartitioned by them. A large table is never shuffled.
     """
     path = table_path(data_dir, name)
     table = spark.read.parquet(path)
     cores = spark.sparkContext.defaultParallelism
-    if spread_by and _leaves_cores_idle(table, stored_bytes(spark, path), cores):
+    if spread_by and 2 * stored_bytes(spark, path) < cores * _ROW_GROUP_BYTES:
         return table.repartition(cores, *spread_by)
     return table
 
 
-def _leaves_cores_idle(table: DataFrame, size: int, cores: int) -> bool:
-    if size <= _ONE_SPLIT_BYTES:
-        return True
-    if size >= cores * _ROW_GROUP_BYTES:
-        return False
-    rows_per_task = table.groupBy(F.spark_partition_id()).count()
-    return bool(rows_per_task.agg(F.max("count") > 2 * F.sum("count") / cores).first()[0])
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """The files under `path` that are neither hidden nor empty. Their `content` is read only if it is used."""
+    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
 
 
 def literal_table(spark: SparkSession, rows: Sequence[tuple], schema: StructType) -> DataFrame:
@@ -56,3 +50,10 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFra
     if not exists(spark, path):
         return literal_table(spark, [], schema)
     return spark.read.schema(schema).parquet(path).selectExpr(*schema.names)
+
+
+def with_defaults(rows: DataFrame, schema: StructType) -> DataFrame:
+    """Add the columns of a warehouse table that `rows` omits. A null that is given stays null."""
+    given = set(rows.columns)
+    omitted = {one.name: F.lit(DEFAULTS.get(one.name)).cast(one.dataType) for one in schema if one.name not in given}
+    return rows.withColumns(omitted) if omitted else rows

@@ -24,6 +24,10 @@ from pyarrow import csv as arrow_csv
 ENCODING = "latin-1"
 BLOCK_BYTES = 512 << 10
 
+# A record must be held whole. One this large is the rest of a file after a quote that never closes, and is reported
+# as damage instead of being cut short or buffered until the worker dies.
+RECORD_BYTES = 32 << 20
+
 # What `zipfile` raises for damaged, encrypted or unsupported content.
 DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, struct.error, EOFError, OSError, RuntimeError, ValueError)
 
@@ -44,26 +48,26 @@ class Member(NamedTuple):
     blocks: Iterator[Block]
 
 
-def open_member(archive: BinaryIO, block_bytes: int = BLOCK_BYTES, verify: bool = False) -> Member:
+def open_member(archive: BinaryIO, block_bytes: int = BLOCK_BYTES, record_bytes: int = RECORD_BYTES) -> Member:
     """Open the archive's first `.csv` member. Header names come stripped and in upper case.
 
-    A bad checksum raises when the last block is read. With `verify` it raises here, before any block is used.
+    A bad checksum raises when the last block is read, and so does a record that outgrows `record_bytes`.
     """
     package = zipfile.ZipFile(archive)
-    entry = next((entry for entry in package.infolist() if entry.filename.lower().endswith(".csv")), None)
+    entry = _csv_entry(package)
     if entry is None:
         raise zipfile.BadZipFile("No CSV member")
-    if verify:
-        _read_through(package, entry)
     stream = package.open(entry)
-    start = stream.readline(BLOCK_BYTES)
+    start = stream.readline(block_bytes)
+    while not re.search(rb"[\r\n]", start) and (more := _read_on(stream, start, block_bytes, record_bytes)):
+        start += more
     if not start:
         raise zipfile.BadZipFile("Empty CSV member")
     start = start.removeprefix(codecs.BOM_UTF8)
     first_line = re.match(rb"[^\r\n]*", start).group()
     delimiter = ";" if first_line.count(b";") >= first_line.count(b",") else ","
 
-    blocks = _cut_blocks(start, stream, delimiter, block_bytes)
+    blocks = _cut_blocks(start, stream, delimiter, block_bytes, record_bytes)
     first = next(blocks, Block(0, b""))
     lines = _lines(first.text)
     names = [name.strip().upper() for name in next(csv.reader(lines, delimiter=delimiter), [])]
@@ -98,10 +102,14 @@ def parse_columns(text: bytes, delimiter: str, width: int) -> tuple[pa.Table, di
     return table, ragged
 
 
-def first_bad_member(archive: BinaryIO) -> str | None:
-    """The first member that does not unpack to its stored checksum. Raises if the archive does not open."""
+def first_bad_member(archive: BinaryIO, csv_is_sound: bool = False) -> str | None:
+    """The first member that does not unpack to its stored checksum. Raises if the archive does not open.
+
+    A caller that has just read the CSV member to its end says so with `csv_is_sound`, which saves inflating it again.
+    """
     package = zipfile.ZipFile(archive)
-    for entry in package.infolist():
+    sound = _csv_entry(package) if csv_is_sound else None
+    for entry in (entry for entry in package.infolist() if entry is not sound):
         try:
             _read_through(package, entry)
         except DAMAGE:
@@ -109,6 +117,17 @@ def first_bad_member(archive: BinaryIO) -> str | None:
     return None
 
 
+def _csv_entry(package: zipfile.ZipFile) -> zipfile.ZipInfo | None:
+    return next((entry for entry in package.infolist() if entry.filename.lower().endswith(".csv")), None)
+
+
+def _read_on(stream: BinaryIO, unfinished: bytes, block_bytes: int, record_bytes: int) -> bytes:
+    """More text for an unfinished record. The amount doubles, so rescanning a long record stays linear."""
+    if len(unfinished) > record_bytes:
+        raise ValueError(f"A record is over {record_bytes} bytes long; is a quote left open?")
+    return stream.read(max(block_bytes, len(unfinished)))
+
+
 def _lines(text: bytes) -> io.StringIO:
     """`text` ready for `csv.reader`, which by default refuses very long values."""
     csv.field_size_limit(max(len(text), csv.field_size_limit()))
@@ -121,11 +140,13 @@ def _read_through(package: zipfile.ZipFile, entry: zipfile.ZipInfo) -> None:
             pass
 
 
-def _cut_blocks(pending: bytes, stream: BinaryIO, delimiter: str, block_bytes: int) -> Iterator[Block]:
+def _cut_blocks(
+    pending: bytes, stream: BinaryIO, delimiter: str, block_bytes: int, record_bytes: int
+) -> Iterator[Block]:
     def block(text: bytes, ends: np.ndarray) -> Block:
         return Block(int(np.count_nonzero(np.diff(ends, prepend=-1) > 1)), text[: ends[-1] + 1])
 
-    while more := stream.read(max(block_bytes, len(pending))):
+    while more := _read_on(stream, pending, block_bytes, record_bytes):
         pending += more
         if (ends := _record_ends(pending, delimiter)).size:
             yield block(pending, ends)

@@ -11,7 +11,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 # The names that Spark's writers leave in an output folder.
-_WRITTEN_BY_SPARK = re.compile(r"part-.*|ano=.*|_SUCCESS|_temporary|\.spark-staging-.*|\..*\.crc")
+_WRITTEN_BY_SPARK = re.compile(r"part-.*|(?:ano|year)=.*|_SUCCESS|_temporary|\.spark-staging-.*|\..*\.crc")
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -67,14 +67,14 @@ class Intermediates:
     def __exit__(self, *_: object) -> None:
         self._release(keep=0)
 
-    def add(self, rows: DataFrame) -> DataFrame:
-        """`materialize` the rows."""
+    def add(self, rows: DataFrame, **options: Any) -> DataFrame:
+        """`materialize` the rows, with these options for the Parquet writer."""
         folder = working_folder(self._spark, "intermediate")
-        rows.write.mode("errorifexists").parquet(folder)
+        rows.write.options(**options).mode("errorifexists").parquet(folder)
         self._folders.append(folder)
         file_system, own_folder = _resolve(self._spark, folder)
         file_system.deleteOnExit(own_folder)
-        return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+        return self._spark.read.schema(rows.schema).parquet(folder)
 
     def advance(self, rows: DataFrame) -> DataFrame:
         """Store the next state of an iteration and release the earlier ones."""
@@ -144,6 +144,16 @@ def child_names(spark: SparkSession, folder: str) -> Iterator[str]:
             yield listing.next().getPath().getName()
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of one small UTF-8 file."""
+    file_system, hadoop_path = _resolve(spark, path)
+    stream = file_system.open(hadoop_path)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write one small UTF-8 file, replacing its earlier content."""
     file_system, hadoop_path = _resolve(spark, path)

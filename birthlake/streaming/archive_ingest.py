@@ -1,7 +1,9 @@
 """Harmonizing archives continuously as they land, each exactly once."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -11,9 +13,10 @@ from birthlake.operators.lookup import Lookup
 from birthlake.plans.concurrency import side_by_side
 from birthlake.registry import RAW_FIELDS, YearRange
 from birthlake.schemas import DERIVED, all_text
-from birthlake.sources.archives import inspect_archives, scan_records
-from birthlake.sources.downloads import select_archives
+from birthlake.sources.archives import Unpacked
+from birthlake.sources.downloads import BATCH_BYTES, empty_files, select_archives, stream_folder
 from birthlake.sources.revisions import RevisedTable
+from birthlake.storage import Intermediates
 from birthlake.streaming.running import start
 
 
@@ -21,32 +24,48 @@ class ArchiveIngest:
     """Keeps a harmonized table, a list of unusable archives and the stream's progress under `folder`.
 
     Layouts to come are unknown, so records are aligned to the registry's 68 known fields. Each batch is one
-    revision of the table, stamped with its own run id, so a replayed batch is stored only once.
+    revision of the table, stamped with its own run id, so a replayed batch is stored only once. Every
+    `compact_every` revisions are then bundled into large files.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, places: Lookup):
+    def __init__(self, spark: SparkSession, folder: str, places: Lookup, compact_every: int = 50):
+        self.spark = spark
         self.places = places
         self.checkpoint_dir = f"{folder}/progress"
-        self.records = RevisedTable(spark, f"{folder}/harmonized", StructType([*all_text(RAW_FIELDS), *DERIVED]))
-        self.problems = RevisedTable(spark, f"{folder}/skipped_archives", all_text(["path", "problem"]))
+        columns = StructType([*all_text(RAW_FIELDS), *DERIVED])
+        self.records = RevisedTable(spark, f"{folder}/harmonized", columns, compact_every, partition_by=("year",))
+        self.problems = RevisedTable(spark, f"{folder}/skipped_archives", all_text(["path", "problem"]), compact_every)
 
     def start(self, files: DataFrame, every: str | None = None) -> StreamingQuery:
         """Ingest a stream of downloaded files. No archive is too late, and no year too recent."""
-        return start(select_archives(files, YearRange()), self._store, self.checkpoint_dir, every)
+        return start(files, self._store, self.checkpoint_dir, every)
+
+    def watch(self, raw_dir: str, every: str | None = None, batch_bytes: int = BATCH_BYTES) -> StreamingQuery:
+        """Ingest the files that land in a download folder. Empty ones, which a stream passes over, are reported."""
+
+        def store(files: DataFrame, batch_id: int) -> None:
+            unreported = empty_files(self.spark, raw_dir).join(self.skipped_archives(), "path", "left_anti")
+            self._store(files.unionByName(unreported), batch_id)
+
+        return start(stream_folder(self.spark, raw_dir, batch_bytes), store, self.checkpoint_dir, every)
 
     def harmonized(self) -> DataFrame:
         """The records of all batches stored so far."""
-        return self.records.history().drop("revision")
+        return self.records.appended()
 
     def skipped_archives(self) -> DataFrame:
         """The archives that could not be read, with the reason."""
-        return self.problems.history().drop("revision")
+        return self.problems.appended()
 
-    def _store(self, archives: DataFrame, batch_id: int) -> None:
-        def store_records() -> None:
-            self.records.add(harmonize(scan_records(archives, RAW_FIELDS), self.places, run_stamp()), batch_id)
+    def _store(self, files: DataFrame, batch_id: int) -> None:
+        def store(table: RevisedTable, rows: Callable[[], DataFrame]) -> None:
+            table.add(rows(), batch_id)
+            table.compact()
 
-        def store_problems() -> None:
-            self.problems.add(inspect_archives(archives).where(F.col("problem").isNotNull()), batch_id)
+        def records() -> DataFrame:
+            return harmonize(unpacked.records(RAW_FIELDS), self.places, run_stamp())
 
-        side_by_side(archives.sparkSession, store_records, store_problems)
+        with Intermediates(self.spark) as stored:
+            unpacked = Unpacked.of(select_archives(files, YearRange()), stored)
+            steps = partial(store, self.records, records), partial(store, self.problems, unpacked.unusable)
+            side_by_side(self.spark, *steps)

@@ -6,19 +6,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from birthlake.plans.load import FactLoad
+from birthlake.sources.key_index import KeyIndex
 from birthlake.streaming.running import start
 
 log = logging.getLogger(__name__)
 
 
-def start_fact_load(staged: DataFrame, load: FactLoad, checkpoint_dir: str, every: str | None = None) -> StreamingQuery:
+def start_fact_load(
+    staged: DataFrame, load: FactLoad, checkpoint_dir: str, every: str | None = None, index_every: int = 20
+) -> StreamingQuery:
     """Apply `load` to each batch of a stream of staged rows.
 
     The fact table itself says which keys are taken. So the stream holds no state, no row is too late, and a
-    replayed batch inserts nothing twice.
+    replayed batch inserts nothing twice. Every `index_every` batches the table's key index catches up, so that a
+    batch reads only the stored keys near its own.
     """
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
+        if batch_id % index_every == 0:
+            KeyIndex(load.target, load.key).refresh()
         for _ in load.commits(batch):
             log.info("committed batch %d", batch_id)
 

@@ -1,14 +1,13 @@
 """Running totals that are kept current as records arrive."""
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from birthlake.operators.indicators import monthly_counts, with_rates
+from birthlake.operators.indicators import monthly_counts, summed_counts, with_rates
 from birthlake.operators.lookup import Lookup
 from birthlake.operators.raw_profiles import archive_counters
 from birthlake.schemas import STAGED_KEY
@@ -27,11 +26,10 @@ class Monitor:
     totals: DataFrame
     key: Sequence[str]
     folder: str
-    large_state: bool = False
 
-    def start(self, every: str | None = None) -> StreamingQuery:
+    def start(self, every: str | None = None, state_partitions: int | None = None) -> StreamingQuery:
         """Start updating the stored table, or resume where the last query stopped."""
-        return start(self.totals, self._store, f"{self.folder}/progress", every, self.large_state)
+        return start(self.totals, self._store, f"{self.folder}/progress", every, state_partitions)
 
     def current(self) -> DataFrame:
         """The totals as of the last stored batch."""
@@ -44,19 +42,34 @@ class Monitor:
         return RevisedTable(self.totals.sparkSession, f"{self.folder}/totals", self.totals.schema)
 
 
-def indicator_monitor(staged: DataFrame, folder: str) -> Monitor:
+class IndicatorMonitor:
     """Monthly preterm and low-weight rates per state of residence, from a stream of staged births.
 
     A repeated row counts once and an old birth revises its month, however late either comes. That rules out a
-    watermark, so the state holds one key per dated birth.
+    watermark, so the state holds one key per dated birth: choose its partitions for all births to come.
+    Each batch adds its new births to the last edition of the rates, and a replayed batch finds its edition stored.
     """
-    births = staged.select(*STAGED_KEY, "dtnasc_iso", "codmunres_uf", "semagestac", "peso_int")
-    dated = births.where(F.col("dtnasc_iso").isNotNull())
-    # A stream's `dropDuplicates` has no map-side step, so all copies of one row would go to a single task.
-    distinct = dated.mapInArrow(_drop_nearby_copies, dated.schema).dropDuplicates(list(STAGED_KEY))
-    rates = with_rates(monthly_counts(distinct, ["codmunres_uf"]))
-    key = ("mes_ref", "codmunres_uf")
-    return Monitor(rates.select(*key, *rates.drop(*key).columns), key, folder, large_state=True)
+
+    def __init__(self, staged: DataFrame, folder: str):
+        births = staged.select(*STAGED_KEY, "dtnasc_iso", "codmunres_uf", "semagestac", "peso_int")
+        stamped = births.where(F.col("dtnasc_iso").isNotNull()).withColumn("batch_time", F.current_timestamp())
+        # Unlike a stream's `dropDuplicates`, an aggregate merges the copies of a row before the shuffle.
+        is_new = (F.min("batch_time") == F.max("batch_time")).alias("is_new")
+        self._arrivals = stamped.groupBy(*births.columns).agg(is_new)
+        self._progress = f"{folder}/progress"
+        self._rates = RevisedTable(staged.sparkSession, f"{folder}/totals", _rates(_counts(births)).schema)
+
+    def start(self, every: str | None = None, state_partitions: int | None = None) -> StreamingQuery:
+        """Start updating the stored table, or resume where the last query stopped."""
+        return start(self._arrivals, self._store, self._progress, every, state_partitions, large_state=True)
+
+    def current(self) -> DataFrame:
+        """The rates as of the last stored batch."""
+        return self._rates.newest()
+
+    def _store(self, arrivals: DataFrame, batch_id: int) -> None:
+        added = _counts(arrivals.where("is_new"))
+        self._rates.add(_rates(added.unionByName(self.current(), allowMissingColumns=True)), batch_id)
 
 
 def quality_monitor(records: DataFrame, places: Lookup, folder: str) -> Monitor:
@@ -64,6 +77,9 @@ def quality_monitor(records: DataFrame, places: Lookup, folder: str) -> Monitor:
     return Monitor(archive_counters(records, places), ("source_zip",), folder)
 
 
-def _drop_nearby_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+def _counts(births: DataFrame) -> DataFrame:
+    return monthly_counts(births, ["codmunres_uf"])
+
+
+def _rates(counts: DataFrame) -> DataFrame:
+    return with_rates(counts.groupBy("mes_ref", "codmunres_uf").agg(*summed_counts()))

@@ -7,24 +7,36 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from birthlake.sources.downloads import BATCH_BYTES
+from birthlake.sources.tables import list_files
 from birthlake.storage import working_folder
 
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ON_DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+# The stored input whose keys one partition of a stream's state can hold with ease.
+_INPUT_BYTES_PER_STATE_PARTITION = 1 << 30
 
-def replay(spark: SparkSession, path: str, batches: int = 3, columns: Sequence[str] = ("*",)) -> DataFrame:
-    """A stream that delivers all rows of a stored Parquet table in about `batches` batches, for backfills.
+
+def replay(
+    spark: SparkSession, path: str, batches: int = 3, columns: Sequence[str] = ("*",), batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
+    """A stream of all rows of a stored Parquet table, for backfills: about `batches` batches, or more of `batch_bytes`.
 
     A batch is made of whole files. A table with enough of them is read in place; any other is split into a copy.
     """
     table = spark.read.parquet(path).select(*columns)
-    if len(table.inputFiles()) < batches:
+    if list_files(spark, path).count() < batches:
         path = working_folder(spark, "landing")
         table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(path)
-        table = spark.read.schema(table.schema).parquet(path)
-    files_per_batch = math.ceil(len(table.inputFiles()) / batches)
-    return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    # The half file of slack keeps files of slightly different sizes from spilling into further batches.
+    share = list_files(spark, path).selectExpr(f"ceil(sum(length) / {batches} + avg(length) / 2)").first()[0]
+    return spark.readStream.schema(table.schema).option("maxBytesPerTrigger", min(share, batch_bytes)).parquet(path)
+
+
+def state_partitions_for(spark: SparkSession, expected_bytes: int) -> int:
+    """Enough state partitions for a stream that will read so many stored bytes in its life, and for every core."""
+    return max(spark.sparkContext.defaultParallelism, math.ceil(expected_bytes / _INPUT_BYTES_PER_STATE_PARTITION))
 
 
 def start(
@@ -32,6 +44,7 @@ def start(
     store_batch: Callable[[DataFrame, int], None],
     checkpoint_dir: str,
     every: str | None = None,
+    state_partitions: int | None = None,
     large_state: bool = False,
 ) -> StreamingQuery:
     """Hand each batch of new or changed rows to `store_batch`, keeping progress in `checkpoint_dir`.
@@ -39,27 +52,31 @@ def start(
     With an interval such as "1 minute" in `every` the query keeps running; without one it stops when it has caught
     up. After a stop the last batch may be handed over again, so `store_batch` must be safe to repeat.
 
-    Unless the session says otherwise, state gets one partition per core, and `large_state` is kept in RocksDB
-    rather than on the heap. Both are fixed when a stream first starts.
+    State is divided into `state_partitions`, by default the session's shuffle partitions, and `large_state` is kept
+    in RocksDB unless the session names a store. Both are fixed when a stream first starts.
     """
-    spark = stream.sparkSession
-    defaults = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    spark, settings = stream.sparkSession, {}
+    if state_partitions:
+        settings["spark.sql.shuffle.partitions"] = str(state_partitions)
     if large_state:
-        defaults[_STATE_STORE_SETTING] = _ON_DISK_STATE
+        settings[_STATE_STORE_SETTING] = spark.conf.get(_STATE_STORE_SETTING, _ON_DISK_STATE)
     writer = stream.writeStream.foreachBatch(store_batch).outputMode("update")
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     # A query copies the session's settings when it starts.
-    with _where_unset(spark, defaults):
+    with _configured(spark, settings):
         return writer.start(checkpointLocation=checkpoint_dir)
 
 
 @contextmanager
-def _where_unset(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
+def _configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    earlier = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name, value in earlier.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -10,6 +10,12 @@ from tests.awkward_tables import write_awkward_tables
 from tests.support import DataSet
 
 
+def data_folder(name: str) -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"]) / name
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
@@ -28,13 +34,13 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def typical() -> DataSet:
     """Realistic tables with the usual amount of dirt."""
-    return DataSet(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return DataSet(data_folder("sf0.01"))
 
 
 @pytest.fixture(scope="session")
 def large() -> DataSet:
     """Tables with enough series and distinct values to judge models and sketches by."""
-    return DataSet(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return DataSet(data_folder("sf0.1"))
 
 
 @pytest.fixture(scope="session")

@@ -11,12 +11,15 @@ from pathlib import Path
 import duckdb
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from birthlake.schemas import BIRTHS
 from birthlake.sources.downloads import from_file_table
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "VARCHAR[]": "array<string>", "DOUBLE[]": "array<double>"}
 
+REFUSE_ANCIENT_DATES = {"spark.sql.parquet.datetimeRebaseModeInWrite": "EXCEPTION"}
+
 
 class DataSet:
     """A folder of input tables, which DuckDB sees as views."""
@@ -71,6 +74,20 @@ def plan_of(result: DataFrame) -> str:
     return text.getvalue()
 
 
+def rows_scanned(result: DataFrame) -> int:
+    """Run `result`, and count the rows that its file scans produced. Adaptive execution must be off."""
+    result.collect()
+    leaves = result._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = (leaves.apply(index) for index in range(leaves.size()))
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans if "parquet" in scan.nodeName())
+
+
+def failing_to_write(rows: DataFrame, row_number: int) -> DataFrame:
+    """Give one row a date that Parquet's writer refuses, so that a task dies with its file half written."""
+    too_early = F.when(F.col("source_row_number") == row_number, F.lit(date(1500, 1, 1)))
+    return rows.withColumn("dtnasc_iso", too_early)
+
+
 def zipped(members: dict[str, str | bytes], compression: int = zipfile.ZIP_DEFLATED) -> bytes:
     buffer = io.BytesIO()
     with zipfile.ZipFile(buffer, "w", compression) as archive:

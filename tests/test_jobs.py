@@ -1,22 +1,38 @@
 """The batch jobs and the command line, run on real folders. The files in them are made up for the tests."""
 
 import json
+import re
+import zipfile
+from datetime import date
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
 from birthlake import cli
-from birthlake.operators.harmonize import CleaningRules
+from birthlake.operators.harmonize import CleaningRules, harmonize
+from birthlake.operators.raw_profiles import parsing_losses
 from birthlake.plans import end_to_end
 from birthlake.plans.audit import audit
+from birthlake.plans.export import export_series
 from birthlake.plans.harmonize import HarmonizeJob, ProcessedFolder, RawInputs, UnusableArchiveError
 from birthlake.plans.load import FactLoad
 from birthlake.plans.staging import load_staging_table, write_staging_csv
-from birthlake.plans.warehouse import CATEGORIES, FACILITIES, FACT, MUNICIPALITIES, Warehouse
+from birthlake.plans.warehouse import CATEGORIES, FACILITIES, FACT, MUNICIPALITIES, STAGING, Warehouse
 from birthlake.registry import Measure, YearRange
 from birthlake.schemas import DERIVED
+from birthlake.sources import zipped_csv
 from birthlake.sources.manifests import read_manifest_files
-from tests.support import archive_path, assert_same_rows, zipped
+from tests.support import (
+    REFUSE_ANCIENT_DATES,
+    archive_path,
+    assert_same_rows,
+    birth,
+    births,
+    failing_to_write,
+    plan_of,
+    zipped,
+)
 
 PLACES = [{"id": 3509502, "nome": "Campinas", "microrregiao": {"mesorregiao": {"UF": {"sigla": "SP"}}}}]
 LISTED = [{"saved_as": archive_path(2020, name).replace("/", "\\"), "status": "ok"} for name in "acd"]
@@ -69,7 +85,8 @@ def test_harmonizing_writes_the_table_and_everything_that_describes_it(raw, proc
     )
     assert summary == latest
     assert (summary["rows_written"], summary["invalid_codestab"], summary["files_skipped"]) == (6, 5, 1)
-    assert (summary["paths"]["raw"], summary["paths"]["table"]) == (raw.location, processed.table)
+    assert (summary["paths"]["raw"], summary["paths"]["table"]) == (raw.location, f"{processed.table}/revision=0")
+    assert re.search(r"PartitionFilters: \[.*year#\d+ = 2019", plan_of(processed.read().where("year = 2019")))
 
 
 def test_failed_runs_log_nothing_and_keep_the_table(raw, processed):
@@ -87,13 +104,44 @@ def test_failed_runs_log_nothing_and_keep_the_table(raw, processed):
     assert processed.read().count() == 2
 
 
-def test_columns_rules_and_a_row_limit_can_be_chosen(raw, processed):
+@pytest.mark.parametrize(
+    ("fault", "message"), [(lambda rows: failing_to_write(rows, 2), "ANCIENT"), (lambda rows: rows.limit(1), "1 rows")]
+)
+def test_a_run_that_dies_while_writing_or_loses_rows_keeps_the_table(
+    raw, processed, monkeypatch, configure, fault, message
+):
+    configure(REFUSE_ANCIENT_DATES)
+    HarmonizeJob(YearRange(2019, 2019)).run(raw, processed)
+    with monkeypatch.context() as patch, pytest.raises(Exception, match=message):
+        patch.setattr("birthlake.plans.harmonize.harmonize", lambda *arguments: fault(harmonize(*arguments)))
+        HarmonizeJob(overwrite=True).run(raw, processed)
+    assert processed.read().count() == processed.log.latest().first().rows_written == 2
+    HarmonizeJob(overwrite=True).run(raw, processed)
+    assert processed.read().count() == 6
+
+
+def test_harmonizing_and_auditing_each_inflate_an_archive_once(spark, root, raw, processed, monkeypatch):
+    opened = spark.sparkContext.accumulator(0)
+
+    class CountingZipFile(zipfile.ZipFile):
+        def open(self, *arguments):
+            opened.add(1)
+            return super().open(*arguments)
+
+    monkeypatch.setattr(zipped_csv, "zipfile", SimpleNamespace(ZipFile=CountingZipFile, BadZipFile=zipfile.BadZipFile))
+    HarmonizeJob().run(raw, processed)
+    assert opened.value == 3
+    audit(raw, processed, read_manifest_files(spark, f"{root}/manifests"), f"{root}/audit")
+    assert opened.value == 6
+
+
+def test_columns_and_rules_can_be_chosen(raw, processed):
     rules = CleaningRules(measures={"peso": Measure(2500, 6000, "int")})
-    run = HarmonizeJob(header=["peso", "extra"], max_rows_per_file=1, rules=rules).run(raw, processed)
-    assert (run.rows_read, run.total_columns) == (3, 25)
+    run = HarmonizeJob(header=["peso", "extra"], rules=rules).run(raw, processed)
+    assert (run.rows_read, run.total_columns) == (6, 25)
     assert_same_rows(
         processed.read().select("peso", "peso_int", "missing_count").collect(),
-        [("2400", None, 1), *[(None, None, 2)] * 2],
+        [("2400", None, 1), *[(None, None, 2)] * 5],
     )
 
 
@@ -158,6 +206,7 @@ def test_the_audit_needs_its_inputs_and_reports_every_planted_fault(spark, root,
     }
     assert weights == {"raw": (4, 5), "harmonized": (1, 1)}
     assert (len(report["missing_values"]), len(report["missing_before_after"])) == (30, 6)
+    assert report["missing_before_after"] == [row.asDict() for row in parsing_losses(processed.read()).collect()]
     assert report["downloads"]["unreadable_manifests"] == 1
     assert (len(lines_in(root / "audit/manifest_entries")), len(lines_in(root / "audit/archive_checks"))) == (3, 4)
 
@@ -182,8 +231,8 @@ def test_the_chain_resumes_after_a_stop_at_any_stage(spark, root, raw, processed
 
     assert processed.log.history().count() == 1
     assert [
-        warehouse.relation(table).count() for table in (FACT, MUNICIPALITIES, FACILITIES, CATEGORIES)
-    ] == [4, 1, 1, 20]
+        warehouse.relation(table).count() for table in (FACT, MUNICIPALITIES, FACILITIES, CATEGORIES, STAGING)
+    ] == [4, 1, 1, 20, 6]
     assert [row.failed_rules for row in warehouse.loader().quarantined().collect()] == [["semagestac"]] * 2
     assert lines_in(root / "series/vw_indice_prematuridade_mensal") == [
         "mes_ref,ano,mes,total_nascimentos,total_prematuros,indice_prematuridade_pct",
@@ -192,6 +241,25 @@ def test_the_chain_resumes_after_a_stop_at_any_stage(spark, root, raw, processed
     ]
 
 
+def test_an_archive_that_lands_after_harmonizing_is_loaded_too(spark, root, raw, processed):
+    HarmonizeJob().run(raw, processed)
+    (root / "raw/2020/BIRTHS_late_csv.zip").write_bytes(zipped({"a.csv": "PESO\n" + "3000\n" * 50}))
+    later, warehouse = RawInputs.from_folders(spark, f"{root}/raw"), Warehouse.in_working_folder(spark)
+    end_to_end.run_all_stages(later, processed, warehouse, f"{root}/series")
+    assert warehouse.read(FACT).count() == 54
+    assert HarmonizeJob(rules=CleaningRules(markers=["?"])).fingerprint(later) != HarmonizeJob().fingerprint(later)
+
+
+def test_the_command_line_forecasts_from_early_months_unless_told_otherwise(spark, tmp_path, capsys):
+    warehouse = Warehouse.in_working_folder(spark)
+    warehouse.create()
+    warehouse.fact().append(births(spark, [birth(1, dtnasc_iso=date(2011, 5, 9))]))
+    export_series(warehouse, str(tmp_path))
+    for bounds, is_used in [([], True), (["--start-year", "2010"], True), (["--start-year", "2012"], False)]:
+        cli.main(["forecast", "--series", str(tmp_path), *bounds])
+        assert ("2011-06-01" in capsys.readouterr().out) == is_used
+
+
 def test_the_command_line_runs_each_stage(spark, root, typical, capsys):
     def run(command: str, *rest: str) -> str:
         cli.main([*command.replace("@", f"{root}/").split(), *rest])
@@ -205,8 +273,9 @@ def test_the_command_line_runs_each_stage(spark, root, typical, capsys):
     assert "inserted=2" not in run("run --raw @raw --processed @p --warehouse @w --series @series")
     assert "etl_lost_rows: False" in run("audit --raw @raw --processed @p --manifests @manifests --folder @audit")
     assert "Campinas" in run(
-        "sql --warehouse @w", "SELECT municipio_nome FROM vw_nascimentos_pesquisa JOIN dim_municipio_ibge USING (uf)"
+        "sql --warehouse @w", "SELECT municipio_nome FROM view_pronta JOIN dim_municipio_ibge USING (uf)"
     )
+    run("compact --warehouse @w --year 2020")
     run("check --warehouse @w --output @findings")
     assert spark.read.parquet(f"{root}/findings").count() == 0
     run("export --warehouse @w --series @series")

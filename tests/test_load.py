@@ -7,21 +7,23 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from birthlake.operators.constraints import CATEGORY_RULES, count_violations, key_violations, orphan_codes
 from birthlake.operators.dimensions import category_dimension
 from birthlake.operators.indicators import monthly_rate
+from birthlake.operators.research import RESEARCH_VIEW
 from birthlake.plans.load import ConstraintViolationError, FactLoad, YearReport
 from birthlake.plans.monthly_table import MonthlyTable
 from birthlake.plans.schema_check import broken_constraints
-from birthlake.plans.warehouse import FACILITIES, FACT, Warehouse
+from birthlake.plans.warehouse import CATEGORIES, FACILITIES, FACT, Warehouse
 from birthlake.queries import inputs, warehouse_sql
 from birthlake.registry import INDICATORS, PRETERM, YearRange
-from birthlake.schemas import ARCHIVE_AWARE_KEY, DIM_FACILITY, DIM_MUNICIPALITY
+from birthlake.schemas import ARCHIVE_AWARE_KEY, DIM_FACILITY, DIM_MUNICIPALITY, FACT_KEY
 from birthlake.sources.fact_table import FactTable
+from birthlake.sources.key_index import KeyIndex
+from birthlake.sources.revisions import RevisedTable
 from birthlake.sources.tables import read_table
-from tests.support import assert_same_rows, birth, births
+from tests.support import REFUSE_ANCIENT_DATES, assert_same_rows, birth, births, failing_to_write
 
 
 @pytest.fixture
@@ -80,13 +82,79 @@ def test_a_stopped_load_restarts_to_the_same_table(spark, awkward, commits_befor
     awkward.assert_matches(load.target.read(), warehouse_sql.LOAD_FACT)
 
 
-@pytest.mark.parametrize("write", [FactTable.append, FactTable.replace_years])
-def test_a_write_that_dies_leaves_readers_the_earlier_rows(spark, load, write):
-    load.target.append(births(spark, [birth(1)]))
-    weight = F.when(F.col("source_row_number") == 40, F.raise_error("disk failure")).otherwise(3000)
-    with pytest.raises(Exception, match="disk failure"):
-        write(load.target, births(spark, map(birth, range(2, 50))).withColumn("peso_int", weight))
-    assert [row.source_row_number for row in load.target.read().collect()] == [1]
+def test_a_stop_falls_among_the_new_rows_however_many_are_stored(spark, load):
+    load.target.append(births(spark, map(birth, range(1, 7))))
+    next(load.commits(births(spark, map(birth, range(1, 11))), slices=2))
+    assert load.target.read().count() == 8
+
+
+@pytest.mark.parametrize("write", [FactTable.append, FactTable.replace_years, FactTable.replace])
+def test_a_write_that_dies_leaves_readers_the_earlier_rows(spark, load, write, configure):
+    configure({**REFUSE_ANCIENT_DATES, "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    load.target.append(births(spark, [birth(1), birth(1, ano=2019)]))
+    with pytest.raises(Exception, match="WRITE_ANCIENT_DATETIME"):
+        write(load.target, failing_to_write(births(spark, map(birth, range(2, 50))), 49))
+    assert [row.source_row_number for row in load.target.read().collect()] == [1, 1]
+
+
+def test_replacing_the_table_empties_other_years_and_compacting_keeps_every_row(spark, load):
+    for number in range(1, 4):
+        load.target.append(births(spark, [birth(number), birth(number, ano=2019)]))
+    load.target.compact(2020)
+    assert (len(files_in(f"{load.target.path}/ano=2020")), load.target.read().count()) == (1, 6)
+    load.target.replace(births(spark, [birth(9), birth(9, ano=2021)]))
+    assert_same_rows(load.target.read().select("ano", "source_row_number").collect(), [(2020, 9), (2021, 9)])
+
+
+def test_a_year_stays_if_its_rejected_rows_cannot_be_quarantined(spark, load, tmp_path):
+    load.target.append(births(spark, map(birth, range(1, 7))))
+    (tmp_path / "file").touch()
+    staged = births(spark, [birth(1), birth(2, semagestac=61)])
+    with pytest.raises(Exception, match="(?i)mkdirs|directory"):
+        replace(load, quarantine_path=f"{tmp_path}/file/quarantine").replace_year(staged, 2020)
+    assert load.target.read().count() == 6
+
+
+def test_the_key_index_is_right_however_far_it_lags(spark, load, monkeypatch):
+    index = KeyIndex(load.target, FACT_KEY)
+
+    def stop(*_):
+        raise InterruptedError
+
+    def assert_in_step():
+        assert_same_rows(index.keys().collect(), load.target.read().select(*FACT_KEY).collect())
+
+    index.refresh()
+    load.target.append(births(spark, [birth(1), birth(2), birth(1, ano=2021)]))
+    index.refresh()
+    load.target.append(births(spark, [birth(3)]))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(RevisedTable, "add", stop)
+        index.refresh()
+    assert_in_step()
+    load.target.replace_years(births(spark, [birth(7)]))
+    assert_in_step()
+    index.refresh()
+    assert_in_step()
+    assert [report.inserted for report in load.run(births(spark, [birth(2), birth(7), birth(1, ano=2021)]))] == [1, 0]
+
+
+def test_another_session_sees_every_load_and_omitted_columns_get_defaults(spark):
+    warehouse = Warehouse.in_working_folder(spark)
+    warehouse.create()
+    warehouse.create_research_view()
+    elsewhere = Warehouse(spark.newSession(), warehouse.location, warehouse.name)
+    for number in (1, 2):
+        assert elsewhere.relation(RESEARCH_VIEW).count() == number - 1
+        warehouse.load(births(spark, [birth(number, codestab_std="0000123")]).drop("codestab_valid", "missing_count"))
+    spark.sql(f"INSERT INTO {warehouse.name}.{FACT} (ano, codestab_std) VALUES (2020, '0000123')")
+    loaded = elsewhere.relation(RESEARCH_VIEW).select("codestab_std", "codestab_valid", "missing_count")
+    assert loaded.collect() == [("0000123", 0, 0)] * 3
+
+    spark.sql(f"INSERT INTO {warehouse.name}.{FACILITIES} (cod_estabelecimento) VALUES ('0000456')")
+    spark.sql(f"INSERT INTO {warehouse.name}.{CATEGORIES} (variavel, codigo, rotulo) VALUES ('V', '1', 'One')")
+    assert_same_rows(warehouse.read(FACILITIES).collect(), [("0000123", 1), ("0000456", 1)])
+    assert warehouse.read(CATEGORIES).collect() == [("V", "1", "One", 0)]
 
 
 def test_a_load_leaves_no_orphans(spark, awkward, load):

@@ -4,6 +4,8 @@ import csv
 import gzip
 import io
 import os
+from dataclasses import replace
+from datetime import date
 
 import pytest
 from hypothesis import example, given, settings
@@ -11,12 +13,28 @@ from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from birthlake.functions.documents import parse_document
+from birthlake.plans.export import export_series
 from birthlake.queries import inputs
-from birthlake.registry import STUDY_YEARS, YearRange
+from birthlake.registry import PRETERM, STUDY_YEARS, YearRange
 from birthlake.schemas import all_text
-from birthlake.sources.archives import check_integrity, field_names, inspect_archives, scan_records
+from birthlake.sources.archives import (
+    RECORD_LIMIT_SETTING,
+    Unpacked,
+    check_integrity,
+    field_names,
+    inspect_archives,
+    resolve_header,
+    scan_records,
+)
 from birthlake.sources.csv_files import read_csv_as_text, write_csv
-from birthlake.sources.database import PASSWORD_VARIABLE, URL_SETTING, ExternalFactTable, configured_table
+from birthlake.sources.database import (
+    CONNECTIONS_SETTING,
+    PASSWORD_VARIABLE,
+    URL_SETTING,
+    ExternalFactTable,
+    configured_table,
+)
 from birthlake.sources.downloads import (
     ARCHIVE_NAME_SETTING,
     INLINE_LIMIT_SETTING,
@@ -27,9 +45,9 @@ from birthlake.sources.downloads import (
 from birthlake.sources.municipalities import read_payload_files, refresh_list
 from birthlake.sources.revisions import RevisedTable
 from birthlake.sources.zipped_csv import DAMAGE, first_bad_member, open_member, parse_columns, parse_records
-from birthlake.storage import materialize, store_table
+from birthlake.storage import Intermediates, materialize, store_table
 from tests.awkward_tables import raw_files
-from tests.support import archive_path, assert_same_rows, birth, births, file_table, plan_of, zipped
+from tests.support import archive_path, assert_same_rows, birth, births, file_table, plan_of, with_bad_checksum, zipped
 
 
 @settings(max_examples=1500, deadline=None, database=None)
@@ -66,10 +84,10 @@ def test_any_damage_to_an_archive_is_recognized_as_damage(changes):
         content[offset % len(content)] = value
     try:
         first_bad_member(io.BytesIO(content))
-        member = open_member(io.BytesIO(content), verify=True)
+        blocks = list(open_member(io.BytesIO(content)).blocks)
     except DAMAGE:
         return
-    assert sum(block.record_count for block in member.blocks) == 20
+    assert sum(block.record_count for block in blocks) == 20
 
 
 def numbered_archive(spark, records):
@@ -93,9 +111,38 @@ def test_short_and_overlong_lines_in_a_large_block_keep_their_numbers(spark):
     assert_same_rows(records.collect(), [(int(line[0]), None, *[*line, None, None][:3]) for line in lines])
 
 
-def test_row_limit_keeps_the_first_records(spark):
-    records = scan_records(numbered_archive(spark, 1000), ["N"], max_rows_per_file=250, block_bytes=500)
-    assert sorted(int(row.n) for row in records.collect()) == list(range(1, 251))
+def test_the_whole_first_line_decides_the_delimiter_however_long_it_is():
+    member = open_member(io.BytesIO(zipped({"a.csv": "A" + " " * 600_000 + ",B\n1,2\n"})))
+    assert (member.delimiter, member.header) == (",", ["A", "B"])
+
+
+def test_every_header_name_is_resolved_however_many_there_are(spark):
+    names = [f"C{number}" for number in range(10_050)]
+    archives = select_archives(file_table(spark, {archive_path(2020): zipped({"a.csv": ";".join(names)})}))
+    assert resolve_header(inspect_archives(archives)) == names
+
+
+def test_damage_that_shows_late_withdraws_the_blocks_already_stored(spark, configure):
+    lines = "N\n" + "1234567\n" * 20_000
+    files = {
+        archive_path(2020, "checksum"): with_bad_checksum({"a.csv": lines + "last"}, "last"),
+        archive_path(2020, "open_quote"): zipped({"a.csv": f'{lines}"{lines}'}),
+        archive_path(2020, "long_value"): zipped({"a.csv": f'N\n"{lines[:40_000]}"\n'}),
+    }
+    configure({RECORD_LIMIT_SETTING: "50000"})
+    with Intermediates(spark) as stored:
+        unpacked = Unpacked.of(select_archives(file_table(spark, files)), stored, block_bytes=5000)
+        assert [row.n for row in unpacked.records(["N"]).collect()] == [lines[:40_000]]
+        checksum, open_quote = (row.problem for row in sorted(unpacked.unusable().collect()))
+    assert "CRC" in checksum and "quote" in open_quote
+
+
+def test_only_a_text_that_is_one_whole_json_value_is_a_document(spark):
+    # All but the first two are malformed on purpose, to break out of the envelope that the parser puts around them.
+    endings = ["", " \n", '], "x": [1', '], "x": [', '], "documents": [', '], "complete": true}', "]}}", ",{}", "x"]
+    bodies = spark.createDataFrame([('{"year": 2020}' + ending,) for ending in endings], "body string")
+    years = bodies.select(parse_document(F.col("body"), "struct<year: int>")["year"])
+    assert [year for year, in years.collect()] == [2020, 2020] + [None] * 7
 
 
 def test_header_names_never_collide_with_derived_columns():
@@ -166,6 +213,29 @@ def test_only_an_earlier_output_can_be_replaced(spark, tmp_path):
     assert [store_table(spark.range(size), str(tmp_path / "out")).count() for size in (3, 2)] == [3, 2]
 
 
+def test_a_foreign_file_is_noticed_after_any_number_of_parts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("birthlake.storage.child_names", lambda *_: ["part-0"] * 6000 + ["notes.txt"])
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        store_table(spark.range(1), str(tmp_path))
+
+
+def test_an_iteration_keeps_only_its_last_state(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("birthlake.storage.shared_root", lambda _: str(tmp_path))
+    with Intermediates(spark) as stored:
+        state = stored.advance(stored.advance(spark.range(3)).where("id > 0"))
+        assert (state.count(), len(list(tmp_path.iterdir()))) == (2, 1)
+    assert not list(tmp_path.iterdir())
+
+
+def test_appended_revisions_are_read_from_their_bundles(spark, tmp_path):
+    table = RevisedTable(spark, str(tmp_path), all_text(["value"]), carry_over_every=3)
+    for value in "abcd":
+        table.add(spark.range(1, numPartitions=1).select(F.lit(value).alias("value")))
+        table.compact()
+    assert sorted(row.value for row in table.appended().collect()) == list("abcd")
+    assert len(table.appended().inputFiles()) == 2
+
+
 def test_large_archives_are_read_in_place_with_the_same_findings(spark, awkward, tmp_path, configure):
     for path, content in raw_files().items():
         (tmp_path / "a b%" / path).parent.mkdir(parents=True, exist_ok=True)
@@ -231,6 +301,30 @@ def test_publishing_recovers_when_a_retried_task_repeats_committed_rows(spark, m
     assert sorted(row.source_row_number for row in external.read().collect()) == list(range(1, 20))
 
 
+def test_transactions_are_bounded_and_only_monthly_rows_leave_the_database(spark, tmp_path, configure, monkeypatch):
+    configure({CONNECTIONS_SETTING: "2"})
+    external = replace(configured_table(spark, or_embedded=True), rows_per_transaction=50)
+    external.publish(births(spark, []))
+    external.create_views()
+    assert set(export_series(external, str(tmp_path)).values()) == {0}
+    [file] = (tmp_path / PRETERM.view_name).glob("part-*")
+    assert file.read_text() == "mes_ref,ano,mes,total_nascimentos,total_prematuros,indice_prematuridade_pct\n"
+
+    append, transactions = ExternalFactTable._append, []
+
+    def measured_append(self, rows):
+        transactions.append([count for _, count in rows.groupBy(F.spark_partition_id()).count().collect()])
+        append(self, rows)
+
+    monkeypatch.setattr(ExternalFactTable, "_append", measured_append)
+    external.publish(births(spark, [birth(number, dtnasc_iso=date(2020, 3, 9)) for number in range(1, 301)]))
+    assert list(map(len, transactions)) == [0, 2, 2, 2] and max(map(max, transactions[1:])) < 75
+    external.create_views()
+    assert set(export_series(external, str(tmp_path)).values()) == {1}
+    assert external.monthly_counts().collect() == [(date(2020, 3, 1), 300, 0, 0)]
+    assert "Aggregate" not in plan_of(external.monthly_counts())
+
+
 def test_the_password_is_never_shown(spark, monkeypatch):
     with pytest.raises(ValueError, match=URL_SETTING):
         configured_table(spark)

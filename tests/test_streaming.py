@@ -4,19 +4,20 @@ from datetime import date
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
+from birthlake.plans.load import FactLoad
 from birthlake.queries import inputs, streams, streams_sql, warehouse_sql
 from birthlake.schemas import BIRTHS, FACT_KEY
-from birthlake.sources.downloads import stream_folder
 from birthlake.sources.fact_table import FactTable
 from birthlake.sources.revisions import RevisedTable
 from birthlake.sources.tables import table_path
 from birthlake.streaming import running
 from birthlake.streaming.archive_ingest import ArchiveIngest
 from birthlake.streaming.fact_load import start_fact_load
-from birthlake.streaming.monitors import indicator_monitor, quality_monitor
+from birthlake.streaming.monitors import IndicatorMonitor, quality_monitor
 from birthlake.streaming.running import replay
-from tests.support import archive_path, assert_same_rows, birth, births, zipped
+from tests.support import archive_path, assert_same_rows, birth, births, rows_scanned, zipped
 
 
 @pytest.fixture
@@ -50,6 +51,29 @@ def test_replay_delivers_every_row_once_in_several_batches(spark, tmp_path, file
     assert sorted(row.id for batch in batches for row in batch) == list(range(60))
 
 
+def test_batches_are_bounded_by_bytes_and_state_has_the_partitions_asked_for(spark, tmp_path):
+    spark.range(60, numPartitions=5).write.parquet(f"{tmp_path}/table")
+    counts = replay(spark, f"{tmp_path}/table", batch_bytes=1).groupBy("id").count()
+    query = running.start(counts, lambda batch, _: batch.collect(), f"{tmp_path}/progress", state_partitions=3)
+    query.awaitTermination()
+    assert [progress.stateOperators[0].numShufflePartitions for progress in query.recentProgress] == [3] * 5
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
+def test_a_small_batch_reads_a_small_share_of_a_large_target(spark, tmp_path, monkeypatch, configure):
+    load, scanned = FactLoad(FactTable(spark, f"{tmp_path}/fact"), {}, f"{tmp_path}/quarantine"), []
+    stored = births(spark, [birth(1)]).withColumn("source_row_number", F.expr("explode(sequence(1L, 500000L))"))
+    load.target.append(stored.withColumn("codmunres_std", F.expr("string(100000 + source_row_number % 997)")))
+    births(spark, map(birth, range(250_000, 250_010))).write.parquet(f"{tmp_path}/landing")
+
+    configure({"spark.sql.adaptive.enabled": "false"})
+    monkeypatch.setattr(FactTable, "append", lambda _, rows: scanned.append((rows_scanned(rows), rows.count())))
+    staged = spark.readStream.schema(BIRTHS).parquet(f"{tmp_path}/landing")
+    start_fact_load(staged, load, f"{tmp_path}/progress").awaitTermination()
+    [(rows_read, new_rows)] = scanned
+    assert new_rows == 0 and 10 <= rows_read <= 50_000
+
+
 def test_streamed_load_ends_with_the_keys_of_a_batch_load(spark, data):
     columns = "ano, run_id, source_row_number, {}, source_zip, codmunres_std, sexo, peso_int"
     result = streams.stream_fact_load(spark, data.path)
@@ -77,7 +101,7 @@ def test_a_replayed_batch_inserts_and_quarantines_nothing_twice(spark, awkward,
 
 def test_indicators_resume_without_counting_twice(spark, awkward, tmp_path, crash_then_resume):
     staged = replay(spark, table_path(awkward.path, "staged_births"), batches=4)
-    monitor = indicator_monitor(staged, f"{tmp_path}/rates")
+    monitor = IndicatorMonitor(staged, f"{tmp_path}/rates")
     crash_then_resume(monitor.start, RevisedTable, "add")
     awkward.assert_matches(monitor.current(), streams_sql.STREAM_MONTHLY_INDICATORS)
 
@@ -92,7 +116,7 @@ def test_counters_resume_without_counting_twice(spark, awkward, tmp_path, crash_
 def test_a_late_birth_revises_its_month_and_a_late_copy_does_not(spark, tmp_path):
     old, recent = birth(1, dtnasc_iso=date(2013, 1, 5), semagestac=30), birth(2, dtnasc_iso=date(2023, 1, 5))
     (tmp_path / "landing").mkdir()
-    monitor = indicator_monitor(spark.readStream.schema(BIRTHS).parquet(f"{tmp_path}/landing"), f"{tmp_path}/rates")
+    monitor = IndicatorMonitor(spark.readStream.schema(BIRTHS).parquet(f"{tmp_path}/landing"), f"{tmp_path}/rates")
     for arrivals, expected in [([old, recent], (1, 100.0)), ([old, birth(3, dtnasc_iso=date(2013, 1, 9))], (2, 50.0))]:
         births(spark, arrivals).write.mode("append").parquet(f"{tmp_path}/landing")
         monitor.start().awaitTermination()
@@ -106,11 +130,12 @@ def test_archives_that_land_in_a_folder_are_harmonized_once(spark, awkward, tmp_
         (tmp_path / f"raw/{year}/BIRTHS_{name}_csv.zip").write_bytes(content)
 
     def start():
-        return ingest.start(stream_folder(spark, f"{tmp_path}/raw", files_per_batch=2))
+        return ingest.watch(f"{tmp_path}/raw")
 
-    ingest = ArchiveIngest(spark, f"{tmp_path}/ingest", inputs.places(spark, awkward.path))
+    ingest = ArchiveIngest(spark, f"{tmp_path}/ingest", inputs.places(spark, awkward.path), compact_every=2)
     land(2020, "a", zipped({"a.csv": "PESO\n1000\n2000\n"}))
     land(2020, "broken", b"not an archive")
+    land(2020, "empty", b"")
     crash_then_resume(start, RevisedTable, "add")
     land(2031, "a", zipped({"a.csv": "NEW,peso\nx,3000\n"}))
     land(2012, "a", zipped({"a.csv": "PESO\n4000\n"}))
@@ -119,4 +144,7 @@ def test_archives_that_land_in_a_folder_are_harmonized_once(spark, awkward, tmp_
         ingest.harmonized().select("year", "peso_int", "missing_count").collect(),
         [(2020, 1000, 67), (2020, 2000, 67), (2031, 3000, 67)],
     )
-    assert [row.path for row in ingest.skipped_archives().collect()] == [archive_path(2020, "broken")]
+    land(2021, "empty", b"")
+    start().awaitTermination()
+    skipped = sorted(row.path for row in ingest.skipped_archives().collect())
+    assert skipped == [archive_path(2020, "broken"), archive_path(2020, "empty"), archive_path(2021, "empty")]
