@@ -8,11 +8,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from birthlake.llm import gru
 from birthlake.llm.arrays import chunks, whole_text
+from birthlake.operators.lookup import Lookup
+from birthlake.storage import materialize
 
 UNDETERMINED = "und"
 
@@ -124,12 +126,15 @@ def _windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _training_sample(docs: DataFrame, text: str, label: str, rows: int, chars: int, seed: int) -> DataFrame:
-    lot = F.xxhash64(text, F.lit(seed))
-    start = F.pmod(lot, F.greatest(F.length(text) - chars + 1, F.lit(1))).cast("int") + 1
-    excerpts = docs.where(F.col(label).isNotNull() & has_letter(F.col(text))).select(
-        F.col(label).alias("label"), lot.alias("lot"), F.substring(whole_text(text), start, chars).alias("excerpt")
-    )
-    # Copies merge before the shuffle, and the rank limit lets no task send more than `rows` excerpts per label.
-    turn = F.row_number().over(Window.partitionBy("label").orderBy("lot"))
-    ranked = excerpts.distinct().withColumn("turn", turn).where(F.col("turn") <= rows)
-    return ranked.orderBy("turn", "label").limit(rows)
+    """Every text draws a lot. Scaled by the texts of its label, that is about its `turn` in a random order of them."""
+    lot = F.xxhash64(text, F.lit(seed)).alias("lot")
+    labelled = docs.select(F.col(label).alias("label"), F.col(text).alias("text"), lot)
+    labelled = labelled.where(F.col("label").isNotNull() & has_letter(F.col("text")))
+    sizes = materialize(labelled.groupBy("label").agg(F.approx_count_distinct("lot").alias("texts")))
+    sized = Lookup.measured(sizes, "label").attach(labelled, "label", texts="texts")
+
+    turn = (F.col("lot") / 2.0**64 + 0.5) * F.col("texts")
+    start = F.pmod("lot", F.greatest(F.length("text") - chars + 1, F.lit(1))).cast("int") + 1
+    excerpt = F.substring(whole_text("text"), start, chars).alias("excerpt")
+    early = sized.where(turn <= rows).select("label", turn.alias("turn"), excerpt)
+    return early.distinct().orderBy("turn", "label").limit(rows)
