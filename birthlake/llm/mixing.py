@@ -121,17 +121,18 @@ def cyclic_weights(*weights: float) -> Column:
     return F.get(F.lit(list(weights)), turn % len(weights))
 
 
-def permuted(index: Column, count: Column, *key: Column) -> Column:
+def permuted(index: Column, count: Column, key: Column) -> Column:
     """The image of `index` under a pseudorandom permutation of 0 to `count` - 1, which is never stored.
 
     This is the swap-or-not shuffle (Hoang, Morris and Rogaway, 2012), a bijection for any count.
     """
 
-    def swap_or_not(place: Column, turn: Column) -> Column:
-        partner = F.pmod(F.pmod(F.xxhash64(*key, turn), count) - place, count)
-        return F.when(F.xxhash64(*key, turn, F.greatest(place, partner)) < 0, partner).otherwise(place)
+    def swap_or_not(place: Column, round_key: Column) -> Column:
+        partner = F.pmod(F.shiftrightunsigned(F.xxhash64(round_key), 1) - place, count)
+        return F.when(F.xxhash64(round_key, F.greatest(place, partner)) < 0, partner).otherwise(place)
 
-    return F.aggregate(F.sequence(F.lit(1), F.lit(_PERMUTATION_ROUNDS)), index.cast("long"), swap_or_not)
+    first_key = F.shiftrightunsigned(F.xxhash64(key), 2)
+    return F.aggregate(F.sequence(first_key, first_key + _PERMUTATION_ROUNDS - 1), index.cast("long"), swap_or_not)
 
 
 def _before(value: str, window: WindowSpec) -> Column:
@@ -206,7 +207,7 @@ def _slots(sources: Lookup, rules: MixingRules) -> DataFrame:
     draw, size = F.col("earlier") + F.col("nth"), F.col("size")
     epoch, turn, full_blocks = _div(draw, F.col("blocks")), draw % F.col("blocks"), _div(size, rules.block_words)
     # A source's short block ends each epoch, so the words before any draw are known without counting.
-    block = F.when(turn < full_blocks, permuted(turn, full_blocks, seed, F.col("stream"), epoch)).otherwise(turn)
+    block = F.when(turn < full_blocks, permuted(turn, full_blocks, F.xxhash64(seed, "stream", epoch))).otherwise(turn)
     left = F.least(size, F.col("quota") - epoch * size) - turn * rules.block_words
     words = F.least(F.lit(rules.block_words), left)
     return drawn.select("shard", "slot", "stream", block.alias("block"), words.alias("words"))
