@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from birthlake.llm import near_duplicates, queries
+from birthlake.llm import near_duplicates, queries, queries_sql
 from birthlake.llm.components import least_reachable
 from birthlake.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from birthlake.llm.shingles import CirculantMinHash, Similarity
@@ -44,7 +44,9 @@ def edited(text: str, edits: int, draw: random.Random) -> str:
 
 def test_the_corpus_gets_the_classes_of_all_pairs(spark, typical):
     expected = all_pairs_classes({row["doc_id"]: row["text"] for row in typical.rows("documents")}, 85)
-    assert_same_rows(queries.near_duplicate_documents(spark, typical.path).collect(), expected)
+    result = queries.near_duplicate_documents(spark, typical.path)
+    assert_same_rows(result.collect(), expected)
+    typical.assert_matches(result, queries_sql.NEAR_DUPLICATE_DOCUMENTS)
 
 
 def test_odd_texts_chains_and_pairs_right_at_the_threshold(spark):

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from birthlake.llm import proximity_graph, queries
+from birthlake.llm import proximity_graph, queries, queries_sql
 from birthlake.llm.neighbours import GraphIndex
 from birthlake.llm.top_k import exact_top_k
 from tests.llm.corpus import with_clashing_columns
@@ -56,6 +56,10 @@ def test_highest_inner_products_are_exact(spark, embeddings):
     assert_same_rows(result.collect(), best_of_all_pairs(quantized, 50, 5))
 
 
+def test_highest_inner_products_match_their_sql(spark, typical):
+    typical.assert_matches(queries.highest_inner_products(spark, typical.path), queries_sql.HIGHEST_INNER_PRODUCTS)
+
+
 def test_sparse_vectors_over_many_shards_and_query_blocks(spark):
     draw = random.Random(0)
     sparse = [{0: 0.5} | {term: draw.randint(-4, 4) / 2 for term in draw.sample(range(60), 3)} for _ in range(400)]
