@@ -30,6 +30,9 @@ from birthlake.storage import Intermediates, materialize
 BLOCK_SHINGLES = 500_000
 _LEAST_WEIGHT = 1000
 
+# The first comparison only has to connect most members, which smaller blocks do with less work.
+_FIRST_PASS_PARTS = 4
+
 
 def near_duplicate_classes(
     docs: DataFrame,
@@ -49,7 +52,7 @@ def near_duplicate_classes(
         signed = stored.add(_sign(rows, similarity))
         linkable = signed.where("n_shingles > 0 AND node IS NOT NULL")
         least_copy = Lookup.growing(linkable.groupBy("digest").agg(F.min("node").alias("least")), "digest")
-        members = stored.add(_neighbourhoods(linkable, block_shingles, stored))
+        members = stored.add(_neighbourhoods(linkable, block_shingles / _FIRST_PASS_PARTS, stored))
         texts = stored.add(_texts_of(rows, members))
 
         own_blocks = members.select("node", F.xxhash64("anchor", _block("blocks")).alias("tile"), _probe(True))
@@ -95,7 +98,7 @@ def _sign(rows: DataFrame, similarity: Similarity) -> DataFrame:
     return texts.mapInArrow(sign, "node long, n_shingles long, digest binary, buckets array<long>")
 
 
-def _neighbourhoods(signed: DataFrame, block_shingles: int, stored: Intermediates) -> DataFrame:
+def _neighbourhoods(signed: DataFrame, block_shingles: float, stored: Intermediates) -> DataFrame:
     """`(anchor, node, weight, blocks)` for every representative that shares a bucket."""
     first = signed.groupBy("digest").agg(
         F.min("node").alias("node"), F.first("n_shingles").alias("size"), F.first("buckets").alias("buckets")
@@ -126,11 +129,12 @@ def _undecided_tiles(
     summary = weights.groupBy("anchor").agg(
         F.max(F.struct("weight", "parent"))["parent"].alias("largest"),
         F.ceil((F.sum("weight") - F.max("weight")) / block_shingles).alias("outer_blocks"),
+        F.ceil(F.sum("weight") / block_shingles).alias("blocks"),
     )
     divided = stored.add(summary.where("outer_blocks > 0"))
     if divided.isEmpty():
         return None
-    rows = labelled.join(divided, "anchor")
+    rows = labelled.drop("blocks").join(divided, "anchor")
     outsiders = rows.where("parent != largest").select(
         "node", "anchor", _block("outer_blocks").alias("outer"), _every("blocks").alias("inner"), _probe(True)
     )
