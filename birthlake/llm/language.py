@@ -8,6 +8,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -103,7 +104,7 @@ class LanguageIdentifier:
 
     def _runs(self, texts: pa.Array) -> Iterator[list[tuple[int, int, str]]]:
         batches = [chances.argmax(axis=1).T[real.T] for chances, real, _ in self._labelled_windows(texts)]
-        ends = np.cumsum(pa.compute.binary_length(texts).to_numpy())
+        ends = np.cumsum(pc.binary_length(texts).to_numpy())
         for labels in np.split(np.concatenate([np.zeros(0, np.intp), *batches]), ends[:-1]):
             cuts = np.flatnonzero(np.diff(labels, prepend=-1, append=-1)).tolist()
             yield [(start, end, self.languages[labels[start]]) for start, end in zip(cuts, cuts[1:])]
