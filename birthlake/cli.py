@@ -61,7 +61,6 @@ OPTIONS = {
     "--run-id": {"help": "identifier to stamp on the rows, by default the start time"},
     "--overwrite": {"action": "store_true", "help": "replace an existing harmonized table"},
     "--strict": {"action": "store_true", "help": "fail on bad input instead of setting it aside"},
-    "--year": {"type": int, "required": True},
     "--slices": {"type": int, "default": 1, "help": "commit the load in this many parts"},
     "--model": {"choices": MODELS, "default": "sarima"},
     "--cutoff": {"type": date.fromisoformat, "default": CUTOFF, "help": "last training month, as yyyy-mm-dd"},
@@ -101,11 +100,6 @@ def _load(spark: SparkSession, args: Arguments) -> None:
         print(*target.load(staged, slices=args.slices, **options), sep="\n")
 
 
-def _compact(spark: SparkSession, args: Arguments) -> None:
-    """Rewrite one year of the fact table as large sorted files."""
-    Warehouse(spark, args.warehouse).open().fact().compact(args.year)
-
-
 def _check(spark: SparkSession, args: Arguments) -> None:
     """List the constraints that the warehouse's tables break."""
     tables = map(Warehouse(spark, args.warehouse).open().read, (FACT, MUNICIPALITIES, FACILITIES, CATEGORIES))
@@ -187,7 +181,6 @@ COMMANDS: dict[Callable[[SparkSession, Arguments], None], str] = {
     "--overwrite --strict",
     _stage: "--processed --folder --overwrite",
     _load: "--processed --warehouse --staging-csv --start-year --end-year --replace-year --strict --slices",
-    _compact: "--warehouse --year",
     _check: "--warehouse --output",
     _export: "--warehouse --series",
     _audit: "--raw --processed --manifests --remote-sizes --folder --start-year --end-year",

@@ -23,7 +23,7 @@ def strip(value: Column) -> Column:
 
 
 def _has_digits_at_both_ends(value: Column) -> Column:
-    return (value >= "0") & (value < ":") & F.substring(value, -1, 1).between("0", "9")
+    return (value >= "0") & (value < ":") & F.lit("0123456789").contains(F.substring(value, -1, 1))
 
 
 def is_blank(value: Column) -> Column:

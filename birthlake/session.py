@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # The JVM never compiles a method above 8000 bytes, so a larger fused stage is faster in pieces.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A task that writes a few year partitions keeps their files open instead of sorting its wide rows by year.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
 }
 
 

@@ -275,7 +275,6 @@ def test_the_command_line_runs_each_stage(spark, root, typical, capsys):
     assert "Campinas" in run(
         "sql --warehouse @w", "SELECT municipio_nome FROM view_pronta JOIN dim_municipio_ibge USING (uf)"
     )
-    run("compact --warehouse @w --year 2020")
     run("check --warehouse @w --output @findings")
     assert spark.read.parquet(f"{root}/findings").count() == 0
     run("export --warehouse @w --series @series")

@@ -97,11 +97,8 @@ def test_a_write_that_dies_leaves_readers_the_earlier_rows(spark, load, write, c
     assert [row.source_row_number for row in load.target.read().collect()] == [1, 1]
 
 
-def test_replacing_the_table_empties_other_years_and_compacting_keeps_every_row(spark, load):
-    for number in range(1, 4):
-        load.target.append(births(spark, [birth(number), birth(number, ano=2019)]))
-    load.target.compact(2020)
-    assert (len(files_in(f"{load.target.path}/ano=2020")), load.target.read().count()) == (1, 6)
+def test_replacing_the_table_empties_other_years(spark, load):
+    load.target.append(births(spark, [birth(1), birth(1, ano=2019)]))
     load.target.replace(births(spark, [birth(9), birth(9, ano=2021)]))
     assert_same_rows(load.target.read().select("ano", "source_row_number").collect(), [(2020, 9), (2021, 9)])
 
