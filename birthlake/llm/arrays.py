@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The text that a task works on at once. Its working memory is a small multiple of this, or of one longer document.
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 20
 
 
 def whole_text(text: Column | str) -> Column:

@@ -35,7 +35,7 @@ class PackingRules:
     sentence_cut_penalty: int = 16
     forced_cut_penalty: int = 64
     forced_cut_step: int = 64
-    run_tokens: int = 2_000_000
+    run_tokens: int = 1_000_000
 
     def __post_init__(self) -> None:
         if not 0 < self.forced_cut_step <= self.sequence_tokens:

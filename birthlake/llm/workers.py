@@ -30,7 +30,7 @@ class WordCache:
 
     LONGEST_WORD = 48
 
-    def __init__(self, compute: Callable[[list[str]], list], capacity: int = 750_000):
+    def __init__(self, compute: Callable[[list[str]], list], capacity: int = 450_000):
         self._compute, self._capacity, self._known = compute, capacity, {}
 
     def look_up(self, distinct_words: list[str]) -> list:
