@@ -19,13 +19,18 @@ def whole_text(text: Column | str) -> Column:
 
 
 def chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[slice]:
-    """Consecutive row ranges of at most `limit` bytes. A longer text is a range of its own."""
+    """Consecutive row ranges of at most `limit` bytes. A longer text is a range of its own.
+
+    After the last, the allocators give back what the work freed, as the worker lives on beside the executor.
+    """
     ends = offsets_of(pc.binary_length(texts).to_numpy())
     start = 0
     while start < len(texts):
         stop = max(start + 1, int(np.searchsorted(ends, ends[start] + limit, "right")) - 1)
         yield slice(start, stop)
         start = stop
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from birthlake.llm import gru
 from birthlake.llm.arrays import chunks, whole_text
+from birthlake.llm.workers import use_small_batches
 from birthlake.operators.lookup import Lookup
 from birthlake.storage import materialize
 
@@ -55,6 +56,7 @@ class LanguageIdentifier:
         Rows and the places of their excerpts are chosen by a hash of the text, so the model depends on neither
         row order nor partitioning. Rows without a label or a letter teach nothing, and repeats count once.
         """
+        use_small_batches(docs.sparkSession)
         sample = _training_sample(docs, text, label, sample_rows, excerpt_chars, seed).collect()
         if not sample:
             return cls((), None)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from birthlake.llm.arrays import chunks, whole_text
 from birthlake.llm.components import least_reachable
 from birthlake.llm.shingles import CirculantMinHash, Similarity, linked_groups
-from birthlake.llm.workers import PerWorker
+from birthlake.llm.workers import PerWorker, use_small_batches
 from birthlake.operators.lookup import Lookup
 from birthlake.storage import Intermediates, materialize
 
@@ -87,6 +87,7 @@ def drop_near_duplicates(
 
 
 def _sign(rows: DataFrame, similarity: Similarity) -> DataFrame:
+    use_small_batches(rows.sparkSession)
     hasher = PerWorker(rows.sparkSession, CirculantMinHash(similarity))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

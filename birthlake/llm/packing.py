@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from birthlake.llm.arrays import chunks, ranges, whole_text
 from birthlake.llm.tokens import TOKEN_TYPE, Encoder, Tokens
-from birthlake.llm.workers import PerWorker
+from birthlake.llm.workers import PerWorker, use_small_batches
 
 _PIECE = "row_id long, doc_tokens long, start long, length long, sequence_id long, offset long, token_ids binary"
 
@@ -61,6 +61,7 @@ def pack(
     A null or empty text is `end_id` alone. Every row is packed, also if its id is null or repeated, and `row_id`
     tells such rows apart. Other columns are ignored, and an empty table gives no pieces.
     """
+    use_small_batches(docs.sparkSession)
     encoder = PerWorker(docs.sparkSession, Encoder(tokenizer, end_id))
     rows = docs.select(id_column, F.monotonically_increasing_id().alias("row_id"), whole_text(text).alias("text"))
 
