@@ -5,7 +5,7 @@ import re
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -93,11 +93,17 @@ def replace_output(rows: DataFrame, path: str, file_format: str = "parquet", **o
     """Write `rows` in place of a job's earlier output. This is the only place where the library overwrites a table.
 
     A path that holds other files than a Spark writer's is refused, as it was most likely mistyped.
+
+    Spark clears an unpartitioned folder before it computes a single row. So the successor of such an output is first
+    stored in full: rows that fail leave the earlier ones in place, and rows may be derived from the earlier ones.
     """
+    holds_rows = False
     for name in child_names(rows.sparkSession, path):
         if not _WRITTEN_BY_SPARK.fullmatch(name):
             raise FileExistsError(f"{path} is not an earlier output, as it holds {name}; choose another path")
-    rows.write.save(path, file_format, "overwrite", **options)
+        holds_rows |= name.startswith("part-")
+    with materialized(rows) if holds_rows else nullcontext(rows) as successor:
+        successor.write.save(path, file_format, "overwrite", **options)
 
 
 def store_table(rows: DataFrame, path: str, file_format: str = "parquet", **options: Any) -> DataFrame:

@@ -22,6 +22,7 @@ from birthlake.plans.warehouse import CATEGORIES, FACILITIES, FACT, MUNICIPALITI
 from birthlake.registry import Measure, YearRange
 from birthlake.schemas import DERIVED
 from birthlake.sources import zipped_csv
+from birthlake.sources.csv_files import write_csv
 from birthlake.sources.manifests import read_manifest_files
 from tests.support import (
     REFUSE_ANCIENT_DATES,
@@ -120,6 +121,26 @@ def test_a_run_that_dies_while_writing_or_loses_rows_keeps_the_table(
     assert processed.read().count() == 6
 
 
+def test_a_delivery_that_fails_keeps_the_staging_table_and_one_derived_from_it_replaces_it(spark, configure):
+    configure(REFUSE_ANCIENT_DATES)
+    warehouse = Warehouse.in_working_folder(spark)
+    warehouse.store_staging(births(spark, map(birth, (1, 2, 3))))
+    with pytest.raises(Exception, match="ANCIENT"):
+        warehouse.store_staging(failing_to_write(births(spark, map(birth, (4, 5))), 5))
+    assert_same_rows(warehouse.read(STAGING).select("source_row_number").collect(), [(1,), (2,), (3,)])
+
+    warehouse.store_staging(warehouse.read(STAGING).where("source_row_number > 1"))
+    assert_same_rows(warehouse.read(STAGING).select("source_row_number").collect(), [(2,), (3,)])
+
+
+def test_a_csv_export_that_fails_keeps_the_earlier_one(spark, tmp_path):
+    write_csv(spark.range(2).coalesce(1), f"{tmp_path}/export")
+    failing = spark.range(5).selectExpr("if(id < 4, id, raise_error('unreadable input')) AS id")
+    with pytest.raises(Exception, match="unreadable input"):
+        write_csv(failing, f"{tmp_path}/export", overwrite=True)
+    assert lines_in(tmp_path / "export") == ["id", "0", "1"]
+
+
 def test_harmonizing_and_auditing_each_inflate_an_archive_once(spark, root, raw, processed, monkeypatch):
     opened = spark.sparkContext.accumulator(0)
 
