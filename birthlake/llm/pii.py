@@ -20,6 +20,25 @@ MIN_SCORE = 0.4
 # Words that announce a number which is not personal.
 _DOUBTING_WORDS = "build|invoice|isbn|order|serial|tracking|version"
 
+# The countries whose IBAN ends with a full group of four, by its groups. Only its length parts it from a next word.
+_COUNTRIES_BY_IBAN_GROUPS = {
+    4: "BE",
+    5: "AT|BA|EE|KZ|LT|LU|MN|XK",
+    6: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    7: "AL|AZ|BY|CY|DO|GT|HU|LB|NI|PL|SV",
+    8: "LC",
+}
+_IBAN_LAYOUTS = (
+    *(f"(?:{names})..(?: [A-Z0-9]{{4}}){{{groups - 1}}}" for groups, names in _COUNTRIES_BY_IBAN_GROUPS.items()),
+    "[A-Z0-9]{15,34}",
+    "....(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?",
+)
+
+# The numbers of the large card schemes, unbroken and in the groups that cards show.
+_UNBROKEN_CARD = "[2-6][0-9]{15}|3[47][0-9]{13}"
+_GROUPED_CARD = "[2-6][0-9]{3}(?:[ -][0-9]{4}){3}|3[47][0-9]{2}[ -][0-9]{6}[ -][0-9]{5}"
+_CARD_WORDS = "amex|card|credit|debit|mastercard|visa"
+
 _OCTET = "0*+(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])?"
 _SPANS = "array<struct<start:int, rank:int, end:int, kind:string, score:double, byte_start:int, byte_end:int>>"
 
@@ -71,6 +90,11 @@ def _is_cpf(match: Column) -> Column:
     return _let(_digits(match), lambda d: (F.size(F.array_distinct(d)) > 1) & checks(d, 9) & checks(d, 10))
 
 
+def _beside_other_digits(layouts: str) -> str:
+    """A pattern for a number in one of the `layouts` that only a space or hyphen parts from more digits."""
+    return f"(?=[0-9])(?<![0-9])(?:(?<=[0-9][ -])(?:{layouts})(?![0-9])|(?:{layouts})(?=[ -][0-9]))"
+
+
 @dataclass(frozen=True)
 class Recognizer:
     """One kind of personal data. Every match of `pattern` holds a character of the class `needs`."""
@@ -100,7 +124,7 @@ CORE_RECOGNIZERS = (
         0.7,
         "address|client|host|ip|server",
     ),
-    Recognizer("card", "[0-9](?:[ -]?[0-9])++", _is_card, 0.7, "amex|card|credit|debit|mastercard|visa"),
+    Recognizer("card", "[0-9](?:[ -]?[0-9])++", _is_card, 0.7, _CARD_WORDS),
     Recognizer(
         "phone",
         r"\+[0-9][ ().0-9-]+[0-9]",
@@ -114,7 +138,7 @@ CORE_RECOGNIZERS = (
 RECOGNIZERS = (
     *CORE_RECOGNIZERS,
     Recognizer(
-        "iban", r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b", _is_iban, 0.8, "account|bank|iban"
+        "iban", rf"(?=[A-Z]{{2}}[0-9]{{2}})\b(?:{'|'.join(_IBAN_LAYOUTS)})\b", _is_iban, 0.8, "account|bank|iban"
     ),
     Recognizer("cpf", r"\b[0-9]{3}\.[0-9]{3}\.[0-9]{3}-[0-9]{2}\b", _is_cpf, 0.5, "cpf|taxpayer"),
     Recognizer(
@@ -124,6 +148,10 @@ RECOGNIZERS = (
         0.2,
         "social security|ssn",
     ),
+    # A card's primary account number beside an expiry date or security code, where the whole run fails as a `card`.
+    # In groups it needs context, as one in ten lists of years passes the checksum too.
+    Recognizer("pan", _beside_other_digits(_UNBROKEN_CARD), _is_card, 0.5, _CARD_WORDS),
+    Recognizer("pan", _beside_other_digits(_GROUPED_CARD), _is_card, 0.2, _CARD_WORDS),
 )
 
 

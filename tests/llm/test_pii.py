@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+from collections.abc import Iterator
 
 from pyspark.sql import functions as F
 
@@ -33,6 +34,15 @@ FRAGMENTS = [
 ]
 
 
+def account_numbers_in_runs(text: str) -> Iterator[tuple]:
+    """The unbroken card numbers that are one of several groups of a run of digits."""
+    for run in re.finditer(r"[0-9]+([ -][0-9]+)+", text):
+        for group in re.compile("[0-9]+").finditer(text, *run.span()):
+            schemes = {15: ("34", "37"), 16: tuple("23456")}.get(len(group[0]), ())
+            if group[0].startswith(schemes) and passes_luhn(digits(group[0])):
+                yield group.span()
+
+
 def plain_summary(doc_id: int, text: str | None) -> tuple:
     spans = sorted(
         (match.start(), rank, f"{kind}:{match.start()}:{match.end()}")
@@ -56,10 +66,34 @@ def test_core_spans_equal_those_of_the_plain_patterns(spark, typical, tmp_path):
     result = queries.personal_data(spark, str(tmp_path))
     rows = result.collect()
     assert_same_rows([row[:6] for row in rows], [plain_summary(*row) for row in enumerate(texts)])
-    assert all(hashlib.sha256(row.spans.encode()).hexdigest() == row.base_sha256 for row in rows)
+    for row in rows:
+        added = {f"pan:{start}:{end}" for start, end in account_numbers_in_runs(texts[row.doc_id] or "")}
+        others = ",".join(span for span in row.spans.split(",") if span not in added)
+        assert hashlib.sha256(others.encode()).hexdigest() == row.base_sha256
     assert not runs_python(plan_of(result)) and "Exchange" not in plan_of(result)
 
 
+def test_card_numbers_within_longer_runs_equal_those_of_a_plain_search(spark):
+    draw = random.Random(1)
+    fragments = ["4111111111111111", "4111111111111112", "378282246310005", "12", "é", "/", "-", " ", " ", " "]
+    texts = ["".join(draw.choices(fragments, k=draw.randint(1, 20))) for _ in range(2000)]
+    found = [[(s.start, s.end) for s in spans if s.kind == "pan"] for spans in evaluate(spark, find_spans, texts)]
+    assert found == [list(account_numbers_in_runs(text)) for text in texts] and sum(map(len, found)) > 100
+
+
+def test_what_follows_a_card_or_an_account_does_not_hide_it(spark):
+    expected = {
+        "4111111111111111 12/27 123": "<PAN> 12/27 123",
+        "card 4111 1111 1111 1111 12/27": "card <PAN> 12/27",
+        "amex 3782 822463 10005 1234": "amex <PAN> 1234",
+        "rooms 4111 1111 1111 1111 12": "rooms 4111 1111 1111 1111 12",
+        "BE68 5390 0754 7034 BIC ABCDBEBB": "<IBAN> BIC ABCDBEBB",
+        "ES91 2100 0418 4502 0005 1332 EUR": "<IBAN> EUR",
+        "AT611904300234573201 1500 EUR": "<IBAN> 1500 EUR",
+    }
+    assert evaluate(spark, redact, list(expected)) == list(expected.values())
+
+
 def test_checksums_confirm_and_context_adjusts(spark):
     expected = {
         "GB82 WEST 1234 5698 7654 32 but not GB83WEST12345698765432": [("iban", 0.8)],
@@ -78,7 +112,7 @@ def test_checksums_confirm_and_context_adjusts(spark):
 def test_masks_cover_overlapping_spans_and_nothing_else(spark):
     expected = {
         "🙂é a@b.cc, 10.0.0.1 and +1 (555) 555-0100é": "🙂é <EMAIL>, <IP> and <PHONE>é",
-        "me@10.0.0.1.example and 1.2.3.4-4111111111111111": "<EMAIL> and <IP>-4111111111111111",
+        "me@10.0.0.1.example and 1.2.3.4-4111111111111111": "<EMAIL> and <IP>-<PAN>",
         "a@b.c_d@e.f": "<EMAIL><EMAIL>",
         "4111111111111112 is no card": "4111111111111112 is no card",
         **{text: text for text in ODD_TEXTS},
