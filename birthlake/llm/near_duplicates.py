@@ -6,9 +6,11 @@
 3. Neighbourhoods are cut into blocks of bounded size. A task compares a block's texts exactly and emits one link
    per document, never the pairs. That settles all neighbourhoods of a single block.
 4. In larger ones, most members are connected by now. The others are compared with every member, block by block.
+   Where they are a crowd, as around a common passage, its texts are first regrouped by their rarest shingles.
 
-So every pair that shares a band is either compared or already in one class. A huge group of near copies costs
-linear work. Only documents that keep sharing bands without being similar enough cost more, spread over the cluster.
+So every pair that shares a band is compared, already in one class, or provably too different. Huge groups of near
+copies, and of texts that only share a passage, cost linear work. Only texts that all fall just short of the threshold
+cost more, spread over the cluster.
 """
 
 from collections.abc import Iterator
@@ -16,7 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from birthlake.llm.arrays import chunks, whole_text
@@ -33,6 +35,9 @@ _LEAST_WEIGHT = 1000
 # The first comparison only has to connect most members, which smaller blocks do with less work.
 _FIRST_PASS_PARTS = 4
 
+# With more blocks of unconnected members, counting their shingles moves less data than copying texts to every tile.
+_CROWD_BLOCKS = 4
+
 
 def near_duplicate_classes(
     docs: DataFrame,
@@ -59,9 +64,11 @@ def near_duplicate_classes(
         anchors = members.where("blocks > 1").select("anchor", _block("blocks").alias("block")).distinct()
         bridges = anchors.select("anchor", F.xxhash64("anchor", "block"), _probe(True))
         classes = least_reachable(_verified_links(own_blocks.union(bridges), texts, similarity))
-        undecided = _undecided_tiles(members.where("blocks > 1"), classes, block_shingles, stored)
-        if undecided is not None:
-            classes = least_reachable(classes.unionByName(_verified_links(undecided, texts, similarity)))
+        divided = _divided(members.where("blocks > 1").drop("blocks"), classes, block_shingles, stored)
+        if divided is not None and not divided.where("crowded").isEmpty():
+            divided = _divided(stored.add(_regroup_crowds(divided, texts, similarity)), classes, block_shingles, stored)
+        if divided is not None:
+            classes = least_reachable(classes.unionByName(_verified_links(_outsider_tiles(divided), texts, similarity)))
 
         copies = least_copy.attach(signed.drop("buckets"), "digest", least="least")
         labelled = Lookup.growing(classes, "node").attach(copies, "least", parent="parent")
@@ -104,8 +111,7 @@ def _neighbourhoods(signed: DataFrame, block_shingles: float, stored: Intermedia
     first = signed.groupBy("digest").agg(
         F.min("node").alias("node"), F.first("n_shingles").alias("size"), F.first("buckets").alias("buckets")
     )
-    weight = F.greatest("size", F.lit(_LEAST_WEIGHT)).alias("weight")
-    entries = first.select("node", weight, F.explode("buckets").alias("bucket"))
+    entries = first.select("node", _weight(), F.explode("buckets").alias("bucket"))
     shared = stored.add(entries.groupBy("bucket").agg(F.min("node").alias("anchor"), _rows()).where("rows > 1"))
     anchored = Lookup.measured(shared.drop("rows"), "bucket").attach(entries, "bucket", anchor="anchor")
     members = stored.add(anchored.where("anchor IS NOT NULL").select("anchor", "node", "weight").distinct())
@@ -118,10 +124,8 @@ def _texts_of(rows: DataFrame, members: DataFrame) -> DataFrame:
     return wanted.where("wanted IS NOT NULL").select("node", whole_text("text").alias("text")).distinct()
 
 
-def _undecided_tiles(
-    members: DataFrame, classes: DataFrame, block_shingles: int, stored: Intermediates
-) -> DataFrame | None:
-    """Tiles that set the members outside a neighbourhood's largest class against all of its members, if any are."""
+def _divided(members: DataFrame, classes: DataFrame, block_shingles: int, stored: Intermediates) -> DataFrame | None:
+    """The members of neighbourhoods with several classes, if any: each with its class and the `largest` one there."""
     if members.isEmpty():
         return None
     labelled = Lookup.growing(classes, "node").attach(members, "node", parent="parent")
@@ -135,7 +139,42 @@ def _undecided_tiles(
     divided = stored.add(summary.where("outer_blocks > 0"))
     if divided.isEmpty():
         return None
-    rows = labelled.drop("blocks").join(divided, "anchor")
+    return labelled.join(divided, "anchor").withColumn("crowded", F.col("outer_blocks") > _CROWD_BLOCKS)
+
+
+def _regroup_crowds(divided: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Replace the crowded neighbourhoods by those of texts that share one of their rarest shingles. No link is lost.
+
+    Linked texts have at least `threshold` of either's shingles in common. So if each ranks its shingles from common
+    to rare, the last one that they share comes at least that far down both lists (Chaudhuri and others, 2006).
+    """
+    shingles = _shingles(texts.join(divided.where("crowded").select("node"), "node", "left_semi"), similarity)
+    recurring = shingles.groupBy("shingle").agg(F.min("node").alias("anchor"), _rows()).where("rows > 1")
+    counted = Lookup.growing(recurring, "shingle").attach(shingles, "shingle", anchor="anchor", holders="rows")
+    rank = F.row_number().over(Window.partitionBy("node", "size").orderBy(F.desc("holders"), "shingle"))
+    ranked = counted.where("anchor IS NOT NULL").withColumn("rank", rank)
+    rarest = ranked.where(F.col("rank") >= F.floor(F.col("size") * similarity.threshold))
+    uncrowded = divided.where("NOT crowded").select("anchor", "node", "weight")
+    return uncrowded.union(rarest.select("anchor", "node", _weight())).distinct()
+
+
+def _shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """One row per distinct `shingle` of each text, with the `size` of its set."""
+    hasher = CirculantMinHash(similarity)
+
+    def unfold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for chunk in chunks(batch["text"]):
+                sets = hasher.shingle_sets(batch["text"][chunk])
+                sizes = np.array([len(shingles) for shingles in sets], np.int64)
+                owners, hashes = np.repeat(batch["node"][chunk].to_numpy(), sizes), np.concatenate(sets).view(np.int64)
+                yield pa.record_batch({"node": owners, "size": np.repeat(sizes, sizes), "shingle": hashes})
+
+    return texts.mapInArrow(unfold, "node long, size long, shingle long")
+
+
+def _outsider_tiles(rows: DataFrame) -> DataFrame:
+    """Tiles that set the members outside a neighbourhood's largest class against all of its members."""
     outsiders = rows.where("parent != largest").select(
         "node", "anchor", _block("outer_blocks").alias("outer"), _every("blocks").alias("inner"), _probe(True)
     )
@@ -155,6 +194,10 @@ def _verified_links(tiles: DataFrame, texts: DataFrame, similarity: Similarity)
     return tiles.join(texts, "node").groupBy("tile").applyInArrow(verify, "node long, parent long")
 
 
+def _weight() -> Column:
+    return F.greatest("size", F.lit(_LEAST_WEIGHT)).alias("weight")
+
+
 def _block(count: str) -> Column:
     return F.pmod(F.xxhash64("anchor", "node"), F.col(count))
 

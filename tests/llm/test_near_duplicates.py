@@ -67,14 +67,32 @@ def test_crowded_buckets_lose_no_link_when_split_into_small_blocks(spark):
     assert_same_rows(found.collect(), all_pairs_classes(dict(enumerate(texts)), 85))
 
 
-def test_a_huge_group_of_near_copies_takes_bounded_tiles_and_linear_work(spark, monkeypatch):
-    tile_sizes, verify = [], near_duplicates._verified_links
+@pytest.fixture
+def tile_sizes(monkeypatch) -> list[int]:
+    """Fills with the number of texts in each tile that is compared."""
+    sizes, verify = [], near_duplicates._verified_links
 
     def measure(tiles, *rest):
-        tile_sizes.extend(count for _, count in tiles.groupBy("tile").count().collect())
+        sizes.extend(count for _, count in tiles.groupBy("tile").count().collect())
         return verify(tiles, *rest)
 
     monkeypatch.setattr(near_duplicates, "_verified_links", measure)
+    return sizes
+
+
+def test_a_crowd_around_one_passage_takes_linear_work_and_loses_no_link(spark, tile_sizes):
+    draw, passage = random.Random(3), prose(9, 44)
+    texts = [f"{passage} {prose(100 + number, 11)}" for number in range(600)]
+    # These pairs differ in most of their own words, so the passage is nearly all that brings them together.
+    texts += [f"{text.rsplit(' ', 4)[0]} {prose(1000 + number, 4)}" for number, text in enumerate(texts[::6])]
+    draw.shuffle(texts)
+    found = near_duplicate_classes(documents(spark, texts), Similarity(0.85), block_shingles=12_000).collect()
+    assert_same_rows(found, all_pairs_classes(dict(enumerate(texts)), 85))
+    assert sum(not row.kept for row in found) == 100
+    assert sum(tile_sizes) < 15 * len(texts)
+
+
+def test_a_huge_group_of_near_copies_takes_bounded_tiles_and_linear_work(spark, tile_sizes):
     docs = spark.range(9000).select(F.col("id").alias("doc_id"))
     docs = docs.withColumn("text", F.concat_ws(" ", F.lit(prose(5, 80)), F.least("doc_id", F.lit(6000))))
     assert near_duplicate_classes(docs).groupBy("component_id").count().collect() == [(0, 9000)]
