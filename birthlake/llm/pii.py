@@ -5,6 +5,7 @@ score. The patterns are possessive and only start where a match could, so that n
 makes them recurse or take quadratic time.
 """
 
+import string
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from operator import add
@@ -162,8 +163,8 @@ def find_spans(text: Column, recognizers: Sequence[Recognizer] = RECOGNIZERS, mi
     `byte_start` and `byte_end` in UTF-8. Matches of one kind are leftmost and never overlap, and one that fails its
     validator is not retried shorter. Spans of different kinds may overlap. A null or empty text has no spans.
     """
-    found = [_proposals(text, recognizer, rank) for rank, recognizer in enumerate(recognizers)]
-    accepted = F.sort_array(F.filter(F.concat(*found), lambda span: span["score"] >= min_score))
+    found = F.transform(F.array(*[_proposals(text, recognizer) for recognizer in recognizers]), _located)
+    accepted = F.sort_array(F.filter(F.flatten(found), lambda span: span["score"] >= min_score))
     needed = "".join(sorted({recognizer.needs for recognizer in recognizers}))
     return F.when(text.rlike(f"[{needed}]"), accepted).otherwise(F.array().cast(_SPANS))
 
@@ -178,7 +179,9 @@ def redact(text: Column, recognizers: Sequence[Recognizer] = RECOGNIZERS, min_sc
         def up_to_mask(span: Column, at: Column) -> Column:
             covered = F.coalesce(F.get(reach, at - 1), F.lit(0))
             clear = F.substr(raw, covered + 1, span["byte_start"] - covered).cast("string")
-            return F.when(span["byte_start"] >= covered, F.concat(clear, F.lit("<"), F.upper(span["kind"]), F.lit(">")))
+            # The first use of `upper` would stall each executor for seconds while it loads Unicode's case tables.
+            name = F.translate(span["kind"], string.ascii_lowercase, string.ascii_uppercase)
+            return F.when(span["byte_start"] >= covered, F.concat(clear, F.lit("<"), name, F.lit(">")))
 
         return F.concat_ws("", F.transform(spans, up_to_mask), F.substr(raw, F.array_max(reach) + 1).cast("string"))
 
@@ -190,30 +193,38 @@ def redact(text: Column, recognizers: Sequence[Recognizer] = RECOGNIZERS, min_sc
     return _let(find_spans(text, recognizers, min_score), apply)
 
 
-def _proposals(text: Column, recognizer: Recognizer, rank: int) -> Column:
-    """All matches as spans, with a null score if not confirmed. Positions add up the matches and the gaps between."""
+def _proposals(text: Column, recognizer: Recognizer) -> Column:
+    """A recognizer's `matches`, the `gaps` around them and their `scores`, null if not confirmed. Null without any."""
 
-    def located(matches: Column, gaps: Column) -> Column:
-        def ends(measure: Callable[[Column], Column]) -> Column:
-            return _running(F.transform(matches, lambda match, at: measure(gaps[at]) + measure(match)), add)
-
-        def span(end: Column, at: Column) -> Column:
-            match = matches[at]
+    def scored(matches: Column, gaps: Column) -> Column:
+        def score(match: Column, at: Column) -> Column:
             around = F.right(gaps[at], F.lit(CONTEXT_CHARS)), F.left(gaps[at + 1], F.lit(CONTEXT_CHARS))
-            score = F.when(recognizer.confirm(match), _score(recognizer, F.concat_ws(" ", *around)))
-            start, byte_start = end[0] - F.length(match), end[1] - F.octet_length(match)
-            return F.struct(start, F.lit(rank), end[0], F.lit(recognizer.kind), score, byte_start, end[1])
+            return F.when(recognizer.confirm(match), _score(recognizer, F.concat_ws(" ", *around)))
 
-        both_ends = F.zip_with(ends(F.length), ends(F.octet_length), lambda chars, octets: F.array(chars, octets))
-        return F.transform(both_ends, span).cast(_SPANS)
+        kind, scores = F.lit(recognizer.kind), F.transform(matches, score)
+        return F.struct(kind.alias("kind"), matches.alias("matches"), gaps.alias("gaps"), scores.alias("scores"))
 
     def if_any(matches: Column) -> Column:
-        spans = _let(F.split(text, recognizer.pattern), lambda gaps: located(matches, gaps))
-        return F.when(F.size(matches) > 0, spans).otherwise(F.array().cast(_SPANS))
+        return F.when(F.size(matches) > 0, _let(F.split(text, recognizer.pattern), lambda gaps: scored(matches, gaps)))
 
     return _let(F.regexp_extract_all(text, F.lit(recognizer.pattern), 0), if_any)
 
 
+def _located(proposed: Column, rank: Column) -> Column:
+    """One recognizer's proposals as spans. Positions add up the matches and the gaps between."""
+    kind, matches, gaps, scores = (proposed[name] for name in ("kind", "matches", "gaps", "scores"))
+
+    def ends(measure: Callable[[Column], Column]) -> Column:
+        return _running(F.transform(matches, lambda match, at: measure(gaps[at]) + measure(match)), add)
+
+    def span(end: Column, at: Column) -> Column:
+        start, byte_start = end[0] - F.length(matches[at]), end[1] - F.octet_length(matches[at])
+        return F.struct(start, rank, end[0], kind, scores[at], byte_start, end[1])
+
+    both_ends = F.zip_with(ends(F.length), ends(F.octet_length), lambda chars, octets: F.array(chars, octets))
+    return F.when(proposed.isNotNull(), F.transform(both_ends, span).cast(_SPANS)).otherwise(F.array().cast(_SPANS))
+
+
 def _score(recognizer: Recognizer, context: Column) -> Column:
     def mentions(words: str) -> Column:
         return context.rlike(rf"(?i)\b(?:{words})\b").cast("int")
