@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from birthlake.llm import gru
 from birthlake.llm.arrays import chunks, whole_text
-from birthlake.llm.workers import use_small_batches
 from birthlake.operators.lookup import Lookup
+from birthlake.session import use_small_batches
 from birthlake.storage import materialize
 
 UNDETERMINED = "und"

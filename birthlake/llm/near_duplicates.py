@@ -24,8 +24,9 @@ from pyspark.sql import functions as F
 from birthlake.llm.arrays import chunks, whole_text
 from birthlake.llm.components import least_reachable
 from birthlake.llm.shingles import CirculantMinHash, Similarity, linked_groups
-from birthlake.llm.workers import PerWorker, use_small_batches
+from birthlake.llm.workers import PerWorker
 from birthlake.operators.lookup import Lookup
+from birthlake.session import use_small_batches
 from birthlake.storage import Intermediates, materialize
 
 # The shingles of a block. Short documents count as longer ones, so that a block has about 500 documents at most.

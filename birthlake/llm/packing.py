@@ -17,7 +17,8 @@ from pyspark.sql.types import StructType
 
 from birthlake.llm.arrays import chunks, ranges, whole_text
 from birthlake.llm.tokens import TOKEN_TYPE, Encoder, Tokens
-from birthlake.llm.workers import PerWorker, use_small_batches
+from birthlake.llm.workers import PerWorker
+from birthlake.session import use_small_batches
 
 _PIECE = "row_id long, doc_tokens long, start long, length long, sequence_id long, offset long, token_ids binary"
 

@@ -1,4 +1,4 @@
-"""The memory of Python workers: how much they are handed at once, and what they keep from task to task."""
+"""The memory of Python workers: what they keep from task to task."""
 
 from collections.abc import Callable
 from typing import Generic, TypeVar
@@ -8,18 +8,6 @@ from pyspark.sql import SparkSession
 
 Helper = TypeVar("Helper")
 
-BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_BATCH_BYTES = 4 << 20
-
-
-def use_small_batches(spark: SparkSession) -> None:
-    """Lower Spark's limit on an Arrow batch, unless the session has chosen one.
-
-    Ten thousand documents, the usual batch, are held several times over outside the heap, in the JVM and in Python.
-    """
-    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(BATCH_BYTES_SETTING, _BATCH_BYTES)
-
 
 class PerWorker(Generic[Helper]):
     """Broadcasts a helper of fixed size, such as a tokenizer. Whatever it caches stays with the worker's copy.

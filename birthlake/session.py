@@ -16,8 +16,20 @@ SETTINGS = {
     "spark.sql.maxConcurrentOutputFileWriters": "16",
 }
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4 << 20
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without `master`, the one given to `spark-submit` applies."""
     builder = SparkSession.builder.appName("birthlake").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Lower Spark's limit on an Arrow batch, unless the session has chosen one.
+
+    Ten thousand large rows, the usual batch, are held several times over outside the heap, in the JVM and in Python.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, _BATCH_BYTES)

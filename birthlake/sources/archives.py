@@ -9,7 +9,8 @@ import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import accumulate
+from itertools import accumulate, chain, islice
+from tempfile import SpooledTemporaryFile
 from typing import BinaryIO
 from urllib.parse import quote
 
@@ -24,6 +25,7 @@ from pyspark.sql.types import StructType
 from birthlake.operators.lookup import Lookup
 from birthlake.operators.ranking import with_position
 from birthlake.schemas import DERIVED, all_text
+from birthlake.session import use_small_batches
 from birthlake.sources.zipped_csv import (
     BLOCK_BYTES,
     DAMAGE,
@@ -50,6 +52,12 @@ _RECORDS_PER_TASK = 1_000_000
 # Smaller blocks are parsed together, record by record.
 _COLUMNAR_PARSE_BYTES = 16 << 10
 
+# An archive's content reaches Python in pieces of this size. Several are joined on the task's disk, not in memory.
+_PIECE_BYTES = 1 << 20
+
+# As Python objects, small rows take many times their size in a batch, so only this many are converted at once.
+_CONVERTED_ROWS = 64
+
 _LAYOUT = (
     "path string, ano smallint, member_name string, delimiter string, header array<string>, "
     "record_count bigint, problem string"
@@ -281,8 +289,9 @@ def _map_archives(archives: DataFrame, describe: Callable[[BinaryIO], Iterable[d
     arrow_schema = to_arrow_schema(schema)
 
     def described(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
-        for archive in _rows(batches):
-            with _StoredFile(archive["location"]) if archive["location"] else io.BytesIO(archive["content"]) as opened:
+        pieces = _rows(batches)
+        for archive in pieces:
+            with _StoredFile(archive["location"]) if archive["location"] else _joined(archive, pieces) as opened:
                 for row in describe(opened):
                     yield {"path": archive["path"], "ano": archive["ano"], "size_bytes": archive["size_bytes"], **row}
 
@@ -290,7 +299,25 @@ def _map_archives(archives: DataFrame, describe: Callable[[BinaryIO], Iterable[d
         for group in _groups_of_bounded_size(described(batches)):
             yield pa.RecordBatch.from_pylist(group, arrow_schema)
 
-    return archives.select("path", "ano", "size_bytes", "content", "location").mapInArrow(run, schema)
+    use_small_batches(archives.sparkSession)
+    return _in_pieces(archives).mapInArrow(run, schema)
+
+
+def _in_pieces(archives: DataFrame) -> DataFrame:
+    """Consecutive rows for each archive, each with a `piece` of its content: the first and `more_pieces` others."""
+    more_pieces = F.expr(f"int(greatest(octet_length(content) - 1, 0) DIV {_PIECE_BYTES})")
+    numbered = archives.withColumn("number", F.explode(F.sequence(F.lit(0), more_pieces)))
+    piece = F.substring("content", F.col("number") * _PIECE_BYTES + 1, _PIECE_BYTES).alias("piece")
+    return numbered.select("path", "ano", "size_bytes", "location", more_pieces.alias("more_pieces"), piece)
+
+
+def _joined(first: dict, following: Iterator[dict]) -> BinaryIO:
+    """An archive as a temporary file, from the row of its `first` piece and as many `following` rows as it has more."""
+    content = SpooledTemporaryFile(_PIECE_BYTES)
+    for row in chain([first], islice(following, first["more_pieces"])):
+        content.write(row["piece"] or b"")
+    content.seek(0)
+    return content
 
 
 class StorageError(Exception):
@@ -323,7 +350,8 @@ class _StoredFile(io.RawIOBase):
 
 def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
     for batch in batches:
-        yield from batch.to_pylist()
+        for start in range(0, len(batch), _CONVERTED_ROWS):
+            yield from batch.slice(start, _CONVERTED_ROWS).to_pylist()
 
 
 def _groups_of_bounded_size(rows: Iterable[dict]) -> Iterator[list[dict]]:
