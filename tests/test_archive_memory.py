@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from birthlake.queries import quality
+from birthlake.queries import ingest, quality
 from birthlake.sources import archives
 from birthlake.sources.downloads import select_archives
 from tests.awkward_tables import write_awkward_tables
@@ -69,3 +69,8 @@ def test_many_small_archives_in_one_task_come_in_small_batches(spark, bounded_ba
 def test_the_audit_checks_a_large_archive_in_small_batches(spark, data_dir, bounded_batches):
     report = quality.integrity_report(spark, data_dir).first()
     assert report[:7] == (9005, 9005, 0, True, False, 3, 0)
+
+
+def test_harmonizing_takes_a_large_archive_in_small_batches(spark, data_dir, bounded_batches):
+    years = ingest.harmonize_archives(spark, data_dir).groupBy("year").count()
+    assert sorted(years.collect()) == [(2015, 2), (2018, 9000), (2021, 3)]
