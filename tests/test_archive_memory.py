@@ -74,3 +74,8 @@ def test_the_audit_checks_a_large_archive_in_small_batches(spark, data_dir, boun
 def test_harmonizing_takes_a_large_archive_in_small_batches(spark, data_dir, bounded_batches):
     years = ingest.harmonize_archives(spark, data_dir).groupBy("year").count()
     assert sorted(years.collect()) == [(2015, 2), (2018, 9000), (2021, 3)]
+
+
+def test_logged_runs_count_a_large_archive_in_small_batches(spark, data_dir, bounded_batches):
+    runs = ingest.harmonize_run_log(spark, data_dir).select("end_year", "files_processed", "rows_read", "rows_written")
+    assert sorted(runs.collect()) == [(2018, 2, 9002, 9002), (2023, 3, 9005, 9005)]
