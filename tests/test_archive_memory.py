@@ -79,3 +79,8 @@ def test_harmonizing_takes_a_large_archive_in_small_batches(spark, data_dir, bou
 def test_logged_runs_count_a_large_archive_in_small_batches(spark, data_dir, bounded_batches):
     runs = ingest.harmonize_run_log(spark, data_dir).select("end_year", "files_processed", "rows_read", "rows_written")
     assert sorted(runs.collect()) == [(2018, 2, 9002, 9002), (2023, 3, 9005, 9005)]
+
+
+def test_the_scan_numbers_a_large_archives_records_across_small_batches(spark, data_dir, bounded_batches):
+    records = ingest.zip_csv_scan(spark, data_dir).where("ano = 2018").select("source_row_number", "contador", "origem")
+    assert sorted(records.collect()) == [(number, str(number), "x" * 1024) for number in range(1, 9001)]
