@@ -1,5 +1,6 @@
 """Plain Parquet tables."""
 
+import math
 from collections.abc import Sequence
 
 import pyarrow as pa
@@ -14,6 +15,9 @@ from birthlake.storage import exists, stored_bytes
 # Parquet's usual row group, the smallest part of a larger file that a task can read.
 _ROW_GROUP_BYTES = 128 << 20
 
+# The stored bytes that one task gets of a repartitioned table. Shuffled rows take about ten times as many.
+_SPREAD_BYTES = 4 << 20
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where the input table `name` lies within a data folder."""
@@ -23,15 +27,18 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str, spread_by: Sequence[str] = ()) -> DataFrame:
     """Read an input table.
 
-    Callers with heavy work per row name evenly distributed columns in `spread_by`. A table with too few row
-    groups for half the cores is then repartitioned by them. A large table is never shuffled.
+    Callers with heavy work per row name evenly distributed columns in `spread_by`. A table with too few files and
+    row groups for half the cores is then repartitioned by them, into tasks of bounded size. No other is shuffled.
     """
     path = table_path(data_dir, name)
     table = spark.read.parquet(path)
-    cores = spark.sparkContext.defaultParallelism
-    if spread_by and 2 * stored_bytes(spark, path) < cores * _ROW_GROUP_BYTES:
-        return table.repartition(cores, *spread_by)
-    return table
+    if not spread_by:
+        return table
+    cores, size = spark.sparkContext.defaultParallelism, stored_bytes(spark, path)
+    fair_share = 2 * size / cores
+    if fair_share >= _ROW_GROUP_BYTES or list_files(spark, path).where(F.col("length") > fair_share).isEmpty():
+        return table
+    return table.repartition(cores * math.ceil(size / (cores * _SPREAD_BYTES)), *spread_by)
 
 
 def list_files(spark: SparkSession, path: str) -> DataFrame:
