@@ -69,3 +69,8 @@ def test_one_large_file_among_small_ones_is_still_spread(spark, tmp_path, files)
 def test_distinct_values_are_estimated_where_the_files_are_read(spark, unshuffled, files):
     estimates = quality.approx_distinct_values(spark, unshuffled).where("field = 'peso'")
     assert sorted(estimates.collect()) == [(2020, "peso", 5 * files, 1), (2021, "peso", 5 * files, 1)]
+
+
+def test_drift_is_counted_where_the_files_are_read(spark, unshuffled, files):
+    drift = quality.field_drift_by_year(spark, unshuffled).where("distance > 0")
+    assert drift.collect() == [("peso", 2021, 2020, 1, 1, 5 * files, 1.0)]
