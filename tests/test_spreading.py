@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from birthlake.queries import inputs, quality
+from birthlake.queries import cleaning, inputs, quality
 from birthlake.registry import RAW_FIELDS
 from birthlake.sources import tables
 from tests.support import plan_of
@@ -74,3 +74,9 @@ def test_distinct_values_are_estimated_where_the_files_are_read(spark, unshuffle
 def test_drift_is_counted_where_the_files_are_read(spark, unshuffled, files):
     drift = quality.field_drift_by_year(spark, unshuffled).where("distance > 0")
     assert drift.collect() == [("peso", 2021, 2020, 1, 1, 5 * files, 1.0)]
+
+
+def test_records_are_harmonized_where_the_files_are_read(spark, unshuffled, files, awkward):
+    Path(unshuffled, "municipality_cache.parquet").symlink_to(f"{awkward.path}/municipality_cache.parquet")
+    weights = cleaning.harmonize_records(spark, unshuffled).groupBy("peso_int").count()
+    assert sorted(weights.collect()) == [(3000, 5 * files), (3001, 5 * files)]
