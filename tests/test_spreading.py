@@ -80,3 +80,8 @@ def test_records_are_harmonized_where_the_files_are_read(spark, unshuffled, file
     Path(unshuffled, "municipality_cache.parquet").symlink_to(f"{awkward.path}/municipality_cache.parquet")
     weights = cleaning.harmonize_records(spark, unshuffled).groupBy("peso_int").count()
     assert sorted(weights.collect()) == [(3000, 5 * files), (3001, 5 * files)]
+
+
+def test_fields_are_cleaned_where_the_files_are_read(spark, unshuffled, files):
+    weights = cleaning.normalize_nulls(spark, unshuffled).groupBy("peso").count()
+    assert sorted(weights.collect()) == [("3000", 5 * files), ("3001", 5 * files)]
