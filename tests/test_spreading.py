@@ -85,3 +85,8 @@ def test_records_are_harmonized_where_the_files_are_read(spark, unshuffled, file
 def test_fields_are_cleaned_where_the_files_are_read(spark, unshuffled, files):
     weights = cleaning.normalize_nulls(spark, unshuffled).groupBy("peso").count()
     assert sorted(weights.collect()) == [("3000", 5 * files), ("3001", 5 * files)]
+
+
+def test_frequent_values_are_sketched_where_the_files_are_read(spark, unshuffled, files):
+    frequent = quality.frequent_values(spark, unshuffled)
+    assert sorted(frequent.collect()) == [("peso", "3000", 5 * files), ("peso", "3001", 5 * files)]
