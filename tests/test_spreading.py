@@ -90,3 +90,8 @@ def test_fields_are_cleaned_where_the_files_are_read(spark, unshuffled, files):
 def test_frequent_values_are_sketched_where_the_files_are_read(spark, unshuffled, files):
     frequent = quality.frequent_values(spark, unshuffled)
     assert sorted(frequent.collect()) == [("peso", "3000", 5 * files), ("peso", "3001", 5 * files)]
+
+
+def test_duplicates_are_digested_where_the_files_are_read(spark, unshuffled, files):
+    groups = quality.duplicate_records(spark, unshuffled).groupBy("first_zip", "first_row_number", "group_size").count()
+    assert sorted(groups.collect()) == [("0000", number, 5 * files, 5 * files) for number in (1, 2)]
